@@ -472,3 +472,16 @@ def reconcile_counts(counts: DataFrame) -> DataFrame:
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the lake once and reconcile row counts across its layers."""
     return reconcile_counts(lake_refresh(spark, source_dir))
+
+
+def gold_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lake's flagship path for sales: land the yearly extracts, read
+    them back as one table, curate them into the silver sales folder and
+    serve ``SELECT * FROM gold.sales``."""
+    root = workspace(spark, "gold-sales")
+    bronze = f"{root}/bronze"
+    entries = land_tables(spark, source_dir, bronze, ["order_lines"])
+    silver = f"{root}/silver/sales"
+    write_parquet(curate_sales(read_bronze(spark, entries, bronze, "order_lines")), silver, mode="append")
+    (view,) = publish_views(spark, {"sales": silver}, "gold", f"{root}/gold.db")
+    return spark.table(view)
