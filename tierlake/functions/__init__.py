@@ -9,7 +9,7 @@ from tierlake.functions.dates import (
     to_stamp,
     year_of,
 )
-from tierlake.functions.measures import line_value, multiply
+from tierlake.functions.measures import exact_value, line_value, multiply
 from tierlake.functions.text import (
     first_token,
     join_text,
@@ -20,6 +20,7 @@ from tierlake.functions.text import (
 
 __all__ = [
     "MDY",
+    "exact_value",
     "first_token",
     "join_text",
     "line_value",

@@ -20,3 +20,10 @@ def line_value(quantity: str | Column, price: str | Column) -> Column:
     """Value of a line: quantity times unit price, as DOUBLE; NULL when
     either is missing, so sums count only lines having both."""
     return _col(quantity).cast("double") * _col(price).cast("double")
+
+
+def exact_value(quantity: str | Column, price: str | Column) -> Column:
+    """Quantity times price as DECIMAL with four places, so that sums are
+    exact and independent of summation order; rankings and ties are decided
+    on these sums rather than on floating-point ones."""
+    return _col(quantity).cast("decimal(10,0)") * _col(price).cast("decimal(14,4)")

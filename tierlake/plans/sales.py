@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions import first_token, line_value, parse_mdy
+from tierlake.functions import exact_value, first_token, line_value, parse_mdy
 from tierlake.operators.lookup import (
     left_join_nullable_key,
     shopper_names,
@@ -172,14 +172,18 @@ def top_products_by_revenue(spark: SparkSession, source_dir: str, n: int = 10) -
     t = Tables(spark, source_dir)
     v = t.order_lines.join(
         t.product_catalog.select("ProductKey", "ProductName", "ProductPrice"), "ProductKey", "inner"
-    ).withColumn("value", line_value("OrderQuantity", "ProductPrice"))
+    ).withColumn("value", exact_value("OrderQuantity", "ProductPrice"))
     g = v.groupBy("ProductKey", "ProductName").agg(
-        _units().alias("units"), _revenue(zero=False).alias("revenue")
+        _units().alias("units"), F.sum("value").alias("exact")
     )
-    top = g.orderBy(F.col("revenue").desc_nulls_last(), F.col("ProductKey").asc()).limit(n)
-    w = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("ProductKey").asc())
+    order = [F.col("exact").desc_nulls_last(), F.col("ProductKey").asc()]
+    top = g.orderBy(*order).limit(n)
     return top.select(
-        F.row_number().over(w).alias("rank"), "ProductKey", "ProductName", "units", "revenue"
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        "ProductKey",
+        "ProductName",
+        "units",
+        F.col("exact").cast("double").alias("revenue"),
     )
 
 
@@ -191,21 +195,31 @@ def product_rank_in_subcategory(spark: SparkSession, source_dir: str) -> DataFra
         t.product_catalog.select("ProductKey", "ProductSubcategoryKey", "ProductPrice"),
         "ProductKey",
         "inner",
-    ).withColumn("value", line_value("OrderQuantity", "ProductPrice"))
-    g = v.groupBy("ProductSubcategoryKey", "ProductKey").agg(_revenue().alias("revenue"))
-    w = Window.partitionBy("ProductSubcategoryKey").orderBy(F.col("revenue").desc())
-    return g.withColumn("rank", F.dense_rank().over(w))
+    ).withColumn("value", exact_value("OrderQuantity", "ProductPrice"))
+    g = v.groupBy("ProductSubcategoryKey", "ProductKey").agg(
+        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(10,0)")).alias("exact")
+    )
+    w = Window.partitionBy("ProductSubcategoryKey").orderBy(F.col("exact").desc())
+    return g.select(
+        "ProductSubcategoryKey",
+        "ProductKey",
+        F.col("exact").cast("double").alias("revenue"),
+        F.dense_rank().over(w).alias("rank"),
+    )
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` customers with the highest revenue (ties: smaller key
     first) with their full name, ranked 1..n."""
     t = Tables(spark, source_dir)
-    v = with_value(t.order_lines.where(F.col("CustomerKey").isNotNull()), t.product_catalog)
+    v = with_product(
+        t.order_lines.where(F.col("CustomerKey").isNotNull()), t.product_catalog, "ProductPrice"
+    ).withColumn("value", exact_value("OrderQuantity", "ProductPrice"))
     g = v.groupBy("CustomerKey").agg(
-        F.countDistinct("OrderNumber").alias("orders"), _revenue().alias("revenue")
+        F.countDistinct("OrderNumber").alias("orders"),
+        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(10,0)")).alias("exact"),
     )
-    order = [F.col("revenue").desc(), F.col("CustomerKey").asc()]
+    order = [F.col("exact").desc(), F.col("CustomerKey").asc()]
     top = g.orderBy(*order).limit(n)
     named = top.join(shopper_names(t.shoppers), "CustomerKey", "left")
     return named.select(
@@ -213,7 +227,7 @@ def top_customers_by_revenue(spark: SparkSession, source_dir: str, n: int = 20)
         "CustomerKey",
         "fullName",
         "orders",
-        "revenue",
+        F.col("exact").cast("double").alias("revenue"),
     )
 
 

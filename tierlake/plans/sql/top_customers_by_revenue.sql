@@ -5,10 +5,11 @@ WITH lv AS (
     FROM order_lines l LEFT JOIN product_catalog p ON l.ProductKey = p.ProductKey
 ),
 g AS (
-    SELECT CustomerKey, count(DISTINCT OrderNumber) AS orders, coalesce(sum(value), 0.0) AS revenue
+    SELECT CustomerKey, count(DISTINCT OrderNumber) AS orders,
+           coalesce(sum(CAST(OrderQuantity AS DECIMAL(10,0)) * CAST(ProductPrice AS DECIMAL(14,4))), 0) AS exact
     FROM lv WHERE CustomerKey IS NOT NULL GROUP BY CustomerKey
 ),
-top AS (SELECT * FROM g ORDER BY revenue DESC, CustomerKey LIMIT 20)
-SELECT CAST(row_number() OVER (ORDER BY top.revenue DESC, top.CustomerKey) AS INTEGER) AS rank,
-       top.CustomerKey, n.fullName, top.orders, top.revenue
+top AS (SELECT * FROM g ORDER BY exact DESC, CustomerKey LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY top.exact DESC, top.CustomerKey) AS INTEGER) AS rank,
+       top.CustomerKey, n.fullName, top.orders, CAST(top.exact AS DOUBLE) AS revenue
 FROM top LEFT JOIN (SELECT DISTINCT CustomerKey, concat_ws(' ', Prefix, FirstName, LastName) AS fullName FROM shoppers) n ON top.CustomerKey = n.CustomerKey
