@@ -28,6 +28,7 @@ from tierlake.sources.manifest import (
     land,
     land_entry,
     plan_entries,
+    run_concurrently,
 )
 from tierlake.sources.parquet import SchemaMismatch, stored_schema, write_parquet
 from tierlake.sources.views import create_schema, create_view
@@ -338,15 +339,16 @@ def _view_counts(spark: SparkSession, views: Sequence[str]) -> DataFrame:
 
 
 class LakeLog:
-    """Completed steps of lake runs, kept as small JSON files under the lake
-    root.  A record is written only after its step's data is committed."""
+    """Completed steps of lake runs, one small JSON folder per step under the
+    log folder.  A step's record is written only after its data is
+    committed; separate folders let steps finish concurrently."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def completed(self) -> dict[tuple[str, str], tuple[str, int]]:
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(self.path).collect()
+            rows = self.spark.read.schema(_LOG_SCHEMA).json(self.path + "/*").collect()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return {}  # no run has completed a step yet
@@ -355,7 +357,7 @@ class LakeLog:
 
     def record(self, layer: str, name: str, table: str, rows: int) -> None:
         self.spark.createDataFrame([(layer, name, table, rows)], _LOG_SCHEMA) \
-            .coalesce(1).write.mode("append").json(self.path)
+            .coalesce(1).write.mode("overwrite").json(f"{self.path}/{layer}__{name}")
 
 
 def refresh_lake(
@@ -366,6 +368,7 @@ def refresh_lake(
     tables: Sequence[TableSpec] = RETAIL_TABLES,
     view_schema: str = "gold",
     stop_after: int | None = None,
+    workers: int = 8,
 ) -> DataFrame:
     """Run the lake: manifest to bronze, bronze to silver, silver to gold.
 
@@ -375,7 +378,8 @@ def refresh_lake(
     ``overwrite`` and the folder ends with exactly one copy.  Views are
     recreated on every run.  ``stop_after`` ends the run cleanly after that
     many steps (raising ``LakeRunStopped``), for runs split over several
-    maintenance windows.
+    maintenance windows.  Independent steps of one layer run up to
+    ``workers`` at a time.
 
     Returns row counts per table and layer (source, bronze, silver, gold).
     """
@@ -386,40 +390,49 @@ def refresh_lake(
     entries = plan_entries(manifest, sources)  # validated before any write
     budget = [stop_after]
 
-    def step() -> None:
-        if budget[0] is not None:
-            if budget[0] <= 0:
-                raise LakeRunStopped("step budget used up; rerun to continue")
-            budget[0] -= 1
+    def take(steps: list) -> tuple[list, bool]:
+        """The steps the remaining budget allows, and whether any is left."""
+        if budget[0] is None:
+            return steps, False
+        allowed = steps[: max(budget[0], 0)]
+        budget[0] -= len(allowed)
+        return allowed, len(allowed) < len(steps)
 
-    for entry in entries:
-        if ("bronze", entry.sink_folder) in done:
-            continue
-        step()
+    def land_step(entry: Entry) -> None:
         rows = land_entry(sources, entry, bronze)
         log.record("bronze", entry.sink_folder, entry.table, rows)
         done[("bronze", entry.sink_folder)] = (entry.table, rows)
 
-    for spec in tables:
-        if spec.silver is None or ("silver", spec.name) in done:
-            continue  # a table without silver folder is only loaded when used
-        step()
+    def silver_step(spec: TableSpec) -> None:
         loaded = read_bronze(spark, entries, bronze, spec.source)
         rows = write_counted(spec.curate(loaded), f"{silver}/{spec.silver}", mode="overwrite")
         log.record("silver", spec.name, spec.source, rows)
         done[("silver", spec.name)] = (spec.source, rows)
 
+    pending, short = take([e for e in entries if ("bronze", e.sink_folder) not in done])
+    run_concurrently([lambda e=e: land_step(e) for e in pending], workers)
+    if short:
+        raise LakeRunStopped("step budget used up; rerun to continue")
+    # A table without silver folder (the categories) is only loaded when used.
+    todo, short = take([s for s in tables if s.silver is not None and ("silver", s.name) not in done])
+    run_concurrently([lambda s=s: silver_step(s) for s in todo], workers)
+    if short:
+        raise LakeRunStopped("step budget used up; rerun to continue")
+
     views = publish_views(
         spark,
         {spec.view: f"{silver}/{spec.silver}" for spec in tables if spec.view},
         view_schema,
         f"{root}/{view_schema}.db",
     )
-    counts = []
-    for spec, view in zip([s for s in tables if s.view], views):
-        counts.append((spec.name, "gold", spark.table(view).count()))
-    for spec in tables:
-        counts.append((spec.name, "source", sources.read_table(spec.source).count()))
+    viewed = [s for s in tables if s.view]
+    gold = run_concurrently([lambda v=v: spark.table(v).count() for v in views], workers)
+    source = run_concurrently(
+        [lambda s=s: sources.read_table(s.source).count() for s in tables], workers
+    )
+    counts = [(spec.name, "gold", n) for spec, n in zip(viewed, gold)]
+    for spec, n in zip(tables, source):
+        counts.append((spec.name, "source", n))
         bronze_rows = sum(r for (layer, _), (t, r) in done.items() if layer == "bronze" and t == spec.source)
         counts.append((spec.name, "bronze", bronze_rows))
         if ("silver", spec.name) in done:

@@ -113,17 +113,47 @@ def plan_entries(manifest: DataFrame, sources: SourceFolder) -> list[Entry]:
             problems.append(f"missing source {r.p_rel_url!r}")
             continue
         table, extract = found
-        entry = Entry(r.p_rel_url, r.p_sink_folder, r.p_sink_file,
-                      r.p_rel_url.rstrip("/").rsplit("/", 1)[-1], table, extract)
-        if extract is not None and sources.read(entry).limit(1).count() == 0:
-            problems.append(f"missing source {r.p_rel_url!r} (no rows for {extract})")
-            continue
-        entries.append(entry)
+        entries.append(Entry(r.p_rel_url, r.p_sink_folder, r.p_sink_file,
+                             r.p_rel_url.rstrip("/").rsplit("/", 1)[-1], table, extract))
+    for entry in _empty_extracts(sources, entries):
+        problems.append(f"missing source {entry.rel_url!r} (no rows for {entry.extract})")
     if problems:
         raise ManifestError("; ".join(problems))
     return entries
 
 
+def _empty_extracts(sources: SourceFolder, entries: list[Entry]) -> list[Entry]:
+    """Extract entries whose table holds no row for them: one grouped query
+    per table over its ``source_file`` column only."""
+    wanted: dict[str, set[str]] = {}
+    for e in entries:
+        if e.extract is not None:
+            wanted.setdefault(e.table, set()).add(e.extract)
+    present: set[tuple[str, str]] = set()
+    for table, names in wanted.items():
+        found = (
+            sources.read_table(table)
+            .where(F.col("source_file").isin(sorted(names)))
+            .select("source_file")
+            .distinct()
+            .collect()
+        )
+        present |= {(table, r.source_file) for r in found}
+    return [e for e in entries if e.extract is not None and (e.table, e.extract) not in present]
+
+
+def run_concurrently(tasks, workers: int):
+    """Run independent Spark actions from a small thread pool, so that the
+    scheduler can overlap their jobs; results come back in task order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def land_entry(sources: SourceFolder, entry: Entry, bronze_root: str) -> int:
     """Land one entry into ``<bronze_root>/<sink folder>``; returns the rows
     written, counted while writing."""
@@ -138,9 +168,11 @@ def land(
     manifest: DataFrame,
     sources: SourceFolder,
     bronze_root: str,
+    workers: int = 8,
 ) -> tuple[list[Entry], DataFrame]:
-    """Validate, then land every entry.  Returns the entries and a report
+    """Validate, then land every entry (up to ``workers`` at a time).  Returns the entries and a report
     with one row per entry: sink folder, sink file and rows landed."""
     entries = plan_entries(manifest, sources)
-    report = [(e.sink_folder, e.sink_file, land_entry(sources, e, bronze_root)) for e in entries]
+    rows = run_concurrently([lambda e=e: land_entry(sources, e, bronze_root) for e in entries], workers)
+    report = [(e.sink_folder, e.sink_file, n) for e, n in zip(entries, rows)]
     return entries, spark.createDataFrame(report, REPORT_SCHEMA)
