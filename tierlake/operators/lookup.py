@@ -63,14 +63,30 @@ def shopper_names(shoppers: DataFrame) -> DataFrame:
     )
 
 
-def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def left_join_nullable_key(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    salt_cols: list[str] | None = None,
+    buckets: int = 4096,
+) -> DataFrame:
     """Left join on a key that may be NULL on the left.
 
-    NULL keys never match, yet a shuffle join would still send all of them to
-    one task; they bypass the join and are appended with NULL attributes."""
-    attrs = [c for c in right.columns if c != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in attrs]
+    NULL keys never match, yet a shuffle join would send all of them to one
+    task.  Each side joins on a (is-null, key, salt) struct instead: NULL
+    rows get a salt hashed from their own values, which spreads them over
+    ``buckets`` partitions, and the right side never carries the NULL flag,
+    so they still match nothing.  The salt is deterministic, so a retried
+    task sends every row where it went before.  ``salt_cols`` (default: all
+    columns) should be columns the result needs anyway, so that hashing them
+    does not widen the scan."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or left.columns)]), F.lit(buckets))
+    null = F.col(key).isNull()
+    lk = F.struct(
+        null.alias("n"), F.col(key).alias("v"), F.when(null, salt).otherwise(F.lit(0)).cast("long").alias("s")
+    )
+    rk = F.struct(F.lit(False).alias("n"), F.col(key).alias("v"), F.lit(0).cast("long").alias("s"))
+    joined = left.withColumn("_jk", lk).join(
+        right.withColumn("_jk", rk).drop(key), "_jk", "left"
     )
-    return matched.unionByName(unmatched)
+    return joined.drop("_jk")

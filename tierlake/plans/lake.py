@@ -487,7 +487,7 @@ def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_counts(lake_refresh(spark, source_dir))
 
 
-def gold_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lake's flagship path for sales: land the yearly extracts, read
     them back as one table, curate them into the silver sales folder and
     serve ``SELECT * FROM gold.sales``."""

@@ -445,7 +445,9 @@ def gold_sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     v = with_category(v, t.product_subcategories, t.product_categories, subcategory_name=True)
     v = with_territory(v, t.sales_territories, "Region", "Country", "Continent")
-    v = left_join_nullable_key(v, shopper_names(t.shoppers), "CustomerKey")
+    v = left_join_nullable_key(
+        v, shopper_names(t.shoppers), "CustomerKey", ["OrderNumber", "OrderLineItem", "ProductKey"]
+    )
     return v.select(
         "OrderNumber",
         "OrderLineItem",
