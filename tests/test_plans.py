@@ -37,3 +37,13 @@ def test_gold_view_pushes_filters_and_prunes_columns(spark, small_dir, scratch):
     text = plan_text(q)
     assert "PushedFilters: [IsNotNull(TerritoryKey), EqualTo(TerritoryKey,5)]" in text
     assert "ReadSchema: struct<OrderNumber:string,TerritoryKey:bigint>" in text
+
+
+def test_year_filter_reads_one_partition(spark, small_dir):
+    from tierlake.plans import lake
+
+    df = lake.sales_by_order_year_partitioned(spark, small_dir)
+    text = plan_text(df.where("order_year = 2022"))
+    assert "PartitionFilters: [isnotnull(order_year" in text and "(order_year#" in text
+    years = {r.order_year for r in df.where("order_year = 2022").select("order_year").distinct().collect()}
+    assert years == {2022}

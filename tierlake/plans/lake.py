@@ -487,14 +487,52 @@ def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_counts(lake_refresh(spark, source_dir))
 
 
+def serve_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Curate one lake table from bronze into its silver folder, publish its
+    gold view and return ``SELECT *`` of the view.  Yearly extracts are
+    landed, header-checked and consolidated first."""
+    spec = SPEC_BY_NAME[name]
+    root = workspace(spark, "gold-" + name)
+    bronze = f"{root}/bronze"
+    entries = land_tables(spark, source_dir, bronze, [spec.source])
+    silver = f"{root}/silver/{spec.silver}"
+    write_parquet(spec.curate(read_bronze(spark, entries, bronze, spec.source)), silver, mode="append")
+    (view,) = publish_views(spark, {spec.view: silver}, "gold", f"{root}/gold.db")
+    return spark.table(view)
+
+
 def gold_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lake's flagship path for sales: land the yearly extracts, read
     them back as one table, curate them into the silver sales folder and
     serve ``SELECT * FROM gold.sales``."""
-    root = workspace(spark, "gold-sales")
-    bronze = f"{root}/bronze"
-    entries = land_tables(spark, source_dir, bronze, ["order_lines"])
-    silver = f"{root}/silver/sales"
-    write_parquet(curate_sales(read_bronze(spark, entries, bronze, "order_lines")), silver, mode="append")
-    (view,) = publish_views(spark, {"sales": silver}, "gold", f"{root}/gold.db")
-    return spark.table(view)
+    return serve_table(spark, source_dir, "sales")
+
+
+def gold_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``SELECT * FROM gold.calendar`` after a bronze-to-gold run."""
+    return serve_table(spark, source_dir, "calendar")
+
+
+def gold_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``SELECT * FROM gold.customers`` after a bronze-to-gold run."""
+    return serve_table(spark, source_dir, "customers")
+
+
+def gold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``SELECT * FROM gold.products`` after a bronze-to-gold run."""
+    return serve_table(spark, source_dir, "products")
+
+
+def gold_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``SELECT * FROM gold.returns`` after a bronze-to-gold run."""
+    return serve_table(spark, source_dir, "returns")
+
+
+def gold_subcat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``SELECT * FROM gold.subcat`` after a bronze-to-gold run."""
+    return serve_table(spark, source_dir, "subcategories")
+
+
+def gold_territories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``SELECT * FROM gold.territories`` after a bronze-to-gold run."""
+    return serve_table(spark, source_dir, "territories")

@@ -7,6 +7,7 @@ with; ``workspace`` hands out a fresh folder for jobs that write files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,10 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a local folder is shared by all.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
