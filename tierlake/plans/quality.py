@@ -61,16 +61,23 @@ def orphan_references(
     fact: DataFrame, column: str, dimension: DataFrame, key: str, table_name: str
 ) -> DataFrame:
     """One row: rows whose non-NULL ``column`` matches no ``key``, distinct
-    such values, and rows where ``column`` is NULL."""
-    keys = dimension.select(F.col(key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-    v = fact.select(F.col(column).alias("_v"))
-    j = v.join(keys, v["_v"] == keys["_k"], "left")
+    such values, and rows where ``column`` is NULL.
+
+    The fact column is first reduced to its distinct values with their row
+    counts (partially aggregated, so a hot value or the NULLs collapse on
+    the map side); only those values are joined to the dimension keys."""
+    values = fact.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    keys = dimension.select(F.col(key).alias("_v")).distinct().withColumn("_hit", F.lit(True))
+    joined = values.join(keys, "_v", "left")  # the NULL group is one row and matches nothing
     orphan = F.col("_v").isNotNull() & F.col("_hit").isNull()
-    return j.agg(
-        F.count(F.when(orphan, 1)).alias("orphan_rows"),
-        F.countDistinct(F.when(orphan, F.col("_v"))).alias("orphan_keys"),
-        F.count(F.when(F.col("_v").isNull(), 1)).alias("null_rows"),
-    ).select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "*")
+    return joined.agg(
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count(F.when(orphan, 1)).alias("orphan_keys"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_rows"),
+    ).select(
+        F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
+        "orphan_rows", "orphan_keys", "null_rows",
+    )
 
 
 def orphan_keys_check(spark: SparkSession, source_dir: str) -> DataFrame:
