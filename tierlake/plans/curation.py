@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tierlake.functions import (
     first_token,
@@ -20,15 +22,22 @@ from tierlake.functions import (
     multiply,
     parse_mdy,
     rewrite,
-    to_stamp,
     year_of,
 )
 
 
+def _day(df: DataFrame, name: str) -> Column:
+    """DATE of a column: text is read as ``M/d/yyyy``; a column a reader
+    already typed as a date or timestamp is only cast."""
+    if isinstance(df.schema[name].dataType, (DateType, TimestampType, TimestampNTZType)):
+        return F.col(name).cast("date")
+    return parse_mdy(name)
+
+
 def curate_calendar(df: DataFrame) -> DataFrame:
     """``Date`` becomes a DATE (``M/d/yyyy``; invalid days give NULL), then
     ``Month`` and ``Year`` of it are added."""
-    df = df.withColumn("Date", parse_mdy("Date"))
+    df = df.withColumn("Date", _day(df, "Date"))
     return df.withColumns({"Month": month_of("Date"), "Year": year_of("Date")})
 
 
@@ -55,7 +64,7 @@ def curate_sales(df: DataFrame) -> DataFrame:
     becomes 'T'; ``multiply`` = ``OrderLineItem * OrderQuantity`` is added."""
     return df.withColumns(
         {
-            "StockDate": to_stamp("StockDate"),
+            "StockDate": _day(df, "StockDate").cast("timestamp_ntz"),
             "OrderNumber": rewrite("OrderNumber", "S", "T"),
             "multiply": multiply("OrderLineItem", "OrderQuantity"),
         }
@@ -88,3 +97,13 @@ RETAIL_TABLES: tuple[TableSpec, ...] = (
 )
 
 SPEC_BY_NAME = {spec.name: spec for spec in RETAIL_TABLES}
+
+
+def retail_tables(sources: dict[str, str]) -> tuple[TableSpec, ...]:
+    """The retail specs with their raw sources renamed, for a landing whose
+    files use other names: ``{"calendar": "AdventureWorks_Calendar", ...}``.
+    Silver folders and views keep their names."""
+    return tuple(
+        TableSpec(s.name, sources.get(s.name, s.source), s.curate, s.silver, s.view)
+        for s in RETAIL_TABLES
+    )

@@ -21,8 +21,9 @@ from tierlake.functions import parse_mdy, year_of
 from tierlake.plans.curation import RETAIL_TABLES, SPEC_BY_NAME, TableSpec, curate_sales
 from tierlake.session import workspace
 from tierlake.sources.csv import read_csv
-from tierlake.sources.extracts import consolidate, header_report
+from tierlake.sources.extracts import check_headers, consolidate, header_report
 from tierlake.sources.manifest import (
+    CsvSourceFolder,
     Entry,
     SourceFolder,
     land,
@@ -71,16 +72,26 @@ def _extracts(entries: Sequence[Entry], bronze_root: str, table: str) -> list[tu
 
 
 def read_bronze(
-    spark: SparkSession, entries: Sequence[Entry], bronze_root: str, table: str
+    spark: SparkSession,
+    entries: Sequence[Entry],
+    bronze_root: str,
+    table: str,
+    schema: str | None = None,
 ) -> DataFrame:
-    """A table from its bronze folder(s), with its declared column types.
-    Several folders (yearly extracts) are consolidated after a header check."""
+    """A table from its bronze folder(s), with its declared column types
+    (``schema``, else those of the known raw tables, else inferred from the
+    values).  Several folders (yearly extracts) are consolidated after a
+    header check."""
     extracts = _extracts(entries, bronze_root, table)
     if not extracts:
         raise ValueError(f"no bronze folder holds {table}")
+    schema = schema or SCHEMAS.get(table)
     if len(extracts) == 1:
-        return read_csv(spark, extracts[0][1], schema=SCHEMAS[table])
-    return consolidate(spark, extracts, SCHEMAS[table])
+        return read_csv(spark, extracts[0][1], schema=schema, infer=schema is None)
+    if schema is None:
+        check_headers(spark, extracts)
+        return read_csv(spark, [folder for _, folder in extracts], infer=True)
+    return consolidate(spark, extracts, schema)
 
 
 def write_counted(df: DataFrame, path: str, mode: str, **kwargs) -> int:
@@ -363,7 +374,7 @@ class LakeLog:
 def refresh_lake(
     spark: SparkSession,
     manifest: DataFrame,
-    sources: SourceFolder,
+    sources: SourceFolder | CsvSourceFolder,
     lake_root: str,
     tables: Sequence[TableSpec] = RETAIL_TABLES,
     view_schema: str = "gold",
@@ -404,7 +415,7 @@ def refresh_lake(
         done[("bronze", entry.sink_folder)] = (entry.table, rows)
 
     def silver_step(spec: TableSpec) -> None:
-        loaded = read_bronze(spark, entries, bronze, spec.source)
+        loaded = read_bronze(spark, entries, bronze, spec.source, sources.schema_of(spec.source))
         rows = write_counted(spec.curate(loaded), f"{silver}/{spec.silver}", mode="overwrite")
         log.record("silver", spec.name, spec.source, rows)
         done[("silver", spec.name)] = (spec.source, rows)

@@ -21,7 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.sources.csv import write_csv
+from pyspark.errors import AnalysisException
+
+from tierlake.sources.csv import read_csv, write_csv
 from tierlake.sources.parquet import stored_schema
 from tierlake.tables import SCHEMAS, table_path
 
@@ -85,6 +87,75 @@ class SourceFolder:
     def read_table(self, table: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.source_dir, table))
 
+    def schema_of(self, table: str) -> str | None:
+        """Declared column types used when the table is read from bronze."""
+        return SCHEMAS.get(table)
+
+    def empty_extracts(self, entries: list[Entry]) -> list[Entry]:
+        """Extract entries whose table holds no row for them: one grouped
+        query per table over its ``source_file`` column only."""
+        wanted: dict[str, set[str]] = {}
+        for e in entries:
+            if e.extract is not None:
+                wanted.setdefault(e.table, set()).add(e.extract)
+        present: set[tuple[str, str]] = set()
+        for table, names in wanted.items():
+            found = (
+                self.read_table(table)
+                .where(F.col("source_file").isin(sorted(names)))
+                .select("source_file")
+                .distinct()
+                .collect()
+            )
+            present |= {(table, r.source_file) for r in found}
+        return [e for e in entries if e.extract is not None and (e.table, e.extract) not in present]
+
+
+class CsvSourceFolder:
+    """Resolves manifest entries to CSV files under a base folder: the entry
+    ``p_rel_url`` is the file's path relative to ``base``.  A file named
+    ``<table>_YYYY.csv`` is one yearly extract of ``<table>``; other files
+    are whole tables named by their stem.  Files are read as text with
+    header names, so landing copies values unchanged.  ``schemas`` may
+    declare column types per table; tables without one get inferred types
+    when read from bronze."""
+
+    def __init__(self, spark: SparkSession, base: str, schemas: dict[str, str] | None = None):
+        self.spark, self.base = spark, base.rstrip("/")
+        self.schemas = dict(schemas or {})
+        self._files: dict[str, list[str]] = {}
+
+    def _path(self, rel_url: str) -> str:
+        return f"{self.base}/{rel_url.lstrip('/')}"
+
+    def resolve(self, rel_url: str) -> tuple[str, str | None] | None:
+        path = self._path(rel_url)
+        try:
+            self.spark.read.text(path).schema
+        except AnalysisException:
+            return None
+        segment = rel_url.rstrip("/").rsplit("/", 1)[-1]
+        stem = segment[:-4] if segment.lower().endswith(".csv") else segment
+        m = _EXTRACT.fullmatch(stem)
+        table, extract = (m["table"], segment) if m else (stem, None)
+        files = self._files.setdefault(table, [])
+        if path not in files:
+            files.append(path)
+        return table, extract
+
+    def read(self, entry: Entry) -> DataFrame:
+        return read_csv(self.spark, self._path(entry.rel_url))
+
+    def read_table(self, table: str) -> DataFrame:
+        return read_csv(self.spark, self._files[table])
+
+    def schema_of(self, table: str) -> str | None:
+        return self.schemas.get(table)
+
+    def empty_extracts(self, entries: list[Entry]) -> list[Entry]:
+        return []  # every resolved file exists
+
+
 
 def _valid_folder(name: str) -> bool:
     return bool(name) and "/" not in name and "\\" not in name and name not in (".", "..") \
@@ -115,33 +186,13 @@ def plan_entries(manifest: DataFrame, sources: SourceFolder) -> list[Entry]:
         table, extract = found
         entries.append(Entry(r.p_rel_url, r.p_sink_folder, r.p_sink_file,
                              r.p_rel_url.rstrip("/").rsplit("/", 1)[-1], table, extract))
-    for entry in _empty_extracts(sources, entries):
+    for entry in sources.empty_extracts(entries):
         problems.append(f"missing source {entry.rel_url!r} (no rows for {entry.extract})")
     if problems:
         raise ManifestError("; ".join(problems))
     return entries
 
 
-def _empty_extracts(sources: SourceFolder, entries: list[Entry]) -> list[Entry]:
-    """Extract entries whose table holds no row for them: one grouped query
-    per table over its ``source_file`` column only."""
-    wanted: dict[str, set[str]] = {}
-    for e in entries:
-        if e.extract is not None:
-            wanted.setdefault(e.table, set()).add(e.extract)
-    present: set[tuple[str, str]] = set()
-    for table, names in wanted.items():
-        found = (
-            sources.read_table(table)
-            .where(F.col("source_file").isin(sorted(names)))
-            .select("source_file")
-            .distinct()
-            .collect()
-        )
-        present |= {(table, r.source_file) for r in found}
-    return [e for e in entries if e.extract is not None and (e.table, e.extract) not in present]
-
-
 def run_concurrently(tasks, workers: int):
     """Run independent Spark actions from a small thread pool, so that the
     scheduler can overlap their jobs; results come back in task order."""
