@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import ArithmeticException
-from pyspark.sql import functions as F
 
 from tierlake.functions import (
     first_token,

@@ -6,7 +6,6 @@ import itertools
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from tierlake.operators.asof import asof_latest_day
 from tierlake.operators.dedupe import keep_first

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions import parse_amount
+from tierlake.functions import parse_amount, parse_mdy
 from tierlake.operators.kmeans import assign_segments
 from tierlake.operators.lookup import with_value
 from tierlake.plans.common import Tables, with_order_day, zero_if_null
@@ -202,3 +202,30 @@ def customer_segments_kmeans(
         z("m").alias("f_monetary"),
     )
     return assign_segments(std, ["f_recency", "f_frequency", "f_monetary"], k=k, seed=seed)
+
+
+def age_in_years(birth, day):
+    """Whole years from ``birth`` to ``day`` (the birthday must have passed)."""
+    before = (F.month(day) < F.month(birth)) | (
+        (F.month(day) == F.month(birth)) & (F.dayofmonth(day) < F.dayofmonth(birth))
+    )
+    return (F.year(day) - F.year(birth) - F.when(before, 1).otherwise(0)).cast("int")
+
+
+def customer_age_band_revenue(spark: SparkSession, source_dir: str, width: int = 10) -> DataFrame:
+    """Buying customers, lines and revenue by the customer's age on the order
+    day, in bands of ``width`` years (``age_band`` is the band's lower
+    bound).  Lines need a known customer with a valid birth day and a valid
+    order day."""
+    t = Tables(spark, source_dir)
+    v = with_value(with_order_day(t.order_lines.where(F.col("CustomerKey").isNotNull()), valid_only=True),
+                   t.product_catalog)
+    people = t.shoppers.dropDuplicates(["CustomerKey"]).select(
+        "CustomerKey", parse_mdy("BirthDate").alias("birth")
+    ).where(F.col("birth").isNotNull())
+    j = v.join(people, "CustomerKey", "inner").withColumn("age", age_in_years(F.col("birth"), F.col("order_day")))
+    return j.groupBy((F.floor(F.col("age") / width) * width).cast("int").alias("age_band")).agg(
+        F.countDistinct("CustomerKey").alias("customers"),
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("revenue"),
+    )

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions import exact_value, first_token, line_value, parse_mdy
+from tierlake.functions import exact_value, first_token, line_value, order_key, parse_mdy
 from tierlake.operators.lookup import (
     left_join_nullable_key,
     shopper_names,
@@ -466,3 +466,33 @@ def gold_sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
         "ProductPrice",
         line_value("OrderQuantity", "ProductPrice").alias("revenue"),
     )
+
+
+def split_shipment_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of orders shipped in parts (order number ending in ``-S``) per
+    month and territory.  Orders are compared in their normal form (trimmed,
+    upper case), so a padded or lower-case copy of a number is one order."""
+    t = Tables(spark, source_dir)
+    v = with_order_day(t.order_lines, valid_only=True).withColumn("order", order_key("OrderNumber"))
+    g = v.groupBy(
+        F.year("order_day").alias("year"), F.month("order_day").alias("month"), "TerritoryKey"
+    ).agg(
+        F.countDistinct("order").alias("orders"),
+        F.countDistinct(F.when(F.col("order").endswith("-S"), F.col("order"))).alias("split_orders"),
+    )
+    return g.withColumn("split_share", F.col("split_orders") / F.col("orders"))
+
+
+def weekday_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders, units and revenue by ISO day of week (1 = Monday), with
+    the number of such order days and the mean revenue per such day."""
+    t = Tables(spark, source_dir)
+    v = with_value(with_order_day(t.order_lines, valid_only=True), t.product_catalog)
+    g = v.groupBy((F.weekday("order_day") + 1).cast("int").alias("day_of_week")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("OrderNumber").alias("orders"),
+        _units().alias("units"),
+        _revenue().alias("revenue"),
+        F.countDistinct("order_day").alias("days"),
+    )
+    return g.withColumn("revenue_per_day", F.col("revenue") / F.col("days"))
