@@ -155,3 +155,13 @@ def test_incremental_load_is_not_doubled_by_a_stopped_run(spark, small_dir, scra
     want = {r.source_file: r["count"] for r in
             spark.read.parquet(small_dir + "/order_lines.parquet").groupBy("source_file").count().collect()}
     assert got == want
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from tierlake.__main__ import jobs, main
+
+    names = jobs()
+    assert {"lake_refresh", "order_summary", "stream_sales_landing"} & set(names) == {"lake_refresh", "order_summary"}
+    assert "serve_table" not in names
+    main(["run", "basket_size_histogram", small_dir, "--show", "2"])
+    assert "line_items" in capsys.readouterr().out
