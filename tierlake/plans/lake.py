@@ -52,14 +52,13 @@ def _manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_tables(
-    spark: SparkSession, source_dir: str, bronze_root: str, tables: Sequence[str]
+    spark: SparkSession, source_dir: str, bronze_root: str, tables: Sequence[str], workers: int = 8
 ) -> list[Entry]:
     """Land only the manifest entries whose source is one of ``tables``.
     The whole manifest is still validated first."""
     sources = SourceFolder(spark, source_dir)
     entries = [e for e in plan_entries(_manifest(spark, source_dir), sources) if e.table in tables]
-    for entry in entries:
-        land_entry(sources, entry, bronze_root)
+    run_concurrently([lambda e=e: land_entry(sources, e, bronze_root) for e in entries], workers)
     return entries
 
 
@@ -324,13 +323,17 @@ def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate the seven silver tables into empty folders, publish them as
     gold views and report the rows each view returns."""
     root = workspace(spark, "gold")
-    folders = {}
-    for spec in RETAIL_TABLES:
-        if spec.silver is None:
-            continue
-        path = f"{root}/silver/{spec.silver}"
-        write_parquet(spec.curate(read_table(spark, source_dir, spec.source)), path, mode="append")
-        folders[spec.view] = path
+    specs = [spec for spec in RETAIL_TABLES if spec.silver is not None]
+    folders = {spec.view: f"{root}/silver/{spec.silver}" for spec in specs}
+    run_concurrently(
+        [
+            lambda spec=spec: write_parquet(
+                spec.curate(read_table(spark, source_dir, spec.source)), folders[spec.view], mode="append"
+            )
+            for spec in specs
+        ],
+        8,
+    )
     views = publish_views(spark, folders, "gold", f"{root}/gold.db")
     return _view_counts(spark, views)
 

@@ -16,13 +16,13 @@ itself; no extra pass over the data is made.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
-
 from tierlake.sources.csv import read_csv, write_csv
 from tierlake.sources.parquet import stored_schema
 from tierlake.tables import SCHEMAS, table_path
@@ -156,13 +156,12 @@ class CsvSourceFolder:
         return []  # every resolved file exists
 
 
-
 def _valid_folder(name: str) -> bool:
     return bool(name) and "/" not in name and "\\" not in name and name not in (".", "..") \
         and not name.startswith((".", "_"))
 
 
-def plan_entries(manifest: DataFrame, sources: SourceFolder) -> list[Entry]:
+def plan_entries(manifest: DataFrame, sources: SourceFolder | CsvSourceFolder) -> list[Entry]:
     """Validate the manifest and resolve every entry, raising
     ``ManifestError`` for a missing source, a duplicated or unsafe sink
     folder.  The manifest is a short list of datasets, so it is collected."""
@@ -196,8 +195,6 @@ def plan_entries(manifest: DataFrame, sources: SourceFolder) -> list[Entry]:
 def run_concurrently(tasks, workers: int):
     """Run independent Spark actions from a small thread pool, so that the
     scheduler can overlap their jobs; results come back in task order."""
-    from concurrent.futures import ThreadPoolExecutor
-
     tasks = list(tasks)
     if workers <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
@@ -205,7 +202,7 @@ def run_concurrently(tasks, workers: int):
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
-def land_entry(sources: SourceFolder, entry: Entry, bronze_root: str) -> int:
+def land_entry(sources: SourceFolder | CsvSourceFolder, entry: Entry, bronze_root: str) -> int:
     """Land one entry into ``<bronze_root>/<sink folder>``; returns the rows
     written, counted while writing."""
     obs = Observation(f"landed_{entry.sink_folder}")
@@ -217,7 +214,7 @@ def land_entry(sources: SourceFolder, entry: Entry, bronze_root: str) -> int:
 def land(
     spark: SparkSession,
     manifest: DataFrame,
-    sources: SourceFolder,
+    sources: SourceFolder | CsvSourceFolder,
     bronze_root: str,
     workers: int = 8,
 ) -> tuple[list[Entry], DataFrame]:
