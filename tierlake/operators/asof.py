@@ -2,7 +2,7 @@
 the probe's day within the same key.
 
 Spark has no as-of join, and a range join on ``day <= probe day`` would pair
-every probe with every earlier reference row.  Instead the reference side is
+every probe with every earlier lookup row.  Instead the lookup side is
 reduced to its distinct days per key (at most one per calendar day, so a hot
 key stays small), collected per key into a sorted array, and joined to the
 probes by key equality.  The match is then picked from the array with
@@ -22,17 +22,17 @@ from pyspark.sql import functions as F
 def asof_latest_day(
     probes: DataFrame,
     probe_day: str,
-    reference: DataFrame,
-    reference_day: str,
+    lookup: DataFrame,
+    lookup_day: str,
     keys: Sequence[str],
     out: str = "matched_day",
 ) -> DataFrame:
-    """``probes`` with ``out`` = greatest ``reference_day`` <= ``probe_day``
-    among reference rows with equal ``keys`` (NULL when none, or when the
+    """``probes`` with ``out`` = greatest ``lookup_day`` <= ``probe_day``
+    among lookup rows with equal ``keys`` (NULL when none, or when the
     probe day or a key is NULL).  Every probe row is kept, repeats included."""
     days = (
-        reference.where(F.col(reference_day).isNotNull())
-        .select(*keys, F.col(reference_day).alias("_d"))
+        lookup.where(F.col(lookup_day).isNotNull())
+        .select(*keys, F.col(lookup_day).alias("_d"))
         .distinct()
         .groupBy(*keys)
         .agg(F.array_sort(F.collect_list("_d")).alias("_days"))

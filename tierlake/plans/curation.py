@@ -101,7 +101,7 @@ SPEC_BY_NAME = {spec.name: spec for spec in RETAIL_TABLES}
 
 def retail_tables(sources: dict[str, str]) -> tuple[TableSpec, ...]:
     """The retail specs with their raw sources renamed, for a landing whose
-    files use other names: ``{"calendar": "AdventureWorks_Calendar", ...}``.
+    files use other names: ``{"calendar": "Shop_Calendar", "sales": "Shop_Sales", ...}``.
     Silver folders and views keep their names."""
     return tuple(
         TableSpec(s.name, sources.get(s.name, s.source), s.curate, s.silver, s.view)
