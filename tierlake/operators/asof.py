@@ -1,4 +1,4 @@
-"""As-of lookup: for each probe row, the latest reference day on or before
+"""As-of lookup: for each probe row, the latest lookup day on or before
 the probe's day within the same key.
 
 Spark has no as-of join, and a range join on ``day <= probe day`` would pair
