@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -17,7 +18,10 @@ TABLES = (
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+        path = f"{source_dir}/{t}.parquet"
+        if os.path.isdir(path):  # a dataset written as a folder of part files
+            path += "/*.parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 
