@@ -79,3 +79,33 @@ def test_salted_null_key_join_equals_left_join(spark):
     got = sorted(map(tuple, left_join_nullable_key(left, right, "k").select("k", "x", "name").collect()), key=str)
     want = sorted(map(tuple, left.join(right, "k", "left").select("k", "x", "name").collect()), key=str)
     assert got == want
+
+
+def test_windows_align_to_days_in_any_time_zone(spark, scratch):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        incoming, sink, ckpt = scratch + "/in", scratch + "/w", scratch + "/ckpt"
+        returns = [("3/6/2022", 1, 5, 2), ("3/7/2022", 1, 5, 1), ("3/13/2022", 1, 5, None)]
+        spark.createDataFrame(returns, SCHEMAS["product_returns"]).write.parquet(incoming)
+        jobs.weekly_returns_stream(jobs.read_arrivals(spark, incoming, "product_returns"), sink, ckpt).awaitTermination()
+        got = {r.week_start: (r.returns, r.units) for r in jobs.current_values(spark, sink, ["week_start", "ProductKey"]).collect()}
+        # 6 March 2022 is a Sunday; 7 and 13 March fall in the week of Monday 7 March.
+        assert got == {dt.date(2022, 2, 28): (1, 2), dt.date(2022, 3, 7): (2, 1)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_lateness_bound_evicts_old_days(spark, scratch):
+    incoming, sink, ckpt = scratch + "/in", scratch + "/daily", scratch + "/ckpt"
+    catalog = spark.createDataFrame([(1, 10.0)], "ProductKey BIGINT, ProductPrice DOUBLE")
+    _arrive(spark, incoming, [_line("3/1/2022", "SO1", 1, 1, dt.datetime(2022, 3, 1)),
+                              _line("6/1/2022", "SO2", 1, 1, dt.datetime(2022, 6, 1))])
+    def run():
+        return jobs.daily_revenue_stream(
+            jobs.read_arrivals(spark, incoming, "order_lines"), catalog, sink, ckpt, lateness="10 days")
+    run().awaitTermination()
+    _arrive(spark, incoming, [_line("3/2/2022", "SO3", 1, 1, dt.datetime(2022, 6, 2))])  # far too late
+    run().awaitTermination()
+    days = {r.day for r in jobs.current_values(spark, sink, ["day"]).collect()}
+    assert days == {dt.date(2022, 3, 1), dt.date(2022, 6, 1)}

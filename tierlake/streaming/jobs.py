@@ -11,9 +11,11 @@ job restarts where it left off.  Sinks are exactly-once:
   dynamic overwrite, so a replayed batch replaces its own output.  The
   current value of a key is the one from its highest batch.
 
-No watermark is set: late rows are never dropped and update their own day,
-week or window.  State is one row per key (day, week x product, window x
-product), bounded by the calendar rather than by the number of rows.
+By default no watermark is set: late rows are never dropped and update
+their own day, week or window.  State is one row per key (day, week x
+product, window x product), bounded by the calendar rather than by the
+number of rows; a ``lateness`` bound adds a watermark that evicts the state
+of closed days and windows when lateness can be bounded.
 """
 
 from __future__ import annotations
@@ -94,54 +96,89 @@ def land_sales_stream(
     return _run(writer, available_now)
 
 
+def _instant(day):
+    """The instant of UTC midnight of a DATE: windows align to whole days
+    and a watermark can use it, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+
+
+def _date(instant):
+    """The DATE whose UTC midnight is ``instant`` (inverse of ``_instant``)."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
+def _event_time(df: DataFrame, day_col: str, lateness: str | None) -> DataFrame:
+    """Rows with a valid day, stamped with the day as event time; with
+    ``lateness`` a watermark lets Spark drop the state of days older than
+    the latest day seen minus ``lateness`` (and rows arriving later than
+    that).  Without it every day is kept and no row is ever dropped."""
+    out = df.withColumn("day", parse_mdy(day_col)).where(F.col("day").isNotNull())
+    out = out.withColumn("event_ts", _instant(F.col("day")))
+    return out.withWatermark("event_ts", lateness) if lateness else out
+
+
 def daily_revenue_stream(
-    lines: DataFrame, catalog: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame,
+    catalog: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep lines, units and revenue per order day current.  The catalog is
     a static table joined to every micro-batch."""
     priced = lines.join(catalog.select("ProductKey", "ProductPrice"), "ProductKey", "left")
     daily = (
-        priced.withColumn("day", parse_mdy("OrderDate"))
-        .where(F.col("day").isNotNull())
-        .groupBy("day")
+        _event_time(priced, "OrderDate", lateness)
+        .groupBy("event_ts")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("OrderQuantity").cast("bigint").alias("units"),
             F.coalesce(F.sum(line_value("OrderQuantity", "ProductPrice")), F.lit(0.0)).alias("revenue"),
         )
+        .select(_date(F.col("event_ts")).alias("day"), "lines", "units", "revenue")
     )
     return _snapshot_sink(daily, sink, checkpoint, available_now)
 
 
 def weekly_returns_stream(
-    returns: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+    returns: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep returns and returned units per (Monday-to-Sunday week, product)
     current."""
+    stamped = _event_time(returns, "ReturnDate", lateness)
     weekly = (
-        returns.withColumn("day", parse_mdy("ReturnDate"))
-        .where(F.col("day").isNotNull())
-        .groupBy(F.date_trunc("week", F.col("day")).cast("date").alias("week_start"), "ProductKey")
+        stamped.groupBy(F.window("event_ts", "7 days", startTime="4 days").alias("w"), "ProductKey")
         .agg(
             F.count(F.lit(1)).alias("returns"),
             F.coalesce(F.sum("ReturnQuantity"), F.lit(0)).cast("bigint").alias("units"),
         )
+        .select(_date(F.col("w.start")).alias("week_start"), "ProductKey", "returns", "units")
     )
     return _snapshot_sink(weekly, sink, checkpoint, available_now)
 
 
 def product_window_stream(
-    lines: DataFrame, sink: str, checkpoint: str, days: int = 7, available_now: bool = True
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    days: int = 7,
+    available_now: bool = True,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep line counts per (window of ``days`` order days starting on every
     day, product) current; a window exists once it holds a line."""
-    stamped = lines.withColumn("day", parse_mdy("OrderDate")).where(F.col("day").isNotNull())
+    stamped = _event_time(lines, "OrderDate", lateness)
     counts = stamped.groupBy(
-        F.window(F.col("day").cast("timestamp_ntz"), f"{days} days", "1 day").alias("w"), "ProductKey"
+        F.window("event_ts", f"{days} days", "1 day").alias("w"), "ProductKey"
     ).agg(F.count(F.lit(1)).alias("lines"))
     counts = counts.select(
-        F.col("w.start").cast("date").alias("window_start"),
-        F.col("w.end").cast("date").alias("window_end"),
+        _date(F.col("w.start")).alias("window_start"),
+        _date(F.col("w.end")).alias("window_end"),
         "ProductKey",
         "lines",
     )
