@@ -75,3 +75,20 @@ def test_order_key_and_amount(spark):
                                "o string, a string")
     rows = df.select(order_key("o"), parse_amount("a")).collect()
     assert [tuple(r) for r in rows] == [("SO43864", 60000), ("SO1", 60000), ("SO2", None), (None, None)]
+
+
+def test_strict_curation_fails_on_invalid_day(spark):
+    from tierlake.plans.curation import curate_calendar
+
+    df = spark.createDataFrame([("3/9/2022",), ("2/30/2022",)], "Date string")
+    assert [r.Date for r in curate_calendar(df).collect()] == [dt.date(2022, 3, 9), None]
+    with pytest.raises(Exception, match="not a M/d/yyyy day"):
+        curate_calendar(df, strict=True).collect()
+
+
+def test_preview_is_repeatable_when_ordered(spark):
+    from tierlake.plans.lake import preview
+
+    df = spark.range(100).withColumnRenamed("id", "k")
+    assert [r.k for r in preview(df, 5, ["k"]).collect()] == [0, 1, 2, 3, 4]
+    assert preview(spark.range(3), 5).count() == 3

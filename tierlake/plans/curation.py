@@ -21,23 +21,26 @@ from tierlake.functions import (
     month_of,
     multiply,
     parse_mdy,
+    parse_mdy_strict,
     rewrite,
     year_of,
 )
 
 
-def _day(df: DataFrame, name: str) -> Column:
+def _day(df: DataFrame, name: str, strict: bool = False) -> Column:
     """DATE of a column: text is read as ``M/d/yyyy``; a column a reader
-    already typed as a date or timestamp is only cast."""
+    already typed as a date or timestamp is only cast.  ``strict`` fails the
+    job on a value that is not a valid day instead of giving NULL."""
     if isinstance(df.schema[name].dataType, (DateType, TimestampType, TimestampNTZType)):
         return F.col(name).cast("date")
-    return parse_mdy(name)
+    return parse_mdy_strict(name) if strict else parse_mdy(name)
 
 
-def curate_calendar(df: DataFrame) -> DataFrame:
-    """``Date`` becomes a DATE (``M/d/yyyy``; invalid days give NULL), then
-    ``Month`` and ``Year`` of it are added."""
-    df = df.withColumn("Date", _day(df, "Date"))
+def curate_calendar(df: DataFrame, strict: bool = False) -> DataFrame:
+    """``Date`` becomes a DATE (``M/d/yyyy``; invalid days give NULL, or
+    fail the job when ``strict``), then ``Month`` and ``Year`` of it are
+    added."""
+    df = df.withColumn("Date", _day(df, "Date", strict))
     return df.withColumns({"Month": month_of("Date"), "Year": year_of("Date")})
 
 
@@ -58,13 +61,14 @@ def curate_products(df: DataFrame) -> DataFrame:
     )
 
 
-def curate_sales(df: DataFrame) -> DataFrame:
+def curate_sales(df: DataFrame, strict: bool = False) -> DataFrame:
     """``StockDate`` becomes midnight of its day (TIMESTAMP_NTZ, NULL when not
-    a valid ``M/d/yyyy`` day); every upper-case 'S' of ``OrderNumber``
-    becomes 'T'; ``multiply`` = ``OrderLineItem * OrderQuantity`` is added."""
+    a valid ``M/d/yyyy`` day, or a failed job when ``strict``); every
+    upper-case 'S' of ``OrderNumber`` becomes 'T'; ``multiply`` =
+    ``OrderLineItem * OrderQuantity`` is added."""
     return df.withColumns(
         {
-            "StockDate": _day(df, "StockDate").cast("timestamp_ntz"),
+            "StockDate": _day(df, "StockDate", strict).cast("timestamp_ntz"),
             "OrderNumber": rewrite("OrderNumber", "S", "T"),
             "multiply": multiply("OrderLineItem", "OrderQuantity"),
         }

@@ -200,9 +200,16 @@ def silver_parquet_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows of ``df`` for a quick look: any ``n`` (the scan stops
+    early), or the first ``n`` by ``order_by`` when the result must be
+    repeatable (a per-task top-n, then one merge)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """Five rows of the curated customers for a quick look (any five)."""
-    return silver_customers(spark, source_dir).limit(n)
+    return preview(silver_customers(spark, source_dir), n)
 
 
 def sales_by_order_year_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
