@@ -6,6 +6,8 @@ import itertools
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 
 from tierlake.operators.asof import asof_latest_day
 from tierlake.operators.dedupe import keep_first
@@ -95,3 +97,16 @@ def test_kmeans_rows_sit_nearest_their_segment_mean(spark):
     for r in out:
         d = {s: sum((a - b) ** 2 for a, b in zip((r.x, r.y, r.z), m)) for s, m in means.items()}
         assert d[r.segment] <= min(d.values()) + 1e-6
+
+
+def test_jobs_accept_dataframes_instead_of_a_folder(spark, small_dir):
+    from tierlake.plans import sales
+    from tierlake.plans.common import Tables
+
+    lines = spark.read.parquet(small_dir + "/order_lines.parquet")
+    frames = {"order_lines": lines.where("TerritoryKey = 5")}
+    got = sales.basket_size_histogram(spark, frames).agg(F.sum("orders")).first()[0]
+    want = lines.where("TerritoryKey = 5").select("OrderNumber").distinct().count()
+    assert got == want
+    mixed = Tables(spark, Tables(spark, small_dir))
+    assert mixed.product_catalog.count() == spark.read.parquet(small_dir + "/product_catalog.parquet").count()

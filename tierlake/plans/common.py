@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,33 @@ from tierlake.tables import read_table
 
 
 class Tables:
-    """Lazy access to the raw tables of one source folder."""
-
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark, self.source_dir = spark, source_dir
+    """The raw tables a job reads, by name.
+
+    ``source`` is a folder holding ``<table>.parquet`` datasets, or a
+    mapping of table names to DataFrames (for instance gold views or a
+    filtered slice), or another ``Tables``.  Every analytics job accepts any
+    of these as its ``source_dir`` argument::
+
+        sales.order_summary(spark, {"order_lines": spark.table("gold.sales_raw"),
+                                    "product_catalog": catalog_df})
+    """
+
+    def __init__(self, spark: SparkSession, source: str | Mapping[str, DataFrame] | Tables):
+        self.spark = spark
+        if isinstance(source, Tables):
+            self.source_dir, self.frames = source.source_dir, dict(source.frames)
+        elif isinstance(source, Mapping):
+            self.source_dir, self.frames = None, dict(source)
+        else:
+            self.source_dir, self.frames = source, {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name in ("spark", "source_dir", "frames"):
             raise AttributeError(name)
+        if name in self.frames:
+            return self.frames[name]
+        if self.source_dir is None:
+            raise KeyError(f"no DataFrame given for table {name!r}")
         return read_table(self.spark, self.source_dir, name)
 
 
