@@ -58,6 +58,7 @@ def read_csv(
     paths: str | Sequence[str],
     schema: str | None = None,
     infer: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read one or more CSV folders, taking column names from the header.
 
@@ -66,8 +67,13 @@ def read_csv(
     columns were reordered fail instead of being read by position.  Without
     it, columns are strings unless ``infer`` asks for a typing pass over the
     data (an extra full scan; avoid on large inputs).
+
+    ``multiline`` allows quoted values to span lines, which makes each file
+    one input split.  Part files written by Spark are bounded in size, so
+    that keeps the read parallel; for a few large external files without
+    embedded line breaks, ``multiline=False`` lets Spark split each file.
     """
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

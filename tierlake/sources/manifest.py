@@ -118,11 +118,19 @@ class CsvSourceFolder:
     are whole tables named by their stem.  Files are read as text with
     header names, so landing copies values unchanged.  ``schemas`` may
     declare column types per table; tables without one get inferred types
-    when read from bronze."""
-
-    def __init__(self, spark: SparkSession, base: str, schemas: dict[str, str] | None = None):
+    when read from bronze.  ``multiline=False`` lets Spark split large
+    source files that hold no line breaks inside quoted values."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        schemas: dict[str, str] | None = None,
+        multiline: bool = True,
+    ):
         self.spark, self.base = spark, base.rstrip("/")
         self.schemas = dict(schemas or {})
+        self.multiline = multiline
         self._files: dict[str, list[str]] = {}
 
     def _path(self, rel_url: str) -> str:
@@ -144,10 +152,10 @@ class CsvSourceFolder:
         return table, extract
 
     def read(self, entry: Entry) -> DataFrame:
-        return read_csv(self.spark, self._path(entry.rel_url))
+        return read_csv(self.spark, self._path(entry.rel_url), multiline=self.multiline)
 
     def read_table(self, table: str) -> DataFrame:
-        return read_csv(self.spark, self._files[table])
+        return read_csv(self.spark, self._files[table], multiline=self.multiline)
 
     def schema_of(self, table: str) -> str | None:
         return self.schemas.get(table)
