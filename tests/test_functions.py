@@ -44,6 +44,7 @@ def test_to_stamp_is_midnight_wall_clock(spark):
 
 
 def test_join_text_skips_nulls_keeps_empty(spark):
+    # Made-up name parts for the test.
     rows = [(None, "a", "b"), ("", "a", "b"), (None, None, None), ("MR.", "", "X")]
     df = spark.createDataFrame(rows, "p string, f string, l string")
     assert [r[0] for r in df.select(join_text("p", "f", "l")).collect()] == ["a b", " a b", "", "MR.  X"]

@@ -15,6 +15,7 @@ from tierlake.sources.parquet import SchemaMismatch, write_parquet
 from tierlake.sources.views import create_schema, create_view
 from tierlake.tables import SCHEMAS
 
+# Made-up values for the test: padding, quotes, commas, line breaks, accents.
 ODD_TEXT = [
     (1, "  padded  ", 'a "quoted", value', "line\nbreak", "José", dt.datetime(2022, 3, 9, 1, 2, 3, 456789)),
     (2, "", None, "José", "", dt.datetime(2021, 1, 1)),
@@ -40,6 +41,7 @@ def _manifest(spark, rows):
 
 
 def _sources(spark, folder):
+    # Made-up sales lines for the test, including a repeat and a padded, lower-case order number.
     lines = [
         ("1/2/2021", "12/1/2020", "SO1", 1, 10, 1, 1, 1, "order_lines_2021.csv", dt.datetime(2021, 1, 2)),
         ("1/2/2021", "12/1/2020", "SO1", 1, 10, 1, 1, 1, "order_lines_2021.csv", dt.datetime(2021, 1, 2)),

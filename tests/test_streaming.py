@@ -15,6 +15,7 @@ def _line(day, number, product, qty, extracted, source="order_lines_2022.csv"):
     return (day, "1/1/2022", number, product, 7, 1, 1, qty, source, extracted)
 
 
+# Made-up sales lines for the test.
 LINES = [
     _line("3/1/2022", "SO1", 1, 2, dt.datetime(2022, 3, 1, 9)),
     _line("3/1/2022", "SO1", 1, 2, dt.datetime(2022, 3, 1, 9)),  # exact repeat, kept
