@@ -167,3 +167,13 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
     assert "serve_table" not in names
     main(["run", "basket_size_histogram", small_dir, "--show", "2"])
     assert "line_items" in capsys.readouterr().out
+
+
+def test_value_differences_counts_multiset_changes(spark):
+    source = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k INT, v STRING")
+    silver = spark.createDataFrame([(1, "a"), (2, None), (3, "C"), (4, "d")], "k INT, v STRING")
+    row = lake.value_differences(source, silver, ["k", "v"], "t").first()
+    # missing: one copy of (1, a) and (3, c); extra: (3, C) and (4, d)
+    assert (row.missing_rows, row.extra_rows, row.consistent) == (2, 2, False)
+    same = lake.value_differences(source, source, ["k", "v"], "t").first()
+    assert (same.missing_rows, same.extra_rows, same.consistent) == (0, 0, True)

@@ -87,16 +87,18 @@ class TableSpec:
     curate: Callable[[DataFrame], DataFrame]
     silver: str | None  # silver folder; None keeps the table in bronze only
     view: str | None  # gold view name
+    replaces: tuple[str, ...] = ()  # source columns the curation rewrites
 
 
 RETAIL_TABLES: tuple[TableSpec, ...] = (
-    TableSpec("calendar", "calendar_days", curate_calendar, "calendar", "calendar"),
+    TableSpec("calendar", "calendar_days", curate_calendar, "calendar", "calendar", ("Date",)),
     TableSpec("customers", "shoppers", curate_customers, "customers", "customers"),
     TableSpec("categories", "product_categories", unchanged, None, None),
     TableSpec("subcategories", "product_subcategories", unchanged, "subcategories", "subcat"),
-    TableSpec("products", "product_catalog", curate_products, "products", "products"),
+    TableSpec("products", "product_catalog", curate_products, "products", "products",
+              ("ProductSKU", "ProductName")),
     TableSpec("returns", "product_returns", unchanged, "returns", "returns"),
-    TableSpec("sales", "order_lines", curate_sales, "sales", "sales"),
+    TableSpec("sales", "order_lines", curate_sales, "sales", "sales", ("StockDate", "OrderNumber")),
     TableSpec("territories", "sales_territories", unchanged, "territories", "territories"),
 )
 
@@ -108,6 +110,6 @@ def retail_tables(sources: dict[str, str]) -> tuple[TableSpec, ...]:
     files use other names: ``{"calendar": "Shop_Calendar", "sales": "Shop_Sales", ...}``.
     Silver folders and views keep their names."""
     return tuple(
-        TableSpec(s.name, sources.get(s.name, s.source), s.curate, s.silver, s.view)
+        TableSpec(s.name, sources.get(s.name, s.source), s.curate, s.silver, s.view, s.replaces)
         for s in RETAIL_TABLES
     )

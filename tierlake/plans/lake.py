@@ -503,6 +503,48 @@ def reconcile_counts(counts: DataFrame) -> DataFrame:
     return wide.withColumn("consistent", ok)
 
 
+def value_differences(source: DataFrame, silver: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
+    """One row: source rows missing from silver and silver rows not in the
+    source, as multisets over ``columns`` (NULLs compare equal, repeats
+    count).  Both sides are tagged +1 / -1 and summed per distinct row in
+    one aggregation, so identical rows collapse before the shuffle."""
+    cols = list(columns)
+    tagged = source.select(*cols, F.lit(1).alias("_t")).unionByName(
+        silver.select(*cols, F.lit(-1).alias("_t"))
+    )
+    net = tagged.groupBy(*cols).agg(F.sum("_t").alias("_n"))
+    return net.agg(
+        F.coalesce(F.sum(F.when(F.col("_n") > 0, F.col("_n"))), F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.coalesce(F.sum(F.when(F.col("_n") < 0, -F.col("_n"))), F.lit(0)).cast("bigint").alias("extra_rows"),
+    ).select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(len(cols)).alias("compared_columns"),
+        "missing_rows",
+        "extra_rows",
+        ((F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)).alias("consistent"),
+    )
+
+
+def silver_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the lake once, then check per silver table that every column the
+    curation does not rewrite holds exactly the source's values, row for
+    row, after the trip through bronze CSV."""
+    root = workspace(spark, "lake")
+    refresh_lake(spark, _manifest(spark, source_dir), SourceFolder(spark, source_dir), root)
+    parts = []
+    for spec in RETAIL_TABLES:
+        if spec.silver is None:
+            continue
+        source = read_table(spark, source_dir, spec.source)
+        kept = [c for c in source.columns if c not in spec.replaces]
+        silver = spark.read.parquet(f"{root}/silver/{spec.silver}")
+        parts.append(value_differences(source, silver, kept, spec.name))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the lake once and reconcile row counts across its layers."""
     return reconcile_counts(lake_refresh(spark, source_dir))
