@@ -70,7 +70,10 @@ def test_keyed_table_upsert_and_idempotent_remerge(spark, scratch):
     t.merge(second)
     after = sorted(tuple(r) for r in t.read().collect())
     assert after == [(1, "a"), (2, "B"), (3, "c")]
-    t.merge(second)
+    version = t.current_version()
+    assert t.merge(second) == version  # nothing new: no version written
+    assert sorted(tuple(r) for r in t.read().collect()) == after
+    assert t.merge(second, skip_unchanged=False) == version + 1
     assert sorted(tuple(r) for r in t.read().collect()) == after
     assert t.read().columns == ["k", "v"]
 
