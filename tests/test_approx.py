@@ -4,6 +4,8 @@ same tables."""
 import math
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tierlake.plans import approx, customers
@@ -11,8 +13,9 @@ from tierlake.plans.common import Tables
 from tierlake.operators.lookup import with_value
 
 
-def test_distinct_customers_within_five_percent(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_distinct_customers_within_five_percent(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
     est = {(r.year, r.month): r.approx_customers for r in approx.approx_distinct_customers_monthly(spark, d).collect()}
     exact = {(r.year, r.month): r.customers for r in customers.active_customers_monthly(spark, d).collect()}
     assert est.keys() == exact.keys()
@@ -20,8 +23,9 @@ def test_distinct_customers_within_five_percent(spark, data_root):
         assert abs(est[k] - n) <= 0.05 * n, (k, est[k], n)
 
 
-def test_order_value_quantiles_rank_error(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_order_value_quantiles_rank_error(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
     t = Tables(spark, d)
     orders = with_value(t.order_lines, t.product_catalog).groupBy("OrderNumber", "TerritoryKey").agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("revenue"))
@@ -38,8 +42,9 @@ def test_order_value_quantiles_rank_error(spark, data_root):
             assert positions and min(abs(p - target) for p in positions) <= slack
 
 
-def test_heavy_products_bounds(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_heavy_products_bounds(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
     lines = Tables(spark, d).order_lines
     n = lines.count()
     exact = {r.ProductKey: r["count"] for r in lines.groupBy("ProductKey").count().collect()}
@@ -53,8 +58,9 @@ def test_heavy_products_bounds(spark, data_root):
         assert abs(e - exact[k]) <= 0.001 * n
 
 
-def test_sample_is_proportional_and_repeatable(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_sample_is_proportional_and_repeatable(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
     lines = Tables(spark, d).order_lines
     sizes = {r.TerritoryKey: r["count"] for r in lines.groupBy("TerritoryKey").count().collect()}
     s1 = approx.sample_lines_by_territory(spark, d, seed=5)
@@ -65,8 +71,9 @@ def test_sample_is_proportional_and_repeatable(spark, data_root):
     assert sorted(map(tuple, s1.collect()), key=str) == sorted(map(tuple, s2.collect()), key=str)
 
 
-def test_segments_are_stable(spark, data_root):
-    d = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_segments_are_stable(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
     rows = customers.customer_segments_kmeans(spark, d).collect()
     feats = {}
     for r in rows:
