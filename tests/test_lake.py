@@ -177,3 +177,17 @@ def test_value_differences_counts_multiset_changes(spark):
     assert (row.missing_rows, row.extra_rows, row.consistent) == (2, 2, False)
     same = lake.value_differences(source, source, ["k", "v"], "t").first()
     assert (same.missing_rows, same.extra_rows, same.consistent) == (0, 0, True)
+
+
+def test_sql_over_registered_tables_and_lake_status(spark, small_dir, scratch):
+    from tierlake.tables import register_tables
+
+    register_tables(spark, small_dir)
+    n = spark.sql("SELECT count(*) FROM order_lines WHERE TerritoryKey = 5").first()[0]
+    assert n == spark.read.parquet(small_dir + "/order_lines.parquet").where("TerritoryKey = 5").count()
+    root = scratch + "/lake"
+    assert lake.lake_status(spark, root).count() == 0
+    manifest = spark.read.parquet(small_dir + "/ingest_manifest.parquet")
+    with pytest.raises(lake.LakeRunStopped):
+        lake.refresh_lake(spark, manifest, SourceFolder(spark, small_dir), root, stop_after=3)
+    assert [r.layer for r in lake.lake_status(spark, root).collect()] == ["bronze"] * 3

@@ -376,6 +376,13 @@ class LakeLog:
             raise
         return {(r.layer, r.name): (r.table_name, r.rows) for r in rows}
 
+    def report(self) -> DataFrame:
+        """Completed steps: layer, step name, source table and rows."""
+        return self.spark.createDataFrame(
+            [(layer, name, table, rows) for (layer, name), (table, rows) in sorted(self.completed().items())],
+            _LOG_SCHEMA,
+        )
+
     def record(self, layer: str, name: str, table: str, rows: int) -> None:
         self.spark.createDataFrame([(layer, name, table, rows)], _LOG_SCHEMA) \
             .coalesce(1).write.mode("overwrite").json(f"{self.path}/{layer}__{name}")
@@ -461,6 +468,11 @@ def refresh_lake(
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
+def lake_status(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The steps a lake root has completed so far (empty before any run)."""
+    return LakeLog(spark, f"{lake_root.rstrip('/')}/_lake_log").report()
+
+
 def lake_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """One whole run of the lake into an empty root, with row counts per
     table and layer."""

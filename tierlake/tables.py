@@ -60,3 +60,14 @@ def distinct_shoppers(shoppers: DataFrame) -> DataFrame:
     copy may stand for the customer; a keyed dedupe avoids comparing all
     thirteen columns."""
     return shoppers.dropDuplicates(["CustomerKey"])
+
+
+def register_tables(
+    spark: SparkSession, source_dir: str, names: tuple[str, ...] = RAW_TABLES
+) -> list[str]:
+    """Register the raw tables as temporary views under their own names, so
+    they can be queried with ``spark.sql``; the views read the Parquet files
+    at query time, with filters and column lists pushed into the scan."""
+    for name in names:
+        read_table(spark, source_dir, name).createOrReplaceTempView(name)
+    return list(names)
