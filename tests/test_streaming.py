@@ -110,3 +110,12 @@ def test_lateness_bound_evicts_old_days(spark, scratch):
     run().awaitTermination()
     days = {r.day for r in jobs.current_values(spark, sink, ["day"]).collect()}
     assert days == {dt.date(2022, 3, 1), dt.date(2022, 6, 1)}
+
+
+def test_empty_outputs_read_as_empty_tables(spark, scratch):
+    incoming, ckpt = scratch + "/in", scratch + "/ckpt"
+    q, silver = scratch + "/quarantine", scratch + "/silver"
+    _arrive(spark, incoming, LINES)  # nothing late
+    jobs.late_lines_stream(jobs.read_arrivals(spark, incoming, "order_lines"), q, silver, ckpt).awaitTermination()
+    empty = jobs.read_batches(spark, q, SCHEMAS["order_lines"])
+    assert empty.count() == 0 and empty.columns[0] == "OrderDate"

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.functions import line_value, parse_mdy
 from tierlake.plans.curation import curate_sales
+from tierlake.sources.parquet import stored_schema
 from tierlake.tables import SCHEMAS
 
 
@@ -58,9 +59,14 @@ def write_batch_snapshot(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def current_values(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def current_values(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None
+) -> DataFrame:
     """Latest value per key of a snapshot folder written by
-    ``write_batch_snapshot``."""
+    ``write_batch_snapshot`` (empty with ``schema`` when nothing was
+    written yet)."""
+    if schema is not None and stored_schema(spark, path) is None:
+        return spark.createDataFrame([], schema)
     snaps = spark.read.parquet(path)
     values = [c for c in snaps.columns if c not in keys and c != "batch_id"]
     latest = snaps.groupBy(*keys).agg(
@@ -229,7 +235,10 @@ def late_lines_stream(
     return _run(writer, available_now)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows written by ``write_batch_snapshot`` calls, without the batch
-    column."""
+    column.  When no batch has written a row yet, an empty DataFrame with
+    ``schema`` (if given) is returned instead of failing."""
+    if schema is not None and stored_schema(spark, path) is None:
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch_id")
