@@ -255,7 +255,7 @@ def parse_dates_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantine = lines.where(bad).withColumn("reason", F.lit("invalid StockDate"))
     write_parquet(quarantine, f"{root}/quarantine/sales", mode="append")
     write_parquet(curate_sales(lines.where(~bad)), f"{root}/silver/sales", mode="append")
-    return spark.read.parquet(f"{root}/quarantine/sales")
+    return spark.read.schema(quarantine.schema).parquet(f"{root}/quarantine/sales")
 
 
 def incremental_extract_load(spark: SparkSession, source_dir: str) -> DataFrame:
