@@ -66,3 +66,21 @@ def test_lake_from_csv_files(spark, scratch):
     assert names == ["Bo Ray", "MR. Ann Lee"]
     prods = [(r.ProductSKU, r.ProductName) for r in spark.table("gold_csv.products").collect()]
     assert prods == [("BK", "Road-150")]
+
+
+def test_command_line_refresh_from_csv(spark, scratch, capsys):
+    from tierlake.__main__ import main
+
+    base = scratch + "/src"
+    for rel, text in FILES.items():
+        os.makedirs(os.path.dirname(f"{base}/{rel}"), exist_ok=True)
+        with open(f"{base}/{rel}", "w") as f:
+            f.write(text)
+    with open(scratch + "/manifest.json", "w") as f:
+        json.dump(MANIFEST, f)
+    args = ["refresh", "--manifest", scratch + "/manifest.json", "--csv-base", base, "--lake", scratch + "/lake"]
+    for name, stem in NAMES.items():
+        args += ["--table", f"{name}={stem}"]
+    main(args)
+    out = capsys.readouterr().out
+    assert "lake root" in out and "sales" in out

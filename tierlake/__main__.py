@@ -1,11 +1,16 @@
 """Command line: run the lake or one named job.
 
     python -m tierlake refresh SOURCE_DIR [--lake LAKE_ROOT]
+    python -m tierlake refresh --manifest MANIFEST.json --csv-base FOLDER
+                               [--table calendar=Shop_Calendar ...] [--lake LAKE_ROOT]
     python -m tierlake run JOB SOURCE_DIR [--out PARQUET_FOLDER] [--show N]
     python -m tierlake list
 
-``SOURCE_DIR`` holds the raw tables as ``<table>.parquet``.  Jobs writing
-files use the session's ``spark.checkpoint.dir`` as their shared root.
+``SOURCE_DIR`` holds the raw tables as ``<table>.parquet``.  With
+``--manifest`` and ``--csv-base`` the lake lands CSV files named by a JSON
+manifest instead; ``--table`` maps a lake table to its file name stem.  Jobs
+writing files use the session's ``spark.checkpoint.dir`` as their shared
+root.
 """
 
 from __future__ import annotations
@@ -36,8 +41,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tierlake")
     sub = parser.add_subparsers(dest="cmd", required=True)
     r = sub.add_parser("refresh", help="land, curate and publish the whole lake")
-    r.add_argument("source_dir")
+    r.add_argument("source_dir", nargs="?")
     r.add_argument("--lake", help="lake root (default: a new folder under spark.checkpoint.dir)")
+    r.add_argument("--manifest", help="JSON manifest of CSV files to land")
+    r.add_argument("--csv-base", help="folder the manifest's paths are relative to")
+    r.add_argument("--table", action="append", default=[], metavar="NAME=STEM",
+                   help="lake table and the file name stem of its source")
     j = sub.add_parser("run", help="run one job")
     j.add_argument("job")
     j.add_argument("source_dir")
@@ -55,15 +64,25 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.cmd == "refresh":
-        from tierlake.sources.manifest import SourceFolder
+        from tierlake.plans.curation import RETAIL_TABLES, retail_tables
         from tierlake.session import workspace
+        from tierlake.sources.manifest import CsvSourceFolder, SourceFolder, read_manifest
         from tierlake.tables import read_table
 
         root = args.lake or workspace(spark, "lake")
-        report = lake.refresh_lake(
-            spark, read_table(spark, args.source_dir, "ingest_manifest"),
-            SourceFolder(spark, args.source_dir), root,
-        )
+        if args.manifest:
+            if not args.csv_base:
+                parser.error("--manifest needs --csv-base")
+            names = dict(item.split("=", 1) for item in args.table)
+            manifest = read_manifest(spark, args.manifest)
+            sources = CsvSourceFolder(spark, args.csv_base)
+            tables = retail_tables(names)
+        else:
+            if not args.source_dir:
+                parser.error("give SOURCE_DIR or --manifest with --csv-base")
+            manifest = read_table(spark, args.source_dir, "ingest_manifest")
+            sources, tables = SourceFolder(spark, args.source_dir), RETAIL_TABLES
+        report = lake.refresh_lake(spark, manifest, sources, root, tables=tables)
         print(f"lake root: {root}")
         report.orderBy("table_name", "layer").show(100, truncate=False)
         return
