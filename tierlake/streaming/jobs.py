@@ -219,17 +219,15 @@ def late_lines_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Divert lines arriving ``days`` or more after their order day to a
-    quarantine folder and curate the others to silver, in one pass per
-    micro-batch.  Both outputs are written per ``batch_id`` partition, so a
+    quarantine folder and curate the others to silver.  Each micro-batch is
+    read once per output (re-reading its files is cheaper than caching the
+    batch); both outputs are written per ``batch_id`` partition, so a
     replayed batch replaces its own rows."""
 
     def split(df: DataFrame, batch_id: int) -> None:
-        df = df.withColumn("_late", is_late(days)).persist()
-        try:
-            write_batch_snapshot(df.where("_late").drop("_late"), batch_id, quarantine)
-            write_batch_snapshot(curate_sales(df.where(~F.col("_late")).drop("_late")), batch_id, silver)
-        finally:
-            df.unpersist()
+        late = is_late(days)
+        write_batch_snapshot(df.where(late), batch_id, quarantine)
+        write_batch_snapshot(curate_sales(df.where(~late)), batch_id, silver)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
     return _run(writer, available_now)
