@@ -119,3 +119,23 @@ def test_empty_outputs_read_as_empty_tables(spark, scratch):
     jobs.late_lines_stream(jobs.read_arrivals(spark, incoming, "order_lines"), q, silver, ckpt).awaitTermination()
     empty = jobs.read_batches(spark, q, SCHEMAS["order_lines"])
     assert empty.count() == 0 and empty.columns[0] == "OrderDate"
+
+
+def test_compaction_keeps_current_values(spark, scratch):
+    incoming, sink, ckpt, comp = scratch + "/in", scratch + "/daily", scratch + "/ckpt", scratch + "/compact"
+    catalog = spark.createDataFrame([(1, 10.0), (2, 5.0)], "ProductKey BIGINT, ProductPrice DOUBLE")
+
+    def run():
+        return jobs.daily_revenue_stream(jobs.read_arrivals(spark, incoming, "order_lines"), catalog, sink, ckpt)
+
+    _arrive(spark, incoming, LINES)
+    run().awaitTermination()
+    first = jobs.compact_snapshots(spark, sink, ["day"], comp)
+    _arrive(spark, incoming, LATE)
+    run().awaitTermination()
+    want = sorted(map(tuple, jobs.current_values(spark, sink, ["day"]).collect()))
+    assert sorted(map(tuple, jobs.current_values(spark, sink, ["day"], compacted=comp).collect())) == want
+    second = jobs.compact_snapshots(spark, sink, ["day"], comp)
+    assert second > first
+    assert jobs.compact_snapshots(spark, sink, ["day"], comp) == second  # nothing newer: no-op
+    assert sorted(map(tuple, jobs.current_values(spark, sink, ["day"], compacted=comp).collect())) == want

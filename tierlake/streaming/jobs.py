@@ -59,20 +59,59 @@ def write_batch_snapshot(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
+def _latest_per_key(snaps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in snaps.columns if c not in keys and c != "batch_id"]
+    latest = snaps.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
+
+
+def _snapshots(spark: SparkSession, path: str, compacted: str | None, upto: int | None = None) -> DataFrame:
+    """Snapshot rows to reduce: the newest compaction (as one batch) plus
+    the batches after it, up to ``upto``; older batch partitions are pruned."""
+    snaps = spark.read.parquet(path)
+    if upto is not None:
+        snaps = snaps.where(F.col("batch_id") <= upto)
+    if compacted is None or stored_schema(spark, compacted) is None:
+        return snaps
+    base = spark.read.parquet(compacted)
+    last = base.agg(F.max("upto")).first()[0]
+    base = base.where(F.col("upto") == last).withColumnRenamed("upto", "batch_id")
+    return base.select(*snaps.columns).unionByName(snaps.where(F.col("batch_id") > last))
+
+
 def current_values(
-    spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    schema: str | None = None,
+    compacted: str | None = None,
 ) -> DataFrame:
     """Latest value per key of a snapshot folder written by
     ``write_batch_snapshot`` (empty with ``schema`` when nothing was
-    written yet)."""
+    written yet).  With ``compacted`` (kept by ``compact_snapshots``) only
+    its newest compaction and the batches after it are read."""
     if schema is not None and stored_schema(spark, path) is None:
         return spark.createDataFrame([], schema)
-    snaps = spark.read.parquet(path)
-    values = [c for c in snaps.columns if c not in keys and c != "batch_id"]
-    latest = snaps.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col("_v." + c).alias(c) for c in values])
+    return _latest_per_key(_snapshots(spark, path, compacted), keys)
+
+
+def compact_snapshots(spark: SparkSession, path: str, keys: Sequence[str], compacted: str) -> int | None:
+    """Write the value of every key as of the latest batch so far into
+    ``<compacted>/upto=<batch>``; returns that batch id (None before the
+    first batch).  Safe while the stream runs, which only adds newer batch
+    partitions; readers use the newest compaction.  A compaction reads the
+    previous one and writes a new folder, never the folder it reads; a
+    rerun with no newer batch does nothing."""
+    if stored_schema(spark, path) is None:
+        return None
+    upto = int(spark.read.parquet(path).agg(F.max("batch_id")).first()[0])
+    if stored_schema(spark, compacted) is not None:
+        last = spark.read.parquet(compacted).agg(F.max("upto")).first()[0]
+        if last is not None and last >= upto:
+            return int(last)  # already compacted up to this batch
+    current = _latest_per_key(_snapshots(spark, path, compacted, upto), keys)
+    current.write.mode("overwrite").parquet(f"{compacted.rstrip('/')}/upto={upto}")
+    return upto
 
 
 def _snapshot_sink(aggregated: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
