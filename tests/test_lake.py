@@ -191,3 +191,19 @@ def test_sql_over_registered_tables_and_lake_status(spark, small_dir, scratch):
     with pytest.raises(lake.LakeRunStopped):
         lake.refresh_lake(spark, manifest, SourceFolder(spark, small_dir), root, stop_after=3)
     assert [r.layer for r in lake.lake_status(spark, root).collect()] == ["bronze"] * 3
+
+
+def test_compressed_bronze_round_trip(spark, scratch):
+    df = spark.createDataFrame(ODD_TEXT, ODD_DDL)
+    write_csv(df.repartition(2), scratch + "/bronze", compression="gzip")
+    import glob
+    assert glob.glob(scratch + "/bronze/*.csv.gz")
+    back = read_csv(spark, scratch + "/bronze", schema=ODD_DDL)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(ODD_TEXT, key=str)
+
+
+def test_lake_with_compressed_bronze(spark, small_dir, scratch):
+    manifest = spark.read.parquet(small_dir + "/ingest_manifest.parquet")
+    report = lake.refresh_lake(spark, manifest, SourceFolder(spark, small_dir), scratch + "/lake",
+                               bronze_compression="gzip")
+    assert all(r.consistent for r in lake.reconcile_counts(report).collect())

@@ -397,6 +397,7 @@ def refresh_lake(
     view_schema: str = "gold",
     stop_after: int | None = None,
     workers: int = 8,
+    bronze_compression: str | None = None,
 ) -> DataFrame:
     """Run the lake: manifest to bronze, bronze to silver, silver to gold.
 
@@ -407,7 +408,8 @@ def refresh_lake(
     recreated on every run.  ``stop_after`` ends the run cleanly after that
     many steps (raising ``LakeRunStopped``), for runs split over several
     maintenance windows.  Independent steps of one layer run up to
-    ``workers`` at a time.
+    ``workers`` at a time.  ``bronze_compression`` (for example ``"gzip"``)
+    compresses the landed CSV part files.
 
     Returns row counts per table and layer (source, bronze, silver, gold).
     """
@@ -427,7 +429,7 @@ def refresh_lake(
         return allowed, len(allowed) < len(steps)
 
     def land_step(entry: Entry) -> None:
-        rows = land_entry(sources, entry, bronze)
+        rows = land_entry(sources, entry, bronze, bronze_compression)
         log.record("bronze", entry.sink_folder, entry.table, rows)
         done[("bronze", entry.sink_folder)] = (entry.table, rows)
 

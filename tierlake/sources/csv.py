@@ -48,9 +48,15 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a CSV folder with one header line per part file."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
+    """Write ``df`` as a CSV folder with one header line per part file.
+    ``compression`` (for example ``"gzip"``) compresses each part file; the
+    reader decompresses by file extension, and since every part file is read
+    by one task anyway, compression costs no parallelism."""
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.csv(path)
 
 
 def read_csv(

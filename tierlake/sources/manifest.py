@@ -210,12 +210,17 @@ def run_concurrently(tasks, workers: int):
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
-def land_entry(sources: SourceFolder | CsvSourceFolder, entry: Entry, bronze_root: str) -> int:
+def land_entry(
+    sources: SourceFolder | CsvSourceFolder,
+    entry: Entry,
+    bronze_root: str,
+    compression: str | None = None,
+) -> int:
     """Land one entry into ``<bronze_root>/<sink folder>``; returns the rows
     written, counted while writing."""
     obs = Observation(f"landed_{entry.sink_folder}")
     df = sources.read(entry).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_csv(df, f"{bronze_root.rstrip('/')}/{entry.sink_folder}", mode="overwrite")
+    write_csv(df, f"{bronze_root.rstrip('/')}/{entry.sink_folder}", mode="overwrite", compression=compression)
     return int(obs.get["rows"])
 
 
@@ -225,10 +230,13 @@ def land(
     sources: SourceFolder | CsvSourceFolder,
     bronze_root: str,
     workers: int = 8,
+    compression: str | None = None,
 ) -> tuple[list[Entry], DataFrame]:
     """Validate, then land every entry (up to ``workers`` at a time).  Returns the entries and a report
     with one row per entry: sink folder, sink file and rows landed."""
     entries = plan_entries(manifest, sources)
-    rows = run_concurrently([lambda e=e: land_entry(sources, e, bronze_root) for e in entries], workers)
+    rows = run_concurrently(
+        [lambda e=e: land_entry(sources, e, bronze_root, compression) for e in entries], workers
+    )
     report = [(e.sink_folder, e.sink_file, n) for e, n in zip(entries, rows)]
     return entries, spark.createDataFrame(report, REPORT_SCHEMA)
