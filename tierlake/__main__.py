@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--csv-base", help="folder the manifest's paths are relative to")
     r.add_argument("--table", action="append", default=[], metavar="NAME=STEM",
                    help="lake table and the file name stem of its source")
+    r.add_argument("--bronze-compression", help="compress landed CSV files, e.g. gzip")
     j = sub.add_parser("run", help="run one job")
     j.add_argument("job")
     j.add_argument("source_dir")
@@ -82,7 +83,8 @@ def main(argv: list[str] | None = None) -> None:
                 parser.error("give SOURCE_DIR or --manifest with --csv-base")
             manifest = read_table(spark, args.source_dir, "ingest_manifest")
             sources, tables = SourceFolder(spark, args.source_dir), RETAIL_TABLES
-        report = lake.refresh_lake(spark, manifest, sources, root, tables=tables)
+        report = lake.refresh_lake(spark, manifest, sources, root, tables=tables,
+                                   bronze_compression=args.bronze_compression)
         print(f"lake root: {root}")
         report.orderBy("table_name", "layer").show(100, truncate=False)
         return

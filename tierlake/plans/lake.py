@@ -11,6 +11,7 @@ Gold is a schema of catalog views over the silver folders.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -37,7 +38,7 @@ from tierlake.tables import SCHEMAS, read_table
 
 LAYERS = ("source", "bronze", "silver", "gold")
 COUNTS_SCHEMA = "table_name STRING, layer STRING, rows BIGINT"
-_LOG_SCHEMA = "layer STRING, name STRING, table_name STRING, rows BIGINT"
+_LOG_SCHEMA = "layer STRING, name STRING, table_name STRING, rows BIGINT, finished_at TIMESTAMP_NTZ"
 
 
 class LakeRunStopped(RuntimeError):
@@ -377,14 +378,20 @@ class LakeLog:
         return {(r.layer, r.name): (r.table_name, r.rows) for r in rows}
 
     def report(self) -> DataFrame:
-        """Completed steps: layer, step name, source table and rows."""
-        return self.spark.createDataFrame(
-            [(layer, name, table, rows) for (layer, name), (table, rows) in sorted(self.completed().items())],
-            _LOG_SCHEMA,
-        )
+        """Completed steps: layer, step name, source table, rows and when the
+        step finished (wall-clock time of the Spark driver)."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).json(self.path + "/*")
+            log.schema  # resolves the path
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return self.spark.createDataFrame([], _LOG_SCHEMA)
+            raise
+        return log.orderBy("finished_at", "layer", "name")
 
     def record(self, layer: str, name: str, table: str, rows: int) -> None:
-        self.spark.createDataFrame([(layer, name, table, rows)], _LOG_SCHEMA) \
+        finished = datetime.datetime.now()
+        self.spark.createDataFrame([(layer, name, table, rows, finished)], _LOG_SCHEMA) \
             .coalesce(1).write.mode("overwrite").json(f"{self.path}/{layer}__{name}")
 
 
