@@ -207,3 +207,13 @@ def test_lake_with_compressed_bronze(spark, small_dir, scratch):
     report = lake.refresh_lake(spark, manifest, SourceFolder(spark, small_dir), scratch + "/lake",
                                bronze_compression="gzip")
     assert all(r.consistent for r in lake.reconcile_counts(report).collect())
+
+
+def test_command_line_writes_a_job_result(spark, small_dir, scratch, capsys):
+    from tierlake.__main__ import main
+
+    main(["run", "returns_by_month_territory", small_dir, "--out", scratch + "/out"])
+    assert "wrote" in capsys.readouterr().out
+    written = spark.read.parquet(scratch + "/out")
+    assert written.columns == ["year", "month", "TerritoryKey", "returns", "units"]
+    assert written.agg({"returns": "sum"}).first()[0] > 0
