@@ -84,3 +84,10 @@ def test_command_line_refresh_from_csv(spark, scratch, capsys):
     main(args)
     out = capsys.readouterr().out
     assert "lake root" in out and "sales" in out
+
+
+def test_command_line_status(spark, scratch, capsys):
+    from tierlake.__main__ import main
+
+    main(["status", scratch + "/no-lake-yet"])
+    assert "finished_at" in capsys.readouterr().out

@@ -4,6 +4,7 @@
     python -m tierlake refresh --manifest MANIFEST.json --csv-base FOLDER
                                [--table calendar=Shop_Calendar ...] [--lake LAKE_ROOT]
     python -m tierlake run JOB SOURCE_DIR [--out PARQUET_FOLDER] [--show N]
+    python -m tierlake status LAKE_ROOT
     python -m tierlake list
 
 ``SOURCE_DIR`` holds the raw tables as ``<table>.parquet``.  With
@@ -53,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("source_dir")
     j.add_argument("--out", help="write the result as Parquet here")
     j.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    st = sub.add_parser("status", help="steps a lake root has completed")
+    st.add_argument("lake_root")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -64,6 +67,9 @@ def main(argv: list[str] | None = None) -> None:
     from tierlake.session import build_session
 
     spark = build_session()
+    if args.cmd == "status":
+        lake.lake_status(spark, args.lake_root).show(1000, truncate=False)
+        return
     if args.cmd == "refresh":
         from tierlake.plans.curation import RETAIL_TABLES, retail_tables
         from tierlake.session import workspace
