@@ -47,7 +47,8 @@ class Classes(dict):
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > MOST_WORDS:
-            self.__init__(self.frequent, self.rare)
+            self.clear()
+            self.update((w, i) for i, w in enumerate(self.frequent, 1))
         self[word] = found = 1 + len(self.frequent) + crc32(word) % self.rare
         return found
 
