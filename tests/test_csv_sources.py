@@ -1,7 +1,7 @@
-"""A lake landed from CSV files named by a JSON manifest, the layout of a
-team whose extracts arrive as files: yearly sales files, inferred types, one
-sink folder without the common prefix and one file with an odd extension.
-All file contents below are made up for the test."""
+"""A lake landed from CSV files that a JSON manifest names: a garden centre
+whose till, web shop and warehouse each export to a folder of their own.
+Orders come in yearly files, one of which has no rows yet; one file has its
+extension in capitals.  All names and contents are made up for the test."""
 
 import json
 import os
@@ -10,34 +10,26 @@ from tierlake.plans import lake
 from tierlake.plans.curation import retail_tables
 from tierlake.sources.manifest import CsvSourceFolder, read_manifest
 
+ORDER_HEADER = "OrderDate,StockDate,OrderNumber,ProductKey,CustomerKey,TerritoryKey,OrderLineItem,OrderQuantity\n"
 FILES = {
-    "data/Shop_Calendar.csv": "Date\n1/1/2015\n1/13/2015\n2/29/2016\n",
-    "data/Shop_Customers.csv": "CustomerKey,Prefix,FirstName,LastName\n1,MR.,Ann,Lee\n2,,Bo,Ray\n",
-    "data/Shop_Product_Categories.csv": "ProductCategoryKey,CategoryName\n1,Bikes\n",
-    "data/Shop_Product_Subcategories.csv": "ProductSubcategoryKey,SubcategoryName,ProductCategoryKey\n1,Road Bikes,1\n",
-    "data/Shop_Products.csv": "ProductKey,ProductSubcategoryKey,ProductSKU,ProductName\n1,1,BK-R93R-62,Road-150 Red\n",
-    "data/Shop_Returns.csv": "ReturnDate,TerritoryKey,ProductKey,ReturnQuantity\n1/18/2015,9,1,1\n",
-    "data/Shop_Sales_2015.csv": "OrderDate,StockDate,OrderNumber,ProductKey,CustomerKey,TerritoryKey,OrderLineItem,OrderQuantity\n"
-                                "1/1/2015,9/21/2001,SO45080,1,1,6,1,1\n1/2/2015,12/5/2001,SO45079,1,2,7,2,3\n",
-    "data/Shop_Sales_2016.csv": "OrderDate,StockDate,OrderNumber,ProductKey,CustomerKey,TerritoryKey,OrderLineItem,OrderQuantity\n"
-                                "1/1/2016,10/7/2002,SO51900,1,1,6,1,2\n",
-    "data/Shop_Territories.csv": "SalesTerritoryKey,Region,Country,Continent\n6,Canada,Canada,North America\n",
+    "till/orders_2031.csv": ORDER_HEADER + "5/2/2031,4/30/2031,SO900,11,70,3,1,1\n5/3/2031,4/30/2031,SO901,12,71,3,2,3\n",
+    "till/orders_2032.csv": ORDER_HEADER + "6/1/2032,5/30/2032,SO950,11,70,4,1,2\n",
+    "till/orders_2033.csv": ORDER_HEADER,
+    "till/brought_back.csv": "ReturnDate,TerritoryKey,ProductKey,ReturnQuantity\n5/9/2031,3,11,1\n",
+    "web/people.CSV": "CustomerKey,Prefix,FirstName,LastName\n70,DR.,Ida,Moss\n71,,Olu,Fern\n",
+    "warehouse/plants.csv": "ProductKey,ProductSubcategoryKey,ProductSKU,ProductName\n11,5,FERN-S-2,Fern small\n12,5,PALM-L-9,Palm large\n",
+    "warehouse/shelves.csv": "ProductSubcategoryKey,SubcategoryName,ProductCategoryKey\n5,Pot plants,2\n",
+    "warehouse/halls.csv": "ProductCategoryKey,CategoryName\n2,Indoor\n",
+    "office/branches.csv": "SalesTerritoryKey,Region,Country,Continent\n3,Harbour,Norway,Europe\n4,Hill,Norway,Europe\n",
+    "office/open_days.csv": "Date\n5/2/2031\n5/3/2031\n2/29/2032\n",
 }
 MANIFEST = [
-    {"p_rel_url": "data/Shop_Product_Categories.csv", "p_sink_folder": "Shop_Product_Categories", "p_sink_file": "a.csv"},
-    {"p_rel_url": "data/Shop_Calendar.csv", "p_sink_folder": "Shop_Calendar", "p_sink_file": "b.csv"},
-    {"p_rel_url": "data/Shop_Customers.csv", "p_sink_folder": "Shop_Customers", "p_sink_file": "c.csv"},
-    {"p_rel_url": "data/Shop_Product_Subcategories.csv", "p_sink_folder": "Product_Subcategories", "p_sink_file": "d.csv"},
-    {"p_rel_url": "data/Shop_Products.csv", "p_sink_folder": "Shop_Products", "p_sink_file": "e.csv"},
-    {"p_rel_url": "data/Shop_Returns.csv", "p_sink_folder": "Shop_Returns", "p_sink_file": "f.csv"},
-    {"p_rel_url": "data/Shop_Sales_2015.csv", "p_sink_folder": "Shop_Sales_2015", "p_sink_file": "g.csv"},
-    {"p_rel_url": "data/Shop_Sales_2016.csv", "p_sink_folder": "Shop_Sales_2016", "p_sink_file": "h.cvsv"},
-    {"p_rel_url": "data/Shop_Territories.csv", "p_sink_folder": "Shop_Territories", "p_sink_file": "i.csv"},
+    {"p_rel_url": path, "p_sink_folder": path.replace("/", "-").split(".")[0], "p_sink_file": f"part{n}.csv"}
+    for n, path in enumerate(FILES)
 ]
 NAMES = {
-    "calendar": "Shop_Calendar", "customers": "Shop_Customers", "categories": "Shop_Product_Categories",
-    "subcategories": "Shop_Product_Subcategories", "products": "Shop_Products", "returns": "Shop_Returns",
-    "sales": "Shop_Sales", "territories": "Shop_Territories",
+    "sales": "orders", "returns": "brought_back", "customers": "people", "products": "plants",
+    "subcategories": "shelves", "categories": "halls", "territories": "branches", "calendar": "open_days",
 }
 
 
@@ -58,14 +50,28 @@ def test_lake_from_csv_files(spark, scratch):
     assert counts["sales"] == {"source": 3, "bronze": 3, "silver": 3, "gold": 3}
     assert counts["categories"] == {"source": 1, "bronze": 1}
     sales = {r.OrderNumber: (r.multiply, str(r.StockDate)) for r in spark.table("gold_csv.sales").collect()}
-    assert sales == {"TO45080": (1, "2001-09-21 00:00:00"), "TO45079": (6, "2001-12-05 00:00:00"),
-                     "TO51900": (2, "2002-10-07 00:00:00")}
+    assert sales == {"TO900": (1, "2031-04-30 00:00:00"), "TO901": (6, "2031-04-30 00:00:00"),
+                     "TO950": (2, "2032-05-30 00:00:00")}
     cal = sorted((str(r.Date), r.Month, r.Year) for r in spark.table("gold_csv.calendar").collect())
-    assert cal == [("2015-01-01", 1, 2015), ("2015-01-13", 1, 2015), ("2016-02-29", 2, 2016)]
+    assert cal == [("2031-05-02", 5, 2031), ("2031-05-03", 5, 2031), ("2032-02-29", 2, 2032)]
     names = sorted(r.fullName for r in spark.table("gold_csv.customers").collect())
-    assert names == ["Bo Ray", "MR. Ann Lee"]
-    prods = [(r.ProductSKU, r.ProductName) for r in spark.table("gold_csv.products").collect()]
-    assert prods == [("BK", "Road-150")]
+    assert names == ["DR. Ida Moss", "Olu Fern"]
+    prods = sorted((r.ProductSKU, r.ProductName) for r in spark.table("gold_csv.products").collect())
+    assert prods == [("FERN", "Fern"), ("PALM", "Palm")]
+    # More orders arrive in a file that the finished lake has read before.
+    with open(f"{base}/till/orders_2033.csv", "a") as f:
+        f.write("7/1/2033,6/1/2033,SO990,12,71,4,1,5\n")
+    lake.refresh_lake(spark, manifest, CsvSourceFolder(spark, base), scratch + "/lake",
+                      tables=retail_tables(NAMES), view_schema="gold_csv")
+    assert spark.table("gold_csv.sales").count() == 4
+
+
+def test_bronze_keeps_null_and_empty_text_of_a_single_column(spark, scratch):
+    from tierlake.sources.csv import read_csv, write_csv
+
+    rows = [(None,), ("",), ("text",), ("\\n",), (None,)]
+    write_csv(spark.createDataFrame(rows, "v string").coalesce(1), scratch + "/one")
+    assert [tuple(r) for r in read_csv(spark, scratch + "/one", schema="v string").collect()] == rows
 
 
 def test_command_line_refresh_from_csv(spark, scratch, capsys):

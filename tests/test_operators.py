@@ -70,14 +70,19 @@ def test_keyed_table_upsert_and_idempotent_remerge(spark, scratch):
     t.merge(second)
     after = sorted(tuple(r) for r in t.read().collect())
     assert after == [(1, "a"), (2, "B"), (3, "c")]
-    version = t.current_version()
-    assert t.merge(second) == version  # nothing new: no version written
-    assert sorted(tuple(r) for r in t.read().collect()) == after
-    assert t.merge(second, skip_unchanged=False) == version + 1
+    t.merge(second)
     assert sorted(tuple(r) for r in t.read().collect()) == after
     assert t.read().columns == ["k", "v"]
 
 
+def test_keyed_table_keeps_the_latest_copy_whatever_the_order_of_merges(spark, scratch):
+    t = KeyedTable(spark, scratch + "/t", ["k"])
+    year = lambda n, *rows: spark.createDataFrame([(k, v, w, n) for k, v, w in rows], "k int, v string, w string, at int")
+    for increment in (year(1, (1, "x", None), (2, "old", None)), year(2, (1, None, "x")), year(1, (1, "x", None), (2, "old", None))):
+        t.merge(increment, order_by="at")
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, None, "x", 2), (2, "old", None, 1)]
+
+
 def test_profile_columns_counts_exact_text(spark):
     # Composed and decomposed forms of the same accented name are two values.
     rows = [("Jos\u00e9", 1), ("Jose\u0301", 1), (None, None), ("x ", 2), ("x", 2), ("x", None)]

@@ -36,9 +36,7 @@ def test_parse_mdy_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "d string")
     got = [r[0] for r in df.select(parse_mdy("d")).collect()]
     want = [python_mdy(v) for v in values]
-    # Year 0 is not a calendar year for either side.
-    assert [g for g, v in zip(got, values) if not (v or "").endswith("/0000")] == \
-           [w for w, v in zip(want, values) if not (v or "").endswith("/0000")]
+    assert got == want
 
 
 texts = st.one_of(st.none(), st.text(alphabet="aB -,é́ ", max_size=8))

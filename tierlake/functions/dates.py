@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # Month-first day pattern of the retail extracts.
 MDY = "M/d/yyyy"
 # Shape check run before parsing: the parser alone would accept years of more
-# than four digits.
-MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# than four digits, and year 0, which the calendar does not have.
+MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
 
 
 def _col(c: str | Column) -> Column:

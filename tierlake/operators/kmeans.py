@@ -12,6 +12,7 @@ driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isclose
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -36,7 +37,6 @@ def assign_segments(
     cols: Sequence[str],
     k: int = 5,
     seed: int = 7,
-    max_rounds: int = 100,
     segment_col: str = "segment",
 ) -> DataFrame:
     """Return ``df`` with ``segment`` (0..k-1) from k-means on ``cols``."""
@@ -45,7 +45,7 @@ def assign_segments(
     vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(data)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, featuresCol="_features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         means = (
             data.withColumn(segment_col, nearest_centre(cols, centres))
             .groupBy(segment_col)
@@ -55,8 +55,9 @@ def assign_segments(
         moved = [list(c) for c in centres]
         for row in means:
             moved[row[segment_col]] = [float(row[c]) for c in cols]
-        shift = max(abs(a - b) for old, new in zip(centres, moved) for a, b in zip(old, new))
+        # Every round that moves a row lowers the summed distance, so this ends.
+        still = all(isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for old, new in zip(centres, moved) for a, b in zip(old, new))
         centres = moved
-        if shift < 1e-12:
+        if still:
             break
     return data.withColumn(segment_col, nearest_centre(cols, centres))

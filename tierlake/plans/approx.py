@@ -64,8 +64,9 @@ def sample_lines_by_territory(
     spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
     """Each sales line kept independently with probability ``fraction``
-    (Bernoulli sampling per partition, no shuffle), so every territory is
-    represented in proportion.  The same seed over the same input gives the
-    same rows."""
-    t = Tables(spark, source_dir)
-    return t.order_lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    (no shuffle), so every territory is represented in proportion.  A line is
+    chosen by a hash of the seed and its place in its file, so the same seed
+    gives the same rows however the files are split into tasks."""
+    lines = Tables(spark, source_dir).order_lines
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return lines.where(F.pmod(place, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53))))

@@ -32,7 +32,7 @@ from tierlake.sources.manifest import (
     plan_entries,
     run_concurrently,
 )
-from tierlake.sources.parquet import SchemaMismatch, stored_schema, write_parquet
+from tierlake.sources.parquet import SchemaMismatch, read_parquet, stored_schema, write_parquet
 from tierlake.sources.views import create_schema, create_view
 from tierlake.tables import SCHEMAS, read_table
 
@@ -363,7 +363,9 @@ def _view_counts(spark: SparkSession, views: Sequence[str]) -> DataFrame:
 class LakeLog:
     """Completed steps of lake runs, one small JSON folder per step under the
     log folder.  A step's record is written only after its data is
-    committed; separate folders let steps finish concurrently."""
+    committed; separate folders let steps finish concurrently.  A run that
+    reached its end is recorded too: the steps before it no longer count as
+    done, so the next run reads all sources again."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -375,7 +377,8 @@ class LakeLog:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return {}  # no run has completed a step yet
             raise
-        return {(r.layer, r.name): (r.table_name, r.rows) for r in rows}
+        ended = max((r.finished_at for r in rows if r.layer == "run"), default=datetime.datetime.min)
+        return {(r.layer, r.name): (r.table_name, r.rows) for r in rows if r.finished_at > ended}
 
     def report(self) -> DataFrame:
         """Completed steps: layer, step name, source table, rows and when the
@@ -387,7 +390,7 @@ class LakeLog:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
-        return log.orderBy("finished_at", "layer", "name")
+        return log.where(F.col("layer") != "run").orderBy("finished_at", "layer", "name")
 
     def record(self, layer: str, name: str, table: str, rows: int) -> None:
         finished = datetime.datetime.now()
@@ -409,7 +412,8 @@ def refresh_lake(
     """Run the lake: manifest to bronze, bronze to silver, silver to gold.
 
     Every bronze and silver step is recorded in the lake log once its data is
-    committed, and skipped by later runs on the same root.  A step that was
+    committed, and skipped if the run is interrupted and started again.  After
+    a finished run the next one loads all sources anew.  A step that was
     stopped midway has no record, so the next run writes it again with
     ``overwrite`` and the folder ends with exactly one copy.  Views are
     recreated on every run.  ``stop_after`` ends the run cleanly after that
@@ -468,12 +472,14 @@ def refresh_lake(
         [lambda s=s: sources.read_table(s.source).count() for s in tables], workers
     )
     counts = [(spec.name, "gold", n) for spec, n in zip(viewed, gold)]
-    for spec, n in zip(tables, source):
-        counts.append((spec.name, "source", n))
-        bronze_rows = sum(r for (layer, _), (t, r) in done.items() if layer == "bronze" and t == spec.source)
-        counts.append((spec.name, "bronze", bronze_rows))
-        if ("silver", spec.name) in done:
-            counts.append((spec.name, "silver", done[("silver", spec.name)][1]))
+    stored = lambda spec: read_bronze(spark, entries, bronze, spec.source, sources.schema_of(spec.source)).count()
+    bronze_rows = run_concurrently([lambda s=s: stored(s) for s in tables], workers)
+    folders = [s for s in tables if s.silver is not None]
+    silver_rows = run_concurrently([lambda s=s: read_parquet(spark, f"{silver}/{s.silver}").count() for s in folders], workers)
+    counts += [(spec.name, "source", n) for spec, n in zip(tables, source)]
+    counts += [(spec.name, "bronze", n) for spec, n in zip(tables, bronze_rows)]
+    counts += [(spec.name, "silver", n) for spec, n in zip(folders, silver_rows)]
+    log.record("run", "finished", "", 0)
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 

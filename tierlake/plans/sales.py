@@ -18,6 +18,8 @@ a hot key over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,15 +154,15 @@ def category_territory_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.select("category", "continent", "g_category", "g_continent", "lines", "revenue")
 
 
-def category_year_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per category name with one revenue column per order year
-    (``rev_<year>``), NULL where the category sold nothing that year."""
+def category_year_pivot(
+    spark: SparkSession, source_dir: str, years: Sequence[int] = (2021, 2022, 2023)
+) -> DataFrame:
+    """One row per category name with one revenue column for each of ``years``
+    (``rev_<year>``), NULL where the category sold nothing that year.  Lines of
+    other years add no column."""
     t = Tables(spark, source_dir)
     v = with_order_day(_lines_with_category(t, with_names=True))
     v = v.withColumn("year", F.year("order_day"))
-    years = sorted(
-        r[0] for r in v.where(F.col("year").isNotNull()).select("year").distinct().collect()
-    )
     return v.groupBy("CategoryName").agg(
         *[F.sum(F.when(F.col("year") == y, F.col("value"))).alias(f"rev_{y}") for y in years]
     )

@@ -19,11 +19,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# The reader replaces unquoted empty fields with this marker before the NULL
-# test, so a quoted empty field ("") stays an empty string.
-_NULL_MARK = "\u0000"
+# Written for NULL. The reader also takes unquoted empty fields for it, while a
+# quoted empty field ("") stays an empty string.
+NULL_MARK = "\\N"
 
 _COMMON = {
     "header": "true",
@@ -38,11 +39,11 @@ _COMMON = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
+WRITE_OPTIONS = {**_COMMON, "nullValue": NULL_MARK, "emptyValue": '""'}
 READ_OPTIONS = {
     **_COMMON,
     "multiLine": "true",
-    "nullValue": _NULL_MARK,
+    "nullValue": NULL_MARK,
     "mode": "FAILFAST",
     "enforceSchema": "false",
 }
@@ -52,7 +53,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: st
     """Write ``df`` as a CSV folder with one header line per part file.
     ``compression`` (for example ``"gzip"``) compresses each part file; the
     reader decompresses by file extension, and since every part file is read
-    by one task anyway, compression costs no parallelism."""
+    by one task anyway, compression costs no parallelism.  NULL is written as
+    ``NULL_MARK``; a text that equals it fails the job."""
+    clash = F.raise_error(F.lit(f"a value equals the mark for NULL, {NULL_MARK}")).cast("string")
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    df = df.withColumns({c: F.when(F.col(f"`{c}`") == NULL_MARK, clash).otherwise(F.col(f"`{c}`")) for c in texts})
     writer = df.write.mode(mode).options(**WRITE_OPTIONS)
     if compression:
         writer = writer.option("compression", compression)
