@@ -109,12 +109,12 @@ def fit(
     many chance features would reach.  With only one label present the model
     scores all documents alike.
     """
-    bags = [[{f for w in s.split() for f in features(w)} for s in set(sentences(t))] for t in texts]
     y = np.array(labels, dtype=float)
     share = (y.sum() + 0.5) / (len(y) + 1)
     seen = {0: Counter(), 1: Counter()}
-    for bag, label in zip(bags, labels):
-        seen[label].update(set().union(*bag))
+    for text, label in zip(texts, labels):
+        words = {w for s in sentences(text) for w in s.split()}
+        seen[label].update({f for w in words for f in features(w)})
     names = sorted(f for f, k in seen[1].items() if k > 1)
     ratio = _likelihood_ratio(
         np.array([seen[1][f] for f in names], float), np.array([seen[0][f] for f in names], float), y.sum(), (1 - y).sum()
@@ -123,9 +123,9 @@ def fit(
     vocabulary = {names[i]: n for n, i in enumerate(np.argsort(-ratio, kind="stable")[:most_features]) if ratio[i] > limit}
 
     doc, row, col = [], [], []
-    for d, bag in enumerate(bags):
-        for sentence in bag:
-            found = [vocabulary[f] for f in sentence if f in vocabulary]
+    for d, text in enumerate(texts):
+        for sentence in sorted(set(sentences(text))):
+            found = sorted({vocabulary[f] for w in sentence.split() for f in features(w) if f in vocabulary})
             row += [len(doc)] * len(found)
             col += found
             doc.append(d)
