@@ -34,6 +34,8 @@ from tierlake.llm.batches import bounded, keep
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The hypergeometric draws take fewer than this many blocks.
 MOST_BLOCKS = 10**9
+# Every task gets a number per source and shard.
+MOST_SHARDS = 1 << 16
 
 
 def share_out(sizes: Sequence[int], weights: Sequence[float], most_copies: float = 3.0) -> list[float]:
@@ -172,7 +174,7 @@ def batch_parts(
 
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: float = 3.0, block_words: int = 512,
-    shard_words: int = 1 << 22, seed: int = 17,
+    shard_words: int = 1 << 18, seed: int = 17,
     id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
 ) -> DataFrame:
     """One row per document: its id, ``size`` in words, ``source_size``,
@@ -194,7 +196,7 @@ def mix_sources(
     targets = share_out(words, [weights[i % len(weights)] for i in range(len(names))], most_copies) if sum(words) else [0.0] * len(words)
     block = max(block_words, -(-4 * sum(words) // MOST_BLOCKS))
     plans = [SourcePlan(w, block, t, seed + i) for i, (w, t) in enumerate(zip(words, targets))]
-    shards = max(1, -(-sum(words) // shard_words))
+    shards = min(MOST_SHARDS, max(1, -(-sum(words) // shard_words)))
     dealt = split_quotas([p.draws for p in plans], shards, seed) if plans else np.zeros((1, 0), dtype=np.int64)
     firsts = np.cumsum(dealt, axis=0) - dealt
     number = {s: i for i, s in enumerate(names)}
