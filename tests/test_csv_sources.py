@@ -8,7 +8,7 @@ import os
 
 from tierlake.plans import lake
 from tierlake.plans.curation import retail_tables
-from tierlake.sources.manifest import CsvSourceFolder, read_manifest
+from tierlake.sources.manifest import CsvSourceFolder, land_entry, plan_entries, read_manifest
 
 ORDER_HEADER = "OrderDate,StockDate,OrderNumber,ProductKey,CustomerKey,TerritoryKey,OrderLineItem,OrderQuantity\n"
 FILES = {
@@ -97,3 +97,21 @@ def test_command_line_status(spark, scratch, capsys):
 
     main(["status", scratch + "/no-lake-yet"])
     assert "finished_at" in capsys.readouterr().out
+
+
+def test_large_csv_source_is_read_by_several_tasks(spark, scratch):
+    os.makedirs(scratch + "/src")
+    with open(scratch + "/src/plants.csv", "w") as f:
+        f.write("ProductKey,ProductName\n" + "".join(f"{n},Fern {n}\n" for n in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        manifest = spark.createDataFrame([("plants.csv", "plants", "p.csv")], "p_rel_url STRING, p_sink_folder STRING, p_sink_file STRING")
+        sources = CsvSourceFolder(spark, scratch + "/src", multiline=False)
+        (entry,) = plan_entries(manifest, sources)
+        rows = sources.read(entry)
+        assert rows.rdd.getNumPartitions() > 1
+        assert land_entry(sources, entry, scratch + "/bronze") == 20_000
+        assert len([f for f in os.listdir(scratch + "/bronze/plants") if f.endswith(".csv")]) > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

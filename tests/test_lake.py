@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.conftest import write_tables
 from tierlake.plans import lake
+from tierlake.plans.curation import curate_sales
 from tierlake.sources.csv import read_csv, write_csv
 from tierlake.sources.extracts import HeaderDrift, consolidate, header_report
 from tierlake.sources.manifest import ManifestError, SourceFolder, land
-from tierlake.sources.parquet import SchemaMismatch, write_parquet
+from tierlake.sources.parquet import SchemaMismatch, read_parquet, write_load, write_parquet
 from tierlake.sources.views import create_schema, create_view
+from tierlake.streaming import jobs
 from tierlake.tables import SCHEMAS
 
 # Made-up values for the test: padding, quotes, commas, line breaks, accents.
@@ -122,7 +124,8 @@ def test_lake_resumes_after_stop_and_partial_write(spark, small_dir, scratch):
     with pytest.raises(lake.LakeRunStopped):
         lake.refresh_lake(spark, manifest, sources, root, stop_after=11)
     # A stopped silver write leaves files but no record.
-    spark.range(5).write.mode("append").parquet(root + "/silver/sales")
+    lines = spark.read.parquet(small_dir + "/order_lines.parquet").where("source_file = 'order_lines_2021.csv'")
+    write_load(curate_sales(lines.limit(5)), root + "/silver/sales", "order_lines_2021.csv")
     first = sorted(map(tuple, lake.refresh_lake(spark, manifest, sources, root).collect()))
     again = sorted(map(tuple, lake.refresh_lake(spark, manifest, sources, root).collect()))
     assert first == again
@@ -148,9 +151,8 @@ def test_incremental_load_is_not_doubled_by_a_stopped_run(spark, small_dir, scra
         arrived.append((e.extract, f"{bronze}/{e.sink_folder}"))
     lake.load_new_extracts(spark, arrived[:1], silver, log)
     # A stop after writing the next extract but before recording it.
-    from tierlake.plans.curation import curate_sales
     rows = read_csv(spark, arrived[1][1], schema=SCHEMAS["order_lines"])
-    write_parquet(curate_sales(rows), silver, mode="overwrite", partition_by=["source_file"], dynamic_overwrite=True)
+    write_load(curate_sales(rows), silver, arrived[1][0])
     lake.load_new_extracts(spark, arrived, silver, log)
     lake.load_new_extracts(spark, arrived, silver, log)
     got = {r.source_file: r["count"] for r in spark.read.parquet(silver).groupBy("source_file").count().collect()}
@@ -217,3 +219,63 @@ def test_command_line_writes_a_job_result(spark, small_dir, scratch, capsys):
     written = spark.read.parquet(scratch + "/out")
     assert written.columns == ["year", "month", "TerritoryKey", "returns", "units"]
     assert written.agg({"returns": "sum"}).first()[0] > 0
+
+
+def test_all_writers_of_silver_sales_share_one_folder(spark, small_dir, scratch):
+    manifest = spark.read.parquet(small_dir + "/ingest_manifest.parquet")
+    root = scratch + "/lake"
+    silver = root + "/silver/sales"
+    lake.refresh_lake(spark, manifest, SourceFolder(spark, small_dir), root)
+    lines = spark.read.parquet(small_dir + "/order_lines.parquet")
+    first = lines.count()
+    # A later extract, made up from one line; the loader also meets an extract the lake already holds.
+    extra = lines.limit(1).withColumn("source_file", F.lit("order_lines_2024.csv"))
+    write_csv(extra, scratch + "/bronze/2024")
+    held = lines.where(F.col("source_file") == "order_lines_2021.csv")
+    write_csv(held, scratch + "/bronze/2021")
+    arrived = [("order_lines_2021.csv", scratch + "/bronze/2021"), ("order_lines_2024.csv", scratch + "/bronze/2024")]
+    assert len(lake.load_new_extracts(spark, arrived, silver, scratch + "/log")) == 2
+    # Two streams, each with its own checkpoint.
+    lines.limit(3).write.parquet(scratch + "/incoming")
+    for number in (1, 2):
+        stream = jobs.read_arrivals(spark, scratch + "/incoming", "order_lines")
+        jobs.land_sales_stream(stream, silver, f"{scratch}/checkpoint-{number}").awaitTermination()
+    served = spark.table("gold.sales")
+    assert served.columns == curate_sales(lines).columns
+    assert served.count() == first + 1 + 6
+    # Another run replaces its own loads only.
+    lake.refresh_lake(spark, manifest, SourceFolder(spark, small_dir), root)
+    assert spark.table("gold.sales").count() == first + 1 + 6
+
+
+def test_loads_refuse_other_columns_and_plain_folders(spark, scratch):
+    row = spark.createDataFrame([(1,)], "a INT")
+    write_load(row, scratch + "/t", "one/2021: a=b")
+    write_load(row, scratch + "/t", "one/2021: a=b")
+    with pytest.raises(SchemaMismatch):
+        write_load(row.withColumn("a", F.lit("x")), scratch + "/t", "two")
+    assert [tuple(r) for r in read_parquet(spark, scratch + "/t").collect()] == [(1,)]
+    write_parquet(row, scratch + "/plain")
+    with pytest.raises(SchemaMismatch):
+        write_load(row, scratch + "/plain", "one")
+
+
+def test_extract_with_a_row_of_another_fails(spark, small_dir, scratch):
+    lines = spark.read.parquet(small_dir + "/order_lines.parquet").limit(2)
+    write_csv(lines.withColumn("source_file", F.lit("order_lines_2022.csv")), scratch + "/bronze")
+    with pytest.raises(Exception, match="holds a row of order_lines_2022.csv"):
+        lake.load_new_extracts(spark, [("order_lines_2021.csv", scratch + "/bronze")], scratch + "/s", scratch + "/log")
+    assert lake.loaded_extracts(spark, scratch + "/log") == set()
+
+
+def test_views_of_a_finished_lake_open_again(spark, small_dir, scratch, capsys):
+    from tierlake.__main__ import main
+
+    manifest = spark.read.parquet(small_dir + "/ingest_manifest.parquet")
+    lake.refresh_lake(spark, manifest, SourceFolder(spark, small_dir), scratch + "/lake")
+    want = spark.table("gold.sales").count()
+    spark.sql("DROP SCHEMA gold CASCADE")
+    assert len(lake.open_lake(spark, scratch + "/lake")) == 7
+    assert spark.table("gold.sales").count() == want
+    main(["open", scratch + "/lake", "--sql", "SELECT count(*) AS n FROM gold.sales"])
+    assert str(want) in capsys.readouterr().out

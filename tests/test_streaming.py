@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tierlake.operators.lookup import left_join_nullable_key
+from tierlake.sources.parquet import read_parquet
 from tierlake.streaming import jobs
 from tierlake.tables import SCHEMAS
 
@@ -36,7 +37,7 @@ def test_landing_is_exactly_once_across_restart(spark, scratch):
     _arrive(spark, incoming, LATE)
     for _ in range(2):  # a restart, then a rerun with nothing new
         jobs.land_sales_stream(jobs.read_arrivals(spark, incoming, "order_lines"), silver, ckpt).awaitTermination()
-    out = spark.read.parquet(silver)
+    out = read_parquet(spark, silver)
     assert out.count() == len(LINES) + len(LATE)
     assert out.where(F.col("OrderNumber") == "TO1").count() == 2
     assert "multiply" in out.columns
@@ -59,7 +60,7 @@ def test_late_lines_go_to_quarantine(spark, scratch):
     _arrive(spark, incoming, LINES + LATE)
     jobs.late_lines_stream(jobs.read_arrivals(spark, incoming, "order_lines"), q, silver, ckpt).awaitTermination()
     assert [r.OrderNumber for r in jobs.read_batches(spark, q).collect()] == ["SO4"]
-    assert jobs.read_batches(spark, silver).count() == len(LINES)
+    assert read_parquet(spark, silver).count() == len(LINES)
 
 
 def test_hot_products_share_of_window(spark, scratch):

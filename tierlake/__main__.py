@@ -3,13 +3,18 @@
     python -m tierlake refresh SOURCE_DIR [--lake LAKE_ROOT]
     python -m tierlake refresh --manifest MANIFEST.json --csv-base FOLDER
                                [--table calendar=Shop_Calendar ...] [--lake LAKE_ROOT]
+                               [--single-line]
+    python -m tierlake open LAKE_ROOT [--sql QUERY]
     python -m tierlake run JOB SOURCE_DIR [--out PARQUET_FOLDER] [--show N]
     python -m tierlake status LAKE_ROOT
     python -m tierlake list
 
 ``SOURCE_DIR`` holds the raw tables as ``<table>.parquet``.  With
 ``--manifest`` and ``--csv-base`` the lake lands CSV files named by a JSON
-manifest instead; ``--table`` maps a lake table to its file name stem.  Jobs
+manifest instead; ``--table`` maps a lake table to its file name stem, and
+``--single-line`` says that no value holds a line break, so that large files are
+read by many tasks.  ``open`` publishes the gold views of a finished lake again
+and can query them, as in ``--sql "SELECT count(*) FROM gold.sales"``.  Jobs
 writing files use the session's ``spark.checkpoint.dir`` as their shared
 root.
 """
@@ -49,6 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--table", action="append", default=[], metavar="NAME=STEM",
                    help="lake table and the file name stem of its source")
     r.add_argument("--bronze-compression", help="compress landed CSV files, e.g. gzip")
+    r.add_argument("--single-line", action="store_true", help="no CSV value holds a line break: split large files")
+    o = sub.add_parser("open", help="publish the gold views of a finished lake")
+    o.add_argument("lake_root")
+    o.add_argument("--sql", help="query to run over the views")
     j = sub.add_parser("run", help="run one job")
     j.add_argument("job")
     j.add_argument("source_dir")
@@ -70,6 +79,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.cmd == "status":
         lake.lake_status(spark, args.lake_root).show(1000, truncate=False)
         return
+    if args.cmd == "open":
+        print("\n".join(lake.open_lake(spark, args.lake_root)))
+        if args.sql:
+            spark.sql(args.sql).show(1000, truncate=False)
+        return
     if args.cmd == "refresh":
         from tierlake.plans.curation import RETAIL_TABLES, retail_tables
         from tierlake.session import workspace
@@ -82,7 +96,7 @@ def main(argv: list[str] | None = None) -> None:
                 parser.error("--manifest needs --csv-base")
             names = dict(item.split("=", 1) for item in args.table)
             manifest = read_manifest(spark, args.manifest)
-            sources = CsvSourceFolder(spark, args.csv_base)
+            sources = CsvSourceFolder(spark, args.csv_base, multiline=not args.single_line)
             tables = retail_tables(names)
         else:
             if not args.source_dir:

@@ -9,7 +9,7 @@ replaced column keeps its position and new columns go at the end.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +88,7 @@ class TableSpec:
     silver: str | None  # silver folder; None keeps the table in bronze only
     view: str | None  # gold view name
     replaces: tuple[str, ...] = ()  # source columns the curation rewrites
+    in_loads: bool = False  # several writers add to the silver folder
 
 
 RETAIL_TABLES: tuple[TableSpec, ...] = (
@@ -98,7 +99,7 @@ RETAIL_TABLES: tuple[TableSpec, ...] = (
     TableSpec("products", "product_catalog", curate_products, "products", "products",
               ("ProductSKU", "ProductName")),
     TableSpec("returns", "product_returns", unchanged, "returns", "returns"),
-    TableSpec("sales", "order_lines", curate_sales, "sales", "sales", ("StockDate", "OrderNumber")),
+    TableSpec("sales", "order_lines", curate_sales, "sales", "sales", ("StockDate", "OrderNumber"), True),
     TableSpec("territories", "sales_territories", unchanged, "territories", "territories"),
 )
 
@@ -109,7 +110,4 @@ def retail_tables(sources: dict[str, str]) -> tuple[TableSpec, ...]:
     """The retail specs with their raw sources renamed, for a landing whose
     files use other names: ``{"calendar": "Shop_Calendar", "sales": "Shop_Sales", ...}``.
     Silver folders and views keep their names."""
-    return tuple(
-        TableSpec(s.name, sources.get(s.name, s.source), s.curate, s.silver, s.view, s.replaces)
-        for s in RETAIL_TABLES
-    )
+    return tuple(replace(s, source=sources.get(s.name, s.source)) for s in RETAIL_TABLES)

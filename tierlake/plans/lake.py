@@ -3,7 +3,8 @@
 Layout of a lake root::
 
     <root>/bronze/<sink folder>/   CSV, one folder per manifest entry
-    <root>/silver/<table>/         Parquet, one folder per curated table
+    <root>/silver/<table>/         Parquet, one folder per curated table; sales
+                                   in loads, one per extract or stream batch
     <root>/_lake_log/              JSON records of completed steps
 
 Gold is a schema of catalog views over the silver folders.
@@ -12,7 +13,7 @@ Gold is a schema of catalog views over the silver folders.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,7 +33,7 @@ from tierlake.sources.manifest import (
     plan_entries,
     run_concurrently,
 )
-from tierlake.sources.parquet import SchemaMismatch, read_parquet, stored_schema, write_parquet
+from tierlake.sources.parquet import SchemaMismatch, read_parquet, stored_schema, write_load, write_parquet
 from tierlake.sources.views import create_schema, create_view
 from tierlake.tables import SCHEMAS, read_table
 
@@ -94,11 +95,11 @@ def read_bronze(
     return consolidate(spark, extracts, schema)
 
 
-def write_counted(df: DataFrame, path: str, mode: str, **kwargs) -> int:
-    """Write ``df`` as Parquet and return the rows written, counted during the
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Pass ``df`` to ``write`` and return the rows written, counted during the
     write (no second pass)."""
-    obs = Observation(f"rows_{abs(hash(path))}")
-    write_parquet(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, mode=mode, **kwargs)
+    obs = Observation()
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     return int(obs.get["rows"])
 
 
@@ -276,7 +277,7 @@ def incremental_extract_load(spark: SparkSession, source_dir: str) -> DataFrame:
         load_new_extracts(spark, arrived, silver, log)
     load_new_extracts(spark, arrived, silver, log)
     return (
-        spark.read.parquet(silver)
+        read_parquet(spark, silver)
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -294,19 +295,22 @@ def load_new_extracts(
     """Curate and load every arrived extract ``(name, bronze folder)`` that
     the log does not list yet.
 
-    Each extract goes to its own ``source_file`` partition of the silver
-    folder with a dynamic overwrite, then is recorded.  A stop between the
-    two leaves the extract unrecorded; the next run rewrites that partition,
-    so an extract is never doubled or left partial."""
+    Each extract becomes a load of its own in the silver folder, then is
+    recorded.  A stop between the two leaves the extract unrecorded; the next
+    run writes that load again, so an extract is never doubled or left partial.
+    Whole-lake runs use the same loads, and streams add theirs beside them.
+    A row labelled with another extract's name fails the load."""
     done = loaded_extracts(spark, log)
     loaded = []
     for name, folder in arrived:
         if name in done:
             continue
-        rows = read_csv(spark, folder, schema=SCHEMAS["order_lines"])
-        curated = curate_sales(rows.where(F.col("source_file") == F.lit(name)))
-        n = write_counted(curated, silver, mode="overwrite",
-                          partition_by=["source_file"], dynamic_overwrite=True)
+        label = F.col("source_file")
+        stray = F.raise_error(F.concat(F.lit(f"{name} holds a row of "), F.coalesce(label, F.lit("no extract"))))
+        rows = read_csv(spark, folder, schema=SCHEMAS["order_lines"]).withColumn(
+            "source_file", F.when(label.eqNullSafe(F.lit(name)), label).otherwise(stray.cast("string"))
+        )
+        n = write_counted(curate_sales(rows), lambda df: write_load(df, silver, name))
         spark.createDataFrame([(name, n)], "source_file STRING, rows BIGINT") \
             .write.mode("append").parquet(log)
         loaded.append(name)
@@ -327,6 +331,17 @@ def publish_views(
     return [create_view(spark, view, folder, schema) for view, folder in silver_folders.items()]
 
 
+def open_lake(
+    spark: SparkSession, lake_root: str, tables: Sequence[TableSpec] = RETAIL_TABLES, view_schema: str = "gold"
+) -> list[str]:
+    """Publish the gold views of a lake that an earlier session filled, and
+    return their names.  Tables without a silver folder yet get no view."""
+    root = lake_root.rstrip("/")
+    folders = {spec.view: f"{root}/silver/{spec.silver}" for spec in tables if spec.view}
+    filled = {view: folder for view, folder in folders.items() if stored_schema(spark, folder) is not None}
+    return publish_views(spark, filled, view_schema, f"{root}/{view_schema}.db")
+
+
 def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate the seven silver tables into empty folders, publish them as
     gold views and report the rows each view returns."""
@@ -415,8 +430,9 @@ def refresh_lake(
     committed, and skipped if the run is interrupted and started again.  After
     a finished run the next one loads all sources anew.  A step that was
     stopped midway has no record, so the next run writes it again with
-    ``overwrite`` and the folder ends with exactly one copy.  Views are
-    recreated on every run.  ``stop_after`` ends the run cleanly after that
+    ``overwrite`` and the folder ends with exactly one copy.  Sales are written
+    in one load per extract; loads that other writers added stay and count in
+    silver and gold.  Views are recreated on every run.  ``stop_after`` ends the run cleanly after that
     many steps (raising ``LakeRunStopped``), for runs split over several
     maintenance windows.  Independent steps of one layer run up to
     ``workers`` at a time.  ``bronze_compression`` (for example ``"gzip"``)
@@ -445,8 +461,18 @@ def refresh_lake(
         done[("bronze", entry.sink_folder)] = (entry.table, rows)
 
     def silver_step(spec: TableSpec) -> None:
-        loaded = read_bronze(spark, entries, bronze, spec.source, sources.schema_of(spec.source))
-        rows = write_counted(spec.curate(loaded), f"{silver}/{spec.silver}", mode="overwrite")
+        loaded, folder = read_bronze(spark, entries, bronze, spec.source, sources.schema_of(spec.source)), f"{silver}/{spec.silver}"
+        if spec.in_loads:
+            # Types come from all extracts together, so that every load has the same.
+            rows = sum(
+                write_counted(
+                    spec.curate(read_csv(spark, extract, schema=loaded.schema)),
+                    lambda df, name=name: write_load(df, folder, name),
+                )
+                for name, extract in _extracts(entries, bronze, spec.source)
+            )
+        else:
+            rows = write_counted(spec.curate(loaded), lambda df: write_parquet(df, folder, mode="overwrite"))
         log.record("silver", spec.name, spec.source, rows)
         done[("silver", spec.name)] = (spec.source, rows)
 
@@ -564,7 +590,7 @@ def silver_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
             continue
         source = read_table(spark, source_dir, spec.source)
         kept = [c for c in source.columns if c not in spec.replaces]
-        silver = spark.read.parquet(f"{root}/silver/{spec.silver}")
+        silver = read_parquet(spark, f"{root}/silver/{spec.silver}")
         parts.append(value_differences(source, silver, kept, spec.name))
     out = parts[0]
     for p in parts[1:]:

@@ -1,13 +1,23 @@
-"""Silver Parquet folders: appends guarded by the stored schema."""
+"""Silver Parquet folders: appends guarded by the stored schema.
+
+A table that several jobs add to (yearly extracts, streams) is kept in *loads*:
+each writer puts what it brings into a subfolder named for it, so it can write
+that again after a stop without doubling it and without touching other rows.
+Readers get all loads as one table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Partition column of a table kept in loads; readers leave it out.
+LOAD = "load_name"
+
 
 class SchemaMismatch(ValueError):
     """An append whose columns or types differ from the folder's."""
@@ -69,6 +79,31 @@ def write_parquet(
     writer.parquet(path)
 
 
+def check_loads(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Raise ``SchemaMismatch`` if rows of ``schema`` cannot be a load of the
+    table in ``path``: it has other columns, or files outside any load."""
+    existing = stored_schema(spark, path)
+    if existing is None:
+        return
+    if LOAD not in existing.names:
+        raise SchemaMismatch(f"{path} holds files outside its loads; give the loads a folder of their own")
+    stored = StructType([f for f in existing.fields if f.name != LOAD])
+    if schema_signature(stored) != schema_signature(schema):
+        raise SchemaMismatch(
+            f"refusing to load into {path}: folder has {schema_signature(stored)}, "
+            f"rows have {schema_signature(schema)}"
+        )
+
+
+def write_load(df: DataFrame, path: str, load: str, guard: bool = True) -> None:
+    """Write ``df`` as the load named ``load`` of the table in ``path``.  The
+    same load written again is replaced; all others stay as they are."""
+    if guard:
+        check_loads(df.sparkSession, path, df.schema)
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD}={quote(load, safe='')}")
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """All Parquet files of a folder as one table, with the stored schema."""
-    return spark.read.parquet(path)
+    """All Parquet files of a folder, or all loads, as one table with the
+    stored schema."""
+    return spark.read.parquet(path).drop(LOAD)

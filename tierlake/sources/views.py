@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlake.sources.parquet import LOAD
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -22,10 +24,12 @@ def create_view(spark: SparkSession, name: str, path: str, schema: str = "gold")
     """Create or replace ``schema.name`` as ``SELECT *`` over the Parquet
     folder ``path``.  The view stores no data: rows appended to the folder
     later are visible, and a filter or column list on the view is pushed into
-    the Parquet scan.  A missing folder fails here, at creation."""
+    the Parquet scan.  The names of loads are left out.  A missing folder fails
+    here, at creation."""
     full = f"{_quote(schema)}.{_quote(name)}"
     target = "parquet.`" + path.replace("`", "``") + "`"
-    spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM {target}")
+    columns = f"* EXCEPT ({LOAD})" if LOAD in spark.read.parquet(path).columns else "*"
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT {columns} FROM {target}")
     return f"{schema}.{name}"
 
 

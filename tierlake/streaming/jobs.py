@@ -4,8 +4,8 @@ Sources are folders that extract files land in; each job reads them with a
 declared schema and keeps its progress in a checkpoint folder, so a stopped
 job restarts where it left off.  Sinks are exactly-once:
 
-* curated rows go to Spark's file sink, whose commit log admits only the
-  files of completed micro-batches;
+* curated sales lines go to the silver sales folder that batch jobs fill too;
+  each micro-batch is a load of its own there, which a replayed batch replaces;
 * running aggregates use update mode and ``foreachBatch``; each micro-batch
   writes the keys it changed into its own ``batch_id`` partition with a
   dynamic overwrite, so a replayed batch replaces its own output.  The
@@ -20,7 +20,8 @@ of closed days and windows when lateness can be bounded.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.functions import line_value, parse_mdy
 from tierlake.plans.curation import curate_sales
-from tierlake.sources.parquet import stored_schema
+from tierlake.sources.parquet import check_loads, stored_schema, write_load
 from tierlake.tables import SCHEMAS
 
 
@@ -126,17 +127,21 @@ def _snapshot_sink(aggregated: DataFrame, path: str, checkpoint: str, available_
 # ------------------------------------------------------------------ jobs
 
 
+def _sales_loader(lines: DataFrame, silver: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """A function that writes one micro-batch as a load of silver sales.  The
+    checkpoint tells this stream's loads from those of other streams."""
+    check_loads(lines.sparkSession, silver, curate_sales(lines).schema)
+    stream = sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    return lambda df, batch_id: write_load(curate_sales(df), silver, f"stream-{stream}-{batch_id}", guard=False)
+
+
 def land_sales_stream(
     lines: DataFrame, silver: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Curate arriving sales lines (as the batch silver job does) and
     append them to the silver sales folder, each row exactly once."""
-    writer = (
-        curate_sales(lines)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", silver)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _sales_loader(lines, silver, checkpoint)
     )
     return _run(writer, available_now)
 
@@ -258,15 +263,15 @@ def late_lines_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Divert lines arriving ``days`` or more after their order day to a
-    quarantine folder and curate the others to silver.  Each micro-batch is
-    read once per output (re-reading its files is cheaper than caching the
-    batch); both outputs are written per ``batch_id`` partition, so a
-    replayed batch replaces its own rows."""
+    quarantine folder and curate the others to the silver sales folder.  Each
+    micro-batch is read once per output (re-reading its files is cheaper than
+    caching the batch), and a replayed batch replaces its own rows in both."""
+    load = _sales_loader(lines, silver, checkpoint)
 
     def split(df: DataFrame, batch_id: int) -> None:
         late = is_late(days)
         write_batch_snapshot(df.where(late), batch_id, quarantine)
-        write_batch_snapshot(curate_sales(df.where(~late)), batch_id, silver)
+        load(df.where(~late), batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
     return _run(writer, available_now)
