@@ -66,8 +66,8 @@ def test_late_lines_go_to_quarantine(spark, scratch):
 def test_hot_products_share_of_window(spark, scratch):
     incoming, sink, ckpt = scratch + "/in", scratch + "/w", scratch + "/ckpt"
     _arrive(spark, incoming, LINES + LATE)
-    jobs.product_window_stream(jobs.read_arrivals(spark, incoming, "order_lines"), sink, ckpt).awaitTermination()
-    alerts = jobs.hot_products(jobs.current_values(spark, sink, ["window_start", "ProductKey"]), share=0.5)
+    jobs.daily_products_stream(jobs.read_arrivals(spark, incoming, "order_lines"), sink, ckpt).awaitTermination()
+    alerts = jobs.hot_products(jobs.current_values(spark, sink, ["day", "ProductKey"]), share=0.5)
     rows = {(r.window_start, r.ProductKey): (r.lines, r.window_lines) for r in alerts.collect()}
     # The window starting on 2 March holds only the line of product 2 that day.
     assert rows[(dt.date(2022, 3, 2), 2)] == (1, 1)

@@ -78,8 +78,8 @@ def _customer_months(t: Tables) -> DataFrame:
     months = _buyer_lines(t).select(
         "CustomerKey", F.trunc("order_day", "month").alias("month_start")
     ).distinct()
-    first = months.groupBy("CustomerKey").agg(F.min("month_start").alias("first_month"))
-    return months.join(first, "CustomerKey")
+    first = F.min("month_start").over(Window.partitionBy("CustomerKey"))
+    return months.withColumn("first_month", first)
 
 
 def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,10 +103,9 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
         F.months_between("month_start", "first_month").cast("int").alias("months_since"),
     )
     active = m.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("customers"))
-    size = m.where(F.col("months_since") == 0).groupBy("cohort").agg(
-        F.count(F.lit(1)).alias("cohort_size")
-    )
-    return active.join(size, "cohort").withColumn(
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).withColumn(
         "retention", F.col("customers") / F.col("cohort_size")
     )
 
@@ -139,7 +138,8 @@ def active_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demographic_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buying customers, orders and revenue by education level and
-    occupation.  Lines are first reduced to one row per (customer, order)."""
+    occupation.  An order has one customer, so lines are first reduced to one
+    row per order."""
     t = Tables(spark, source_dir)
     v = with_value(t.order_lines.where(F.col("CustomerKey").isNotNull()), t.product_catalog)
     per_order = v.groupBy("CustomerKey", "OrderNumber").agg(F.sum("value").alias("value"))
@@ -149,7 +149,7 @@ def demographic_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     j = per_order.join(people, "CustomerKey", "inner")
     return j.groupBy("EducationLevel", "Occupation").agg(
         F.countDistinct("CustomerKey").alias("customers"),
-        F.countDistinct("OrderNumber").alias("orders"),
+        F.count("OrderNumber").alias("orders"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("revenue"),
     )
 
@@ -170,7 +170,7 @@ def income_band_basket(spark: SparkSession, source_dir: str) -> DataFrame:
     j = orders.join(people, "CustomerKey", "inner")
     return j.groupBy("income").agg(
         F.countDistinct("CustomerKey").alias("customers"),
-        F.countDistinct("OrderNumber").alias("orders"),
+        F.count("OrderNumber").alias("orders"),
         F.avg("lines").alias("avg_lines"),
         F.avg("units").alias("avg_units"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions import parse_mdy
+from tierlake.operators.dedupe import repeated_keys, same_key
 from tierlake.operators.profile import profile_columns
 from tierlake.plans.common import Tables
 from tierlake.tables import RAW_TABLES
@@ -32,17 +33,19 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line identities (exact order number, line item) held by two or more
     rows, with the number of copies, extracts, and whether all copies are
-    equal in every column.  Equality of all copies is tested as
-    min(row) = max(row), which needs no second pass."""
+    equal in every column.  Repeated identities are found from the key columns
+    alone; only their rows are compared, as min(row) = max(row)."""
     t = Tables(spark, source_dir)
     lines = t.order_lines
     row = F.struct(*[F.col(c) for c in lines.columns])
-    g = lines.groupBy("OrderNumber", "OrderLineItem").agg(
+    key = ["OrderNumber", "OrderLineItem"]
+    repeated = repeated_keys(lines, key)
+    copies = lines.join(repeated, same_key(lines, repeated, key), "left_semi")
+    return copies.groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("source_file").alias("extracts"),
         F.min(row).eqNullSafe(F.max(row)).alias("identical"),
     )
-    return g.where(F.col("copies") >= 2)
 
 
 # The references checked: (fact table, column, dimension table, dimension key).

@@ -49,9 +49,9 @@ def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per order: day, customer, territory, lines, distinct line
     items, units and revenue."""
     t = Tables(spark, source_dir)
-    v = with_value(t.order_lines, t.product_catalog)
+    v = with_value(with_order_day(t.order_lines), t.product_catalog)
     g = v.groupBy("OrderNumber").agg(
-        F.min("OrderDate").alias("OrderDate"),
+        F.min("order_day").alias("order_date"),
         F.min("CustomerKey").alias("CustomerKey"),
         F.min("TerritoryKey").alias("TerritoryKey"),
         F.count(F.lit(1)).alias("lines"),
@@ -61,7 +61,7 @@ def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     return g.select(
         "OrderNumber",
-        parse_mdy("OrderDate").alias("order_date"),
+        "order_date",
         "CustomerKey",
         "TerritoryKey",
         "lines",
@@ -307,8 +307,11 @@ def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     m = v.groupBy(F.year("order_day").alias("year"), F.month("order_day").alias("month")).agg(
         _revenue(zero=False).alias("revenue")
     ).withColumn("idx", F.col("year") * 12 + F.col("month") - 1)
-    prev = m.select((F.col("idx") + 1).alias("idx"), F.col("revenue").alias("prev_revenue"))
-    return m.join(prev, "idx", "left").select(
+    # One row per month is left, so one task orders them all.
+    w = Window.orderBy("idx")
+    follows = F.lag("idx").over(w) == F.col("idx") - 1
+    m = m.withColumn("prev_revenue", F.when(follows, F.lag("revenue").over(w)))
+    return m.select(
         "year", "month", "revenue", "prev_revenue",
         _growth(F.col("revenue"), F.col("prev_revenue")).alias("growth"),
     )
@@ -322,13 +325,10 @@ def year_over_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
     y = v.groupBy("ProductCategoryKey", F.year("order_day").alias("year")).agg(
         _revenue(zero=False).alias("revenue")
     )
-    prior = y.select(
-        F.col("ProductCategoryKey").alias("pk"),
-        (F.col("year") + 1).alias("py"),
-        F.col("revenue").alias("prior_revenue"),
-    )
-    cond = F.col("ProductCategoryKey").eqNullSafe(F.col("pk")) & (F.col("year") == F.col("py"))
-    return y.join(prior, cond, "left").select(
+    w = Window.partitionBy("ProductCategoryKey").orderBy("year")
+    follows = F.lag("year").over(w) == F.col("year") - 1
+    y = y.withColumn("prior_revenue", F.when(follows, F.lag("revenue").over(w)))
+    return y.select(
         "ProductCategoryKey", "year", "revenue", "prior_revenue",
         _growth(F.col("revenue"), F.col("prior_revenue")).alias("yoy_growth"),
     )
@@ -476,25 +476,33 @@ def split_shipment_share(spark: SparkSession, source_dir: str) -> DataFrame:
     upper case), so a padded or lower-case copy of a number is one order."""
     t = Tables(spark, source_dir)
     v = with_order_day(t.order_lines, valid_only=True).withColumn("order", order_key("OrderNumber"))
-    g = v.groupBy(
-        F.year("order_day").alias("year"), F.month("order_day").alias("month"), "TerritoryKey"
-    ).agg(
-        F.countDistinct("order").alias("orders"),
-        F.countDistinct(F.when(F.col("order").endswith("-S"), F.col("order"))).alias("split_orders"),
+    orders = v.select(
+        F.year("order_day").alias("year"), F.month("order_day").alias("month"), "TerritoryKey", "order"
+    ).distinct()
+    g = orders.groupBy("year", "month", "TerritoryKey").agg(
+        F.count("order").alias("orders"),
+        F.count(F.when(F.col("order").endswith("-S"), 1)).alias("split_orders"),
     )
     return g.withColumn("split_share", F.col("split_orders") / F.col("orders"))
 
 
 def weekday_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, orders, units and revenue by ISO day of week (1 = Monday), with
-    the number of such order days and the mean revenue per such day."""
+    the number of such order days and the mean revenue per such day.  An order
+    has one day, so orders are counted per day and summed."""
     t = Tables(spark, source_dir)
     v = with_value(with_order_day(t.order_lines, valid_only=True), t.product_catalog)
-    g = v.groupBy((F.weekday("order_day") + 1).cast("int").alias("day_of_week")).agg(
+    days = v.groupBy("order_day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("OrderNumber").alias("orders"),
         _units().alias("units"),
         _revenue().alias("revenue"),
-        F.countDistinct("order_day").alias("days"),
+    )
+    g = days.groupBy((F.weekday("order_day") + 1).cast("int").alias("day_of_week")).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("orders").alias("orders"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("days"),
     )
     return g.withColumn("revenue_per_day", F.col("revenue") / F.col("days"))

@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
-    # Streaming state (one row per day, week x product, window x product)
+    # Streaming state (one row per day, week x product, day x product)
     # lives in RocksDB on local disk with changelog checkpoints, not on the
     # JVM heap.
     "spark.sql.streaming.stateStore.providerClass":

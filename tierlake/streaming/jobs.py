@@ -13,7 +13,7 @@ job restarts where it left off.  Sinks are exactly-once:
 
 By default no watermark is set: late rows are never dropped and update
 their own day, week or window.  State is one row per key (day, week x
-product, window x product), bounded by the calendar rather than by the
+product, day x product), bounded by the calendar rather than by the
 number of rows; a ``lateness`` bound adds a watermark that evicts the state
 of closed days and windows when lateness can be bounded.
 """
@@ -212,32 +212,33 @@ def weekly_returns_stream(
     return _snapshot_sink(weekly, sink, checkpoint, available_now)
 
 
-def product_window_stream(
+def daily_products_stream(
     lines: DataFrame,
     sink: str,
     checkpoint: str,
-    days: int = 7,
     available_now: bool = True,
     lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep line counts per (window of ``days`` order days starting on every
-    day, product) current; a window exists once it holds a line."""
-    stamped = _event_time(lines, "OrderDate", lateness)
-    counts = stamped.groupBy(
-        F.window("event_ts", f"{days} days", "1 day").alias("w"), "ProductKey"
-    ).agg(F.count(F.lit(1)).alias("lines"))
-    counts = counts.select(
-        _date(F.col("w.start")).alias("window_start"),
-        _date(F.col("w.end")).alias("window_end"),
-        "ProductKey",
-        "lines",
+    """Keep line counts per order day and product current."""
+    counts = _event_time(lines, "OrderDate", lateness).groupBy("event_ts", "ProductKey").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    return _snapshot_sink(
+        counts.select(_date(F.col("event_ts")).alias("day"), "ProductKey", "lines"), sink, checkpoint, available_now
     )
-    return _snapshot_sink(counts, sink, checkpoint, available_now)
 
 
-def hot_products(window_counts: DataFrame, share: float = 0.05) -> DataFrame:
-    """Products holding at least ``share`` of their window's lines, from the
-    current window counts."""
+def hot_products(day_counts: DataFrame, share: float = 0.05, days: int = 7) -> DataFrame:
+    """Products holding at least ``share`` of the lines in a window of ``days``
+    order days, from the current counts per day and product.  A window starts
+    on every day and exists once it holds a line."""
+    starts = F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day")))
+    window_counts = (
+        day_counts.select(starts.alias("window_start"), "ProductKey", "lines")
+        .groupBy("window_start", "ProductKey")
+        .agg(F.sum("lines").alias("lines"))
+        .withColumn("window_end", F.date_add("window_start", days))
+    )
     totals = window_counts.groupBy("window_start").agg(F.sum("lines").alias("window_lines"))
     return (
         window_counts.join(totals, "window_start")
