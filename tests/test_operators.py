@@ -118,3 +118,11 @@ def test_jobs_accept_dataframes_instead_of_a_folder(spark, small_dir):
     assert got == want
     mixed = Tables(spark, Tables(spark, small_dir))
     assert mixed.product_catalog.count() == spark.read.parquet(small_dir + "/product_catalog.parquet").count()
+
+
+def test_upsert_of_a_null_key_does_not_double_it(spark, scratch):
+    table = KeyedTable(spark, scratch + "/keyed", ["k"])
+    rows = spark.createDataFrame([(None, "a"), (1, "b")], "k INT, v STRING")
+    table.merge(rows)
+    table.merge(rows)
+    assert sorted(map(tuple, table.read().collect()), key=str) == [(1, "b"), (None, "a")]
