@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 TABLES = (
     "order_lines", "shoppers", "product_returns", "product_catalog", "product_subcategories",
     "product_categories", "sales_territories", "calendar_days", "ingest_manifest",
+    "shopper_extracts", "product_prices",
 )
 
 

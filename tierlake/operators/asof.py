@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.operators.lookup import left_join_nullable_key
+
 
 def asof_latest_day(
     probes: DataFrame,
@@ -42,3 +44,18 @@ def asof_latest_day(
     return joined.withColumn(
         out, F.when(F.col(probe_day).isNotNull(), F.array_max(earlier))
     ).drop("_days")
+
+
+def asof_latest_row(
+    probes: DataFrame, at: str, lookup: DataFrame, since: str, key: str, out: str, salt_cols: Sequence[str]
+) -> DataFrame:
+    """``probes`` with ``out`` = the lookup row of the same ``key`` with the
+    greatest ``since`` <= ``at``, as a struct (NULL when there is none).
+
+    For lookups with few rows a key, such as prices or versions of a customer.
+    Equal lookup rows count once.  Every probe row is kept; those with a NULL
+    key are spread by ``salt_cols``."""
+    rest = [c for c in lookup.columns if c not in (key, since)]
+    rows = lookup.groupBy(key).agg(F.collect_set(F.struct(since, *rest)).alias("_rows"))
+    joined = left_join_nullable_key(probes, rows, key, list(salt_cols))
+    return joined.withColumn(out, F.array_max(F.filter("_rows", lambda r: r[since] <= F.col(at)))).drop("_rows")
