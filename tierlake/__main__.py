@@ -24,9 +24,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tierlake.plans import approx, customers, history, lake, propensity, quality, returns, sales, stock, versions
+from tierlake.plans import approx, changes, customers, history, lake, propensity, quality, returns, sales, stock, versions
 
-MODULES = (lake, sales, customers, returns, quality, approx, history, versions, stock, propensity)
+MODULES = (lake, changes, sales, customers, returns, quality, approx, history, versions, stock, propensity)
 
 
 def jobs() -> dict:
