@@ -87,6 +87,14 @@ def test_network_prefers_the_order_it_was_trained_on(spark):
     assert scores[100].n_tokens == 0 and scores[100].log_likelihood == 0 and scores[100].mean_log_likelihood is None
 
 
+def test_words_of_one_class_score_by_their_counts(spark):
+    texts = ["the the the the"] * 20 + ["heron"] * 12 + ["egret"] * 3 + ["bittern"]
+    model = likelihood.fit_network(table(spark, texts), frequent=1, rare=1, width=4)
+    scored = likelihood.score_documents(table(spark, ["heron", "egret", "bittern", "qxzvk", "the"]), model)
+    heron, egret, bittern, unknown, _ = (r.log_likelihood for r in scored.orderBy("doc_id").collect())
+    assert np.allclose([heron - egret, egret - bittern, bittern - unknown], [np.log(4), np.log(3), 0])
+
+
 def test_network_probabilities_sum_to_one(spark):
     rng = np.random.default_rng(4)
     follows, around = rng.integers(0, 9, (6, 6)).astype(float), rng.integers(0, 9, (6, 6)).astype(float)

@@ -9,7 +9,10 @@ A document's score is the sum of its tokens' conditional log-probabilities.
 
 Tokens are words.  The most frequent words of the corpus have a class of their
 own; every other word belongs to one of a number of classes by a hash of its
-spelling.
+spelling.  Its probability is its class's times its share of the class's tokens
+in the corpus, so every word of the corpus has one of its own.  These shares are
+as many as the corpus has words; they stay in a table that is joined to the
+words of the texts.
 
 Training needs no pass over the texts per step.  The gradient over the whole
 corpus depends on the texts only through two matrices: how often class ``j``
@@ -28,10 +31,10 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.batches import bounded, words_of
+from tierlake.llm.batches import bounded, keep, words_of
 
 MOST_WORDS = 500_000
 
@@ -66,6 +69,19 @@ class Classes(dict):
             sizes.append(len(words))
         return np.array([*parts, 0], dtype=np.int64), np.array(sizes, dtype=np.int64)
 
+    def rare_words(self, texts: list[str | None]) -> pa.ListArray:
+        """Each text's distinct words without a class of their own, and how
+        often it has them."""
+        words, times, ends = [], [], [0]
+        for text in texts:
+            for word, n in Counter(words_of(text)).items():
+                if self[word] > len(self.frequent):
+                    words.append(word)
+                    times.append(n)
+            ends.append(len(words))
+        found = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
+
 
 @dataclass
 class WindowNetwork:
@@ -88,6 +104,22 @@ class WindowNetwork:
         return sizes, total[start + sizes] - total[start]
 
 
+@dataclass
+class WordModel:
+    """The network over classes; ``counts``, how often the corpus has each
+    ``word`` (``n``); and the number of tokens in each of the rare classes."""
+
+    network: WindowNetwork
+    counts: DataFrame
+    totals: np.ndarray
+
+    def share(self) -> Column:
+        """Log-probability of ``word`` within its rare class, from its ``n``.
+        A word that the corpus lacks counts as one that it has once."""
+        logs = F.array(*[F.lit(float(x)) for x in np.log(np.maximum(self.totals, 1))])
+        return F.log(F.coalesce("n", F.lit(1)).cast("double")) - F.get(logs, (F.crc32("word") % len(self.totals)).cast("int"))
+
+
 def _tables(left, right, out, bias):
     """Score tables by (left, v) and (right, v) and the normaliser by (left, right)."""
     a, b = left @ out.T + bias, right @ out.T
@@ -132,8 +164,8 @@ def train(
     return a, b, (np.log(z) + top).astype(np.float32)
 
 
-def frequent_words(docs: DataFrame, most: int, text_col: str = "text") -> list[bytes]:
-    """The ``most`` commonest words of all documents, ties by spelling."""
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every ``word`` of all documents and its number ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -152,7 +184,11 @@ def frequent_words(docs: DataFrame, most: int, text_col: str = "text") -> list[b
                 yield flush()
         yield flush()
 
-    counts = docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(counts: DataFrame, most: int) -> list[bytes]:
+    """The ``most`` commonest words of ``counts``, ties by spelling."""
     return [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
@@ -182,14 +218,17 @@ def neighbour_counts(docs: DataFrame, classes: Classes, text_col: str = "text")
 
 def fit_network(
     docs: DataFrame, frequent: int = 767, rare: int = 256, text_col: str = "text", **training
-) -> WindowNetwork:
+) -> WordModel:
     """Count all of ``docs`` and train the network on the counts."""
-    classes = Classes(frequent_words(docs, frequent, text_col), rare)
-    return WindowNetwork(classes, *train(*neighbour_counts(docs, classes, text_col), **training))
+    counts = keep(word_counts(docs, text_col), "words")
+    classes = Classes(frequent_words(counts, frequent), rare)
+    follows, around = neighbour_counts(docs, classes, text_col)
+    network = WindowNetwork(classes, *train(follows, around, **training))
+    return WordModel(network, counts, follows.sum(0)[1 + len(classes.frequent) :])
 
 
 def score_documents(
-    docs: DataFrame, network: WindowNetwork, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: its id, ``n_tokens``, ``log_likelihood`` (the sum
     over its tokens) and ``mean_log_likelihood``.
@@ -197,17 +236,28 @@ def score_documents(
     A NULL or empty text has no tokens, the sum 0 and a NULL mean; repeated
     rows give repeated results; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared = docs.sparkSession.sparkContext.broadcast(model.network)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 1):
-            sizes, sums = shared.value.score(batch.column(1).to_pylist())
+            texts = batch.column(1).to_pylist()
+            sizes, sums = shared.value.score(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(sums)], ["id", "n_tokens", "log_likelihood"]
+                [batch.column(0), pa.array(sizes), pa.array(sums), shared.value.classes.rare_words(texts)],
+                ["id", "n_tokens", "by_class", "rare"],
             )
 
-    scored = source.mapInArrow(run, f"id {kind}, n_tokens long, log_likelihood double")
+    scored = source.mapInArrow(
+        run, f"id {kind}, n_tokens long, by_class double, rare array<struct<word: binary, times: long>>"
+    )
+    # Ids may repeat or be NULL, so rows are told apart by a number that is
+    # written with them.
+    scored = keep(scored.withColumn("row", F.monotonically_increasing_id()), "likelihood")
+    words = scored.select("row", F.explode("rare").alias("x")).select("row", "x.*")
+    within = words.join(model.counts, "word", "left").groupBy("row").agg(F.sum(F.col("times") * model.share()).alias("within"))
+    total = F.col("by_class") + F.coalesce("within", F.lit(0.0))
     mean = F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))
-    return scored.withColumn("mean_log_likelihood", mean).withColumnRenamed("id", id_col)
+    joined = scored.drop("rare").join(within, "row", "left").select(F.col("id").alias(id_col), "n_tokens", total.alias("log_likelihood"))
+    return joined.withColumn("mean_log_likelihood", mean)
