@@ -180,6 +180,16 @@ def test_toxic_sentences_are_learned_and_located(spark):
     assert kept.columns == docs.columns and kept.filter("doc_id >= 200").count() == len(ODD)
 
 
+def test_length_alone_makes_no_text_toxic():
+    # "grobnak" is a made-up insult.
+    texts = [f"the weather was fine. we saw {i} birds. {'you grobnak' if i % 4 == 0 else 'then home'}" for i in range(200)]
+    score = toxicity.fit(texts, [int(i % 4 == 0) for i in range(200)]).scorer()
+    assert score(". ".join(f"we saw {i} birds" for i in range(50_000)))[0] < 0.1
+    assert score("." * 50_000)[0] == score(None)[0] == 0
+    once, twice = score("you grobnak"), score("you grobnak. you  grobnak")
+    assert once[0] == twice[0] > 0.7 and len(twice[1]) == 2
+
+
 def test_known_formats_match_plain_patterns(spark):
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -3,7 +3,9 @@
 Multiple-instance learning: a document is a bag of sentences, and it is toxic
 if at least one of them is.  Each sentence gets a probability from a logistic
 model of its words and word beginnings; the noisy-or of these,
-``1 - prod(1 - p)``, is the document's score and is what the labels train.
+``1 - prod(1 - p)``, is the document's score and is what the labels train.  The
+bag holds each sentence once, and only sentences with a learned feature: others
+are no evidence, however many a long text has.
 The sentence probabilities then show where the offence lies.
 
 The model is fitted in numpy on a bounded sample of labelled documents and
@@ -58,7 +60,7 @@ class _WordWeights(dict):
 
 @dataclass
 class SentenceModel:
-    """``weights`` by feature and the ``bias`` of every sentence."""
+    """``weights`` by feature and the ``bias`` of every sentence with one."""
 
     weights: dict[bytes, float]
     bias: float
@@ -68,18 +70,22 @@ class SentenceModel:
         the document's score and its sentences that are likelier toxic than
         not, by code points with the end exclusive."""
         known, bias = _WordWeights(self.weights), self.bias
-        plain = math.log1p(math.exp(bias))
 
         def score(text: str | None):
             whole = (text or "").encode().translate(SENTENCE_BYTES)
             if not any(map(known.__getitem__, whole.split())):
-                return -math.expm1(-plain * (whole.count(b"\n") + 1)), []
-            clean, at, found = 0.0, 0, []
+                return 0.0, []
+            clean, at, found, seen = 0.0, 0, [], set()
             for part in whole.split(b"\n"):
-                weight = sum(map(known.__getitem__, set(part.split())))
-                clean += math.log1p(math.exp(min(bias + weight, 500.0)))
-                if bias + weight > 0:
-                    found.append((at, at + len(part), 1 / (1 + math.exp(-bias - weight))))
+                words = part.split()
+                weights = [known[w] for w in set(words)]
+                if any(weights):
+                    z = bias + sum(weights)
+                    if (sentence := b" ".join(words)) not in seen:
+                        seen.add(sentence)
+                        clean += math.log1p(math.exp(min(z, 500.0)))
+                    if z > 0:
+                        found.append((at, at + len(part), 1 / (1 + math.exp(-z))))
                 at += len(part) + 1
             if found:
                 raw = text.encode()
@@ -106,8 +112,8 @@ def fit(
 
     Features are the words and beginnings that speak for the label 1: the
     likelihood ratio of their document frequencies exceeds what the best of as
-    many chance features would reach.  With only one label present the model
-    scores all documents alike.
+    many chance features would reach.  With only one label present there are
+    none, and the model scores all documents 0.
     """
     y = np.array(labels, dtype=float)
     share = (y.sum() + 0.5) / (len(y) + 1)
@@ -124,11 +130,12 @@ def fit(
 
     doc, row, col = [], [], []
     for d, text in enumerate(texts):
-        for sentence in sorted(set(sentences(text))):
+        for sentence in sorted({b" ".join(s.split()) for s in sentences(text)}):
             found = sorted({vocabulary[f] for w in sentence.split() for f in features(w) if f in vocabulary})
-            row += [len(doc)] * len(found)
-            col += found
-            doc.append(d)
+            if found:
+                row += [len(doc)] * len(found)
+                col += found
+                doc.append(d)
     doc, row, col = (np.array(x, dtype=np.int64) for x in (doc, row, col))
     # The last weight is the bias.
     w = np.zeros(len(vocabulary) + 1)
@@ -174,8 +181,8 @@ def score_documents(
     """One row per document: its id, ``score`` from 0 to 1, and ``offending``,
     the sentences that are likelier toxic than not.
 
-    A NULL or empty text is one empty sentence and gets the score of such;
-    repeated rows give repeated results; other columns are not read.
+    A NULL or empty text scores 0; repeated rows give repeated results; other
+    columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
