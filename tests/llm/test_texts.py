@@ -135,6 +135,14 @@ def test_fingerprint_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(group))
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(1, texts[0])] * 3 + [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[2] + " more")]
+    rows += [(7, "another text with the same id")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), distance=8).collect()
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept) == [(0, "b0"), (1, "a0"), (7, "an"), (7, "c0")]
+
+
 def test_crowded_fingerprints_are_linked_like_others(spark):
     # 300 fingerprints close to one value, so that many share each partition.
     rng = np.random.default_rng(6)

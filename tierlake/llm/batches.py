@@ -7,7 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tierlake.session import workspace
 
@@ -41,6 +42,23 @@ def bounded(
             start = stop
 
 
+def row_key(docs: DataFrame, id_col: str) -> Column:
+    """A key that tells rows apart unless they are equal in all columns, also
+    rows with the same id or none.  It is never NULL; the smallest id comes
+    first, rows without an id last."""
+    return F.struct(
+        F.col(id_col).isNull().alias("without_id"), F.col(id_col).alias("id"), F.xxhash64(*docs.columns).alias("content")
+    )
+
+
+def one_of_equal(keyed: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+    """``keyed`` with one row for each ``key`` in ``repeated``, the keys that
+    several equal rows have.  Only these rows are grouped, and each task reduces
+    its own before the shuffle."""
+    copies = keyed.join(repeated, key, "left_semi").dropDuplicates([key])
+    return keyed.join(repeated, key, "left_anti").unionByName(copies)
+
+
 def keep(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back: later steps
     neither recompute it nor depend on the executors that made it."""

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.batches import bounded, keep
+from tierlake.llm.batches import bounded, keep, one_of_equal, row_key
 from tierlake.llm.components import connected_components
 
 BITS = 64
@@ -223,8 +223,13 @@ def near_duplicates(
 def keep_one_of_each(
     docs: DataFrame, shingle: int = 3, distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` without those near-duplicates that do not have the
-    smallest id of their component.  Rows without an id stay."""
-    found = near_duplicates(docs, shingle, distance, id_col, text_col)
-    other = found.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(other, F.col(id_col) == F.col("_copy"), "left_anti")
+    """One row of ``docs`` for each component of near-duplicates: one with the
+    smallest id, or without an id if none has any."""
+    keyed = docs.withColumn("_key", row_key(docs, id_col))
+    found = near_duplicates(keyed, shingle, distance, "_key", text_col)
+    chosen = F.col("_key") == F.col("component_id")
+    # Rows with the same key have the same text, so they share a component.
+    marks = found.groupBy("_key", chosen.alias("chosen")).agg(F.count(F.lit(1)).alias("n"))
+    marks = keep(marks.filter(~F.col("chosen") | (F.col("n") > 1)).select("_key", "chosen"), "fingerprints")
+    rest = keyed.join(marks.filter(~F.col("chosen")).select("_key"), "_key", "left_anti")
+    return one_of_equal(rest, marks.filter("chosen").select("_key"), "_key").select(*docs.columns)
