@@ -101,6 +101,17 @@ def test_mix_meets_targets_to_the_word(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_each_row_by_its_own_plan(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"{i}_{k}" for k in range(n)) for i, n in enumerate(rng.integers(1, 400, 60).tolist())]
+    rows = [(None if i % 2 else 5, t, "ab"[i % 3 == 0]) for i, t in enumerate(texts)]
+    rows += [rows[1], rows[1], (None, None, "a"), (None, "", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, block_words=16, shard_words=2000)
+    words = sum(len(r.text.split()) for r in mixing.mixed_documents(docs, mixed).collect())
+    assert words == sum(r.taken for r in mixed.collect()) > 0
+
+
 def test_pipeline_on_odd_rows(spark, tmp_path):
     rng = np.random.default_rng(3)
     words = [f"w{i}" for i in range(200)]

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.batches import bounded, keep
+from tierlake.llm.batches import bounded, keep, one_of_equal, row_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The hypergeometric draws take fewer than this many blocks.
@@ -178,17 +178,19 @@ def mix_sources(
     id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
 ) -> DataFrame:
     """One row per document: its id, ``size`` in words, ``source_size``,
-    ``target`` (its source's), ``taken`` (words the mix takes, repeats counted)
-    and ``parts``: for each time it is taken the shard, and the ranges of its
-    words unless it is taken as a whole.
+    ``target`` (its source's), ``taken`` (words the mix takes, repeats counted),
+    ``parts``: for each time it is taken the shard, and the ranges of its
+    words unless it is taken as a whole; and ``row``, the row's ``row_key``.
 
     Sources in code-point order, NULL last, take ``weights`` in turn.  A NULL or
-    empty text has no words and is not taken.  The result depends on ids, sizes
-    and ``seed`` alone.  Rows that repeat an id are taken row by row.
+    empty text has no words and is not taken.  The result depends on the rows
+    and ``seed`` alone, not on their order.  Rows that repeat an id are taken
+    row by row.
     """
     size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]++")).cast("long")
     source = F.col(source_col).cast("string")
-    sizes = keep(docs.select(F.col(id_col).alias("id"), source.alias("source"), size.alias("size")), "sizes")
+    row = row_key(docs, id_col).alias("row")
+    sizes = keep(docs.select(F.col(id_col).alias("id"), source.alias("source"), size.alias("size"), row), "sizes")
     # One row per source: a mix names its sources, so they are few.
     totals = {r.source: int(r.words) for r in sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     names = sorted(totals, key=lambda s: (s is None, s or ""))
@@ -209,31 +211,31 @@ def mix_sources(
             for s, n in zip(numbers, batch.column(2).to_pylist()):
                 starts.append(at[s])
                 at[s] += n
-            columns = [batch.column(0), pa.array(numbers, pa.int32()), batch.column(2), pa.array(starts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "source", "size", "start"])
+            columns = [batch.column(0), pa.array(numbers, pa.int32()), batch.column(2), pa.array(starts, pa.int64()), batch.column(3)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "source", "size", "start", "row"])
 
-    kind = sizes.schema["id"].dataType.simpleString()
-    ordered = sizes.repartitionByRange("source", "id", "size").sortWithinPartitions("source", "id", "size")
-    placed = ordered.mapInArrow(place, f"id {kind}, source int, size long, start long")
+    kind, key = (sizes.schema[c].dataType.simpleString() for c in ("id", "row"))
+    ordered = sizes.repartitionByRange("source", "id", "size", "row").sortWithinPartitions("source", "id", "size", "row")
+    placed = ordered.mapInArrow(place, f"id {kind}, source int, size long, start long, row {key}")
     placed = keep(placed.withColumn("task", F.spark_partition_id()), "sizes")
     # A task's documents follow those of the tasks before it.
     before = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = placed.groupBy("source", "task").agg(F.sum("size").alias("words"))
     tasks = tasks.select("source", "task", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("before"))
-    streams = placed.join(tasks, ["source", "task"]).select("id", "source", "size", (F.col("start") + F.col("before")).alias("start"))
+    streams = placed.join(tasks, ["source", "task"]).select("id", "source", "size", (F.col("start") + F.col("before")).alias("start"), "row")
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sources, lengths, starts = batch.columns
+            ids, sources, lengths, starts, rows = batch.columns
             numbers = sources.to_pylist()
             taken, parts = batch_parts(*(x.to_numpy() for x in (sources, starts, lengths)), plans, firsts)
             yield pa.RecordBatch.from_arrays(
                 [ids, lengths, pa.array([words[s] for s in numbers], pa.int64()), pa.array([targets[s] for s in numbers], pa.float64()),
-                 pa.array(taken, pa.int64()), pa.array(parts, pa.list_(ARROW_PART))],
-                ["id", "size", "source_size", "target", "taken", "parts"],
+                 pa.array(taken, pa.int64()), pa.array(parts, pa.list_(ARROW_PART)), rows],
+                ["id", "size", "source_size", "target", "taken", "parts", "row"],
             )
 
-    mixed = streams.mapInArrow(take, f"id {kind}, size long, source_size long, target double, taken long, parts array<{PART}>")
+    mixed = streams.mapInArrow(take, f"id {kind}, size long, source_size long, target double, taken long, parts array<{PART}>, row {key}")
     return mixed.withColumnRenamed("id", id_col)
 
 
@@ -249,13 +251,17 @@ def mixed_documents(
     """The training mix: a row of ``docs`` for each part in ``mixed``, with the
     words taken as its text, shard by shard and shuffled within each.
 
-    Rows of ``docs`` that repeat an id share the first one's parts.
+    ``mixed`` comes from the same ``docs``, and every row gets its own parts.
+    Rows equal in all columns are one row here that gets the parts of all.
     """
-    parts = mixed.filter(F.size("parts") > 0).dropDuplicates([id_col])
-    parts = parts.select(F.col(id_col).alias("_id"), F.explode("parts").alias("_part"))
-    order = F.xxhash64(F.lit(seed), "_id", "_part.copy")
-    parts = parts.select("_id", F.col("_part.shard").alias("_shard"), order.alias("_place"), F.col("_part.ranges").alias("_ranges"))
-    joined = docs.join(parts, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
+    planned = keep(mixed.filter(F.size("parts") > 0).select(F.col("row").alias("_key"), "parts"), "parts")
+    repeated = planned.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_key")
+    parts = planned.select("_key", F.explode("parts").alias("_part"))
+    order = F.xxhash64(F.lit(seed), "_key", "_part.copy")
+    parts = parts.select("_key", F.col("_part.shard").alias("_shard"), order.alias("_place"), F.col("_part.ranges").alias("_ranges"))
+    keyed = docs.withColumn("_key", row_key(docs, id_col))
+    added = ["_shard", "_place", "_ranges"]
+    joined = one_of_equal(keyed, keep(repeated, "parts"), "_key").join(parts, "_key").select(*docs.columns, *added)
     at, ranges = docs.columns.index(text_col), len(docs.columns) + 2
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,5 +271,5 @@ def mixed_documents(
             columns[at] = pa.array([cut_words(t, r) if r else t for t, r in taken], columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    mix = joined.mapInArrow(cut, joined.schema).repartition("_shard").sortWithinPartitions("_shard", "_place")
+    mix = joined.mapInArrow(cut, joined.schema).repartition("_shard").sortWithinPartitions("_shard", "_place", "_ranges")
     return mix.select(*docs.columns)
