@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 from tierlake.operators.asof import asof_latest_day
-from tierlake.operators.dedupe import keep_first
+from tierlake.operators.dedupe import keep_first, keep_last
 from tierlake.operators.kmeans import assign_segments
 from tierlake.operators.merge import KeyedTable
 from tierlake.operators.pairs import co_occurring_pairs
@@ -126,3 +126,10 @@ def test_upsert_of_a_null_key_does_not_double_it(spark, scratch):
     table.merge(rows)
     table.merge(rows)
     assert sorted(map(tuple, table.read().collect()), key=str) == [(1, "b"), (None, "a")]
+
+
+def test_rows_without_an_order_value_are_kept(spark):
+    rows = [(1, None, "only"), (2, None, "late"), (2, 5, "first"), (2, 6, "last")]
+    df = spark.createDataFrame(rows, "k int, at int, v string")
+    assert {r.k: r.v for r in keep_first(df, ["k"], "at").collect()} == {1: "only", 2: "first"}
+    assert {r.k: r.v for r in keep_last(df, ["k"], "at").collect()} == {1: "only", 2: "last"}
