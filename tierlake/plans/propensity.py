@@ -6,7 +6,6 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +56,11 @@ def purchase_propensity(spark: SparkSession, source_dir: str, period: int = 90,
     if examples.isEmpty():
         return customers.select("CustomerKey", "bought", F.lit(0.5).alias("score"))
     model = LogisticRegression(regParam=0.001).fit(examples)
-    scored = model.transform(vectors.transform(customers))
+    # The score is a plain expression: a plan that held the model would also hold
+    # its training summary, and with it the session, which cannot be serialised.
+    logit = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients):
+        logit = logit + F.col(name) * float(weight)
     # Sums of floating-point numbers depend on their order; rounding hides that.
-    score = F.round(vector_to_array("probability")[1], 6)
-    return scored.select("CustomerKey", "bought", score.alias("score"))
+    score = F.round(1 / (1 + F.exp(-logit)), 6)
+    return customers.select("CustomerKey", "bought", score.alias("score"))
