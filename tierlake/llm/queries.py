@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm import (
     collision_search,
+    hyperminhash,
     identifiers,
     licenses,
     likelihood,
@@ -71,6 +72,12 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, sf_dir, "documents"))
 
 
+def shared_shingle_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents linked by steps of at least 85 % of their three-word shingles in
+    common."""
+    return hyperminhash.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that has not seen the
     labels of the held-out third, and its offending sentences."""
