@@ -13,8 +13,7 @@ each other but with one of them, the centre: the one that shares bands with the
 most.  The members' differences from the centre then decide about all pairs.
 Members linked to the centre are connected already.  Any other member can only be
 linked to one that differs from the centre in the same way for the most part, so
-the two have a difference in common, among the first ones in an order that puts
-shingles the centre lacks first.  Only such pairs go on: to an estimate from
+the two have a difference in common, among the rarest of each.  Only such pairs go on: to an estimate from
 their sketches, corrected for registers equal by chance, and then to the
 comparison of the whole sets, which alone makes a link.
 """
@@ -25,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.batches import bounded, keep
@@ -149,35 +148,41 @@ def _stars(nodes: DataFrame) -> DataFrame:
 
 
 def _differences(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each star's member with how many shingles it and the centre do not share
-    (``apart``), whether that makes a link, and the first of these ``shingles``:
-    as many as a pair's common ones must be among."""
+    """Each star's member with the ``shingles`` that it and the centre do not
+    share, their number (``apart``) and whether the two are linked."""
     named = lambda suffix: sets.select(*[F.col(c).alias(c + suffix) for c in sets.columns])
     both = stars.join(named("_c"), F.col("centre") == F.col("set_key_c")).join(sets, "set_key")
-    both = both.withColumn("differing", F.concat(F.array_except("hashes", "hashes_c"), F.array_except("hashes_c", "hashes")))
-    both = both.withColumn("apart", F.size("differing").cast("long"))
+    both = both.withColumn("shingles", F.concat(F.array_except("hashes", "hashes_c"), F.array_except("hashes_c", "hashes")))
+    both = both.withColumn("apart", F.size("shingles").cast("long"))
     linked = (100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n") + F.col("n_c"))
+    return both.select("centre", "set_key", "n", "apart", linked.alias("linked"), "shingles")
+
+
+def _pairs(around: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``u``, ``v``) of members of a star, at least one not linked to the
+    centre, that may have enough differences from it in common.
+
+    Of two sets with ``c`` common ones among ``apart`` each, one is among the
+    first ``apart - c + 1`` in any order; here the rarest come first."""
+    whole = 100 + percent
+    unlinked = around.where("NOT linked").select("centre").distinct()
+    each = around.join(unlinked, "centre", "left_semi").withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shared = each.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("members"))
+    rarest = Window.partitionBy("centre", "set_key").orderBy("members", "shingle")
+    each = each.join(shared, ["centre", "shingle"]).withColumn("place", F.row_number().over(rarest))
     # A link allows (100 - percent) / percent * n differences.  A partner of a
     # member that is not linked has those from the centre in common with it that
     # go beyond; of a linked member's own, more than percent / (100 + percent).
-    common = F.when(linked, F.floor(percent * F.col("apart") / (100 + percent)) + 1).otherwise(
+    least = F.when(F.col("linked"), F.floor(percent * F.col("apart") / whole) + 1).otherwise(
         F.greatest(F.lit(1), F.col("apart") - F.floor((100 - percent) * F.col("n") / percent))
     )
-    first = F.slice("differing", 1, F.greatest(F.lit(0), F.col("apart") - common + 1).cast("int"))
-    return both.select("centre", "set_key", "n", "apart", linked.alias("linked"), first.alias("shingles"))
-
-
-def _pairs(around: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``u``, ``v``) of members of a star, at least one not linked to the
-    centre, that may have enough differences from it in common."""
-    each = around.select("centre", "set_key", "n", "apart", "linked", F.posexplode("shingles").alias("place", "shingle"))
+    each = each.where((F.col("members") > 1) & (F.col("place") + least <= F.col("apart") + 1)).drop("members")
     other = each.select("centre", "shingle", *[F.col(c).alias(c + "_o") for c in ("set_key", "n", "apart", "linked", "place")])
-    whole = 100 + percent
     common = F.ceil((whole * (F.col("apart") + F.col("apart_o")) - (100 - percent) * (F.col("n") + F.col("n_o"))) / (2 * whole))
     return (
         each.where("NOT linked").join(other, ["centre", "shingle"])
         .where(F.when(F.col("linked_o"), F.col("set_key") != F.col("set_key_o")).otherwise(F.col("set_key") < F.col("set_key_o")))
-        .where((F.col("place") + common <= F.col("apart")) & (F.col("place_o") + common <= F.col("apart_o")))
+        .where((F.col("place") + common <= F.col("apart") + 1) & (F.col("place_o") + common <= F.col("apart_o") + 1))
         .select(F.col("set_key").alias("u"), F.col("set_key_o").alias("v")).distinct()
     )
 
