@@ -143,25 +143,17 @@ def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
     assert sorted((r.doc_id or 0, r.text[:2]) for r in kept) == [(0, "b0"), (1, "a0"), (7, "an"), (7, "c0")]
 
 
-def test_crowded_fingerprints_are_linked_like_others(spark):
-    # 300 fingerprints close to one value, so that many share each partition.
+@pytest.mark.parametrize("distance", [1, 2])
+def test_crowded_fingerprints_are_linked_like_others(spark, distance):
+    # 5,000 fingerprints a few bits from one value, so that very many share each
+    # partition, and some far away.
     rng = np.random.default_rng(6)
-    near = {0b1011 << 20}
-    while len(near) < 300:
-        near.add(int(rng.choice(list(near))) ^ (1 << int(rng.integers(0, 24))) ^ (1 << int(rng.integers(0, 24))))
-    nodes = spark.createDataFrame([(f,) for f in near | {1 << 60}], "fp long")
-    links = simhash.links_within(nodes).distinct().collect()
-    assert all((r.u ^ r.v).bit_count() <= 2 for r in links)
-    reached, todo = set(), [min(near)]
-    beside = defaultdict(set)
-    for r in links:
-        beside[r.u].add(r.v)
-        beside[r.v].add(r.u)
-    while todo:
-        if (x := todo.pop()) not in reached:
-            reached.add(x)
-            todo += beside[x]
-    assert reached == near and 1 << 60 not in beside
+    flips = (1 << rng.integers(0, 63, (5_000, 6))) * (rng.random((5_000, 6)) < 0.6)
+    near = np.unique(np.append(np.bitwise_xor.reduce(flips, axis=1) ^ (0b1011 << 20), rng.integers(0, 1 << 62, 50)))
+    links = {(r.u, r.v) for r in simhash.links_within(spark.createDataFrame([(int(f),) for f in near], "fp long"), distance).collect()}
+    apart = np.bitwise_count(near[:, None] ^ near[None, :])
+    expected = {(int(near[i]), int(near[j])) for i, j in zip(*np.nonzero(apart <= distance)) if i < j}
+    assert {tuple(sorted(pair)) for pair in links} == expected
 
 
 def test_toxic_sentences_are_learned_and_located(spark):

@@ -13,10 +13,10 @@ expected, from counts over all fingerprints.  Fingerprints then probe the other
 values of a partition within its threshold, and the whole fingerprints are
 compared.
 
-Equal fingerprints are one node.  A value that so many fingerprints share that
-comparing all of them would cost more than linking them through common
-neighbours is handled that way: two fingerprints are within two bits if and
-only if both lie within one bit of a third value.
+Equal fingerprints are one node.  Where more fingerprints meet at a value than
+are worth comparing with each other, the principle is applied again to the bits
+outside that partition: split into one part more than bits may differ, one part
+agrees in full.  That goes on until few meet at each value.
 """
 
 from __future__ import annotations
@@ -157,10 +157,37 @@ def _apart(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def _links_in_crowds(meeting: DataFrame, distance: int) -> DataFrame:
+    """Pairs within ``distance`` of the fingerprints ``v`` that meet at the same
+    ``value``, where they have all but the bits ``free`` in common."""
+    found = None
+    while True:
+        masks = [row[0] for row in meeting.select("free").distinct().collect()]
+        pieces = []
+        for mask in masks:
+            bits = [b for b in range(BITS) if mask >> b & 1]
+            parts = [_mask(bits[i :: distance + 1]) for i in range(distance + 1)]
+            pieces += [(mask, part, mask ^ part) for part in parts]
+        pieces = meeting.sparkSession.createDataFrame(pieces, "free long, part long, rest long")
+        meeting = meeting.join(F.broadcast(pieces), "free").select(
+            "v", F.col("rest").alias("free"), F.xxhash64("value", "part", F.col("v").bitwiseAND(F.col("part"))).alias("value")
+        )
+        sizes = meeting.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        meeting = keep(meeting.join(sizes, "value"), "fingerprints")
+        # With so few bits left there is nothing to split any more.
+        many = (F.col("n") > BITS) & (F.bit_count("free") > distance)
+        few = meeting.where(~many)
+        near = few.join(few.select("value", F.col("v").alias("u")), "value")
+        near = near.where((F.col("u") < F.col("v")) & (_apart("u", "v") <= distance)).select("u", "v")
+        found = near if found is None else found.unionByName(near)
+        meeting = meeting.where(many).select("v", "free", "value")
+        if meeting.isEmpty():
+            return found
+
+
 def links_within(nodes: DataFrame, distance: int = 2) -> DataFrame:
     """Pairs (``u``, ``v``) of distinct fingerprints ``fp`` that differ in at
-    most ``distance`` bits, or of fingerprints linked through such pairs: the
-    components are those of all pairs."""
+    most ``distance`` bits."""
     n = nodes.count()
     parts = min(distance + 2, max(2, round(BITS / max(1.0, log2(n + 1)))))
     both = _agreement(nodes)
@@ -171,31 +198,23 @@ def links_within(nodes: DataFrame, distance: int = 2) -> DataFrame:
         for i, t in enumerate(thresholds) if t >= 0
     ]))
     index = nodes.select("fp", stored.alias("x")).select("fp", "x.*")
-    if distance == 2:
-        # Comparing the members of a value costs one row for each pair; linking
-        # them through neighbours costs one row for each of a member's bits.
-        sizes = index.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n"))
-        crowded = sizes.filter(F.col("n") > BITS)
-        index = index.join(crowded, ["part", "value"], "left_anti")
+    sizes = index.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n"))
+    crowded = keep(sizes.filter(F.col("n") > BITS).select("part", "value"), "fingerprints")
     probes = F.explode(F.array(*[
         F.struct(F.lit(i).alias("part"), F.col("fp").bitwiseAND(F.lit(_mask(groups[i]))).bitwiseXOR(F.lit(m)).alias("value"))
         for i, t in enumerate(thresholds) if t >= 0 for m in _flips(groups[i], t)
     ]))
     probing = nodes.select(F.col("fp").alias("v"), probes.alias("x")).select("v", "x.*")
     near = (
-        probing.join(index.withColumnRenamed("fp", "u"), ["part", "value"])
+        probing.join(index.join(crowded, ["part", "value"], "left_anti").withColumnRenamed("fp", "u"), ["part", "value"])
         .filter((F.col("u") != F.col("v")) & (_apart("u", "v") <= distance))
         .select("u", "v")
     )
-    if distance != 2:
+    if crowded.isEmpty():
         return near
-    # Members and probes of crowded values, each with all values within one bit;
-    # at most BITS + 1 fingerprints meet at any of these.
-    members = probing.join(crowded, ["part", "value"], "left_semi").select("v").distinct()
-    around = F.explode(F.array(*[F.col("v").bitwiseXOR(F.lit(m)) for m in _flips(list(range(BITS)), 1)]))
-    meeting = members.select("v", around.alias("at"))
-    least = meeting.groupBy("at").agg(F.min("v").alias("u"), F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    return near.unionByName(meeting.join(least, "at").filter(F.col("u") != F.col("v")).select("u", "v"))
+    free = F.array(*[F.lit(_mask([b for b in range(BITS) if b not in group])) for group in groups])
+    meeting = probing.join(crowded, ["part", "value"], "left_semi").select("v", free[F.col("part")].alias("free"), F.xxhash64("part", "value").alias("value"))
+    return near.unionByName(_links_in_crowds(meeting, distance))
 
 
 def near_duplicates(
