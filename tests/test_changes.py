@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierlake.plans import changes
-from tierlake.plans.lake import refresh_lake
+from tierlake.plans.lake import LakeRunStopped, build_generation, refresh_lake, serve_generation
 from tierlake.sources.csv import read_csv
 from tierlake.sources.manifest import SourceFolder
-from tierlake.tables import read_table
+from tierlake.tables import RAW_TABLES, read_table, table_path
 
 
 def test_row_changes_count_repeats_and_nulls(spark):
@@ -29,7 +29,7 @@ def test_erasure_stopped_midway_is_finished_by_the_next_call(spark, small_dir, s
     finish = changes._Folder.replace
 
     def stop_in_silver(folder, log):
-        if folder.name.startswith("silver/sales/"):
+        if folder.name.endswith("/sales"):
             spark.createDataFrame([], folder.read().schema).write.mode("overwrite").parquet(folder.path)
             raise RuntimeError("stopped")  # the folder's rows are gone, its copy is not back yet
         finish(folder, log)
@@ -48,3 +48,28 @@ def test_erasure_stopped_midway_is_finished_by_the_next_call(spark, small_dir, s
         bronze = read_csv(spark, f"{scratch}/bronze/{entry.p_sink_folder}")
         assert "CustomerKey" not in bronze.columns or bronze.where(F.col("CustomerKey") == str(key)).isEmpty()
     assert changes.erase_customers(spark, manifest, sources, scratch, keys) == []
+
+
+def test_readers_keep_the_old_rows_until_a_refresh_is_complete(spark, small_dir, scratch):
+    manifest, sources = read_table(spark, small_dir, "ingest_manifest"), SourceFolder(spark, small_dir)
+    for name in RAW_TABLES:
+        half = read_table(spark, small_dir, name)
+        (half if name == "ingest_manifest" else half.unionAll(half)).write.parquet(table_path(f"{scratch}/doubled", name))
+    refresh_lake(spark, manifest, sources, scratch)
+    old = spark.table("gold.returns").count()
+    with pytest.raises(LakeRunStopped):
+        build_generation(spark, manifest, SourceFolder(spark, f"{scratch}/doubled"), scratch, stop_after=13)
+    assert spark.table("gold.returns").count() == old
+    generation = build_generation(spark, manifest, SourceFolder(spark, f"{scratch}/doubled"), scratch)
+    begun = spark.table("gold.returns")
+    assert begun.count() == old
+    serve_generation(spark, scratch, generation)
+    assert begun.count() == old and spark.table("gold.returns").count() == 2 * old
+
+
+def test_missing_rows_count_repeats_and_nulls(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "k INT, v STRING")
+    states = {"old": table((1, None), (1, None), (2, "a")), "new": table((3, "b"))}
+    reads = {"first": table((1, None), (2, "a")), "second": states["new"]}
+    found = {r.moment: (r.rows, r.old_missing, r.new_missing) for r in changes.missing_rows(reads, states).collect()}
+    assert found == {"first": (2, 1, 1), "second": (1, 3, 0)}

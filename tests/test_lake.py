@@ -12,6 +12,7 @@ from tierlake.plans.curation import curate_sales
 from tierlake.sources.csv import read_csv, write_csv
 from tierlake.sources.extracts import HeaderDrift, consolidate, header_report
 from tierlake.sources.manifest import ManifestError, SourceFolder, land
+from tierlake.sources.generations import Generations
 from tierlake.sources.parquet import SchemaMismatch, read_parquet, write_load, write_parquet
 from tierlake.sources.views import create_schema, create_view
 from tierlake.streaming import jobs
@@ -125,7 +126,7 @@ def test_lake_resumes_after_stop_and_partial_write(spark, small_dir, scratch):
         lake.refresh_lake(spark, manifest, sources, root, stop_after=11)
     # A stopped silver write leaves files but no record.
     lines = spark.read.parquet(small_dir + "/order_lines.parquet").where("source_file = 'order_lines_2021.csv'")
-    write_load(curate_sales(lines.limit(5)), root + "/silver/sales", "order_lines_2021.csv")
+    curate_sales(lines.limit(5)).write.mode("append").parquet(Generations(spark, root).folder("sales", "refresh-a"))
     first = sorted(map(tuple, lake.refresh_lake(spark, manifest, sources, root).collect()))
     again = sorted(map(tuple, lake.refresh_lake(spark, manifest, sources, root).collect()))
     assert first == again
@@ -235,15 +236,17 @@ def test_all_writers_of_silver_sales_share_one_folder(spark, small_dir, scratch)
     write_csv(held, scratch + "/bronze/2021")
     arrived = [("order_lines_2021.csv", scratch + "/bronze/2021"), ("order_lines_2024.csv", scratch + "/bronze/2024")]
     assert len(lake.load_new_extracts(spark, arrived, silver, scratch + "/log")) == 2
-    # Two streams, each with its own checkpoint.
-    lines.limit(3).write.parquet(scratch + "/incoming")
+    # Two streams, each with its own checkpoint, bring lines extracted later than the
+    # lake's, and one that it holds already.
+    latest = F.col("extracted_at") + F.expr("INTERVAL 3 YEARS")
+    lines.limit(3).withColumn("extracted_at", latest).unionAll(lines.limit(1)).write.parquet(scratch + "/incoming")
     for number in (1, 2):
         stream = jobs.read_arrivals(spark, scratch + "/incoming", "order_lines")
         jobs.land_sales_stream(stream, silver, f"{scratch}/checkpoint-{number}").awaitTermination()
     served = spark.table("gold.sales")
     assert served.columns == curate_sales(lines).columns
     assert served.count() == first + 1 + 6
-    # Another run replaces its own loads only.
+    # Another refresh leaves what only others brought.
     lake.refresh_lake(spark, manifest, SourceFolder(spark, small_dir), root)
     assert spark.table("gold.sales").count() == first + 1 + 6
 

@@ -14,8 +14,9 @@ from tierlake.plans.curation import SPEC_BY_NAME
 from tierlake.plans.lake import LakeLog, open_lake, refresh_lake
 from tierlake.session import workspace
 from tierlake.sources.csv import read_csv, write_csv
-from tierlake.sources.manifest import CsvSourceFolder, SourceFolder, plan_entries, run_concurrently
-from tierlake.sources.parquet import LOAD
+from tierlake.sources.generations import NAMES
+from tierlake.sources.manifest import CsvSourceFolder, SourceFolder, plan_entries
+from tierlake.sources.parquet import LOAD, stored_schema
 from tierlake.tables import read_table
 
 
@@ -61,18 +62,36 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return copies.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name) for name, n in totals.items()])
 
 
+def missing_rows(reads: dict[str, DataFrame], states: dict[str, DataFrame]) -> DataFrame:
+    """One row per read: its name as ``moment``, its ``rows`` and, for each state of
+    the table, ``<state>_missing``, how many of its rows the read lacks.  Repeats
+    count and NULL equals NULL.  All are compared in one aggregation."""
+    every = {**{f"_read_{name}": df for name, df in reads.items()}, **{f"_state_{name}": df for name, df in states.items()}}
+    columns = next(iter(every.values())).columns
+    tagged = reduce(DataFrame.unionByName, [
+        df.select("*", *[F.lit(int(other == name)).alias(other) for other in every]) for name, df in every.items()
+    ])
+    copies = tagged.groupBy(*columns).agg(*[F.sum(name).alias(name) for name in every])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    lacks = lambda read, state: F.greatest(F.col(f"_state_{state}") - F.col(f"_read_{read}"), F.lit(0))
+    totals = copies.agg(*[
+        F.struct(total(F.col(f"_read_{r}")).alias("rows"), *[total(lacks(r, s)).alias(f"{s}_missing") for s in states]).alias(r)
+        for r in reads
+    ])
+    rows = F.explode(F.array(*[F.struct(F.lit(r).alias("moment"), F.col(r).alias("_t")) for r in reads]))
+    return totals.select(rows.alias("_r")).select("_r.moment", "_r._t.*")
+
+
 def refresh_with_changes(
     spark: SparkSession, manifest: DataFrame, sources: SourceFolder | CsvSourceFolder, lake_root: str
 ) -> DataFrame:
     """Refresh a finished lake and report, per gold view, its rows before and
-    after and how many were added and removed (repeats count).  The rows before
-    are copied aside first, as the refresh replaces them."""
-    aside = workspace(spark, "before-refresh")
-    views = open_lake(spark, lake_root)
-    run_concurrently([lambda v=v: spark.table(v).write.parquet(f"{aside}/{v}") for v in views], 8)
+    after and how many were added and removed (repeats count)."""
+    # Reads planned before the refresh go on with the rows of that time.
+    before = {view: spark.table(view) for view in open_lake(spark, lake_root)}
     refresh_lake(spark, manifest, sources, lake_root)
     return reduce(DataFrame.unionByName, [
-        row_changes(spark.read.parquet(f"{aside}/{v}"), spark.table(v)).select(F.lit(v).alias("view_name"), "*") for v in views
+        row_changes(old, spark.table(view)).select(F.lit(view).alias("view_name"), "*") for view, old in before.items()
     ])
 
 
@@ -135,9 +154,11 @@ def erase_customers(
     customers, sales = SPEC_BY_NAME["customers"], SPEC_BY_NAME["sales"]
     held = [e for e in plan_entries(manifest, sources) if e.table in (customers.source, sales.source)]
     loads = spark.read.parquet(f"{root}/silver/{sales.silver}").select(LOAD).distinct().collect()
+    # Both generations, as the one not served still holds the rows of earlier days.
+    tables = [f"silver/{generation}/{spec.silver}" for generation in NAMES for spec in (customers, sales)]
     names = [
         *[f"bronze/{e.sink_folder}" for e in held],
-        f"silver/{customers.silver}",
+        *[name for name in tables if stored_schema(spark, f"{root}/{name}") is not None],
         *[f"silver/{sales.silver}/{LOAD}={quote(r[0], safe='')}" for r in loads],
     ]
     return [name for name in names if _Folder(spark, root, name).erase(keys, log)]

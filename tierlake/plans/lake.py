@@ -3,8 +3,12 @@
 Layout of a lake root::
 
     <root>/bronze/<sink folder>/   CSV, one folder per manifest entry
-    <root>/silver/<table>/         Parquet, one folder per curated table; sales
-                                   in loads, one per extract or stream batch
+    <root>/silver/refresh-a/<table>/, refresh-b/
+                                   Parquet, one folder per curated table; refreshes
+                                   write the two generations in turn
+    <root>/silver/sales/           sales that extracts added later and streams
+                                   bring, one load each
+    <root>/_served/                which generation is served
     <root>/_lake_log/              JSON records of completed steps
 
 Gold is a schema of catalog views over the silver folders.
@@ -24,6 +28,7 @@ from tierlake.plans.curation import RETAIL_TABLES, SPEC_BY_NAME, TableSpec, cura
 from tierlake.session import workspace
 from tierlake.sources.csv import read_csv
 from tierlake.sources.extracts import check_headers, consolidate, header_report
+from tierlake.sources.generations import Generations
 from tierlake.sources.manifest import (
     CsvSourceFolder,
     Entry,
@@ -34,7 +39,7 @@ from tierlake.sources.manifest import (
     run_concurrently,
 )
 from tierlake.sources.parquet import SchemaMismatch, read_parquet, stored_schema, write_load, write_parquet
-from tierlake.sources.views import create_schema, create_view
+from tierlake.sources.views import create_query_view, create_schema, create_view
 from tierlake.tables import SCHEMAS, read_table
 
 LAYERS = ("source", "bronze", "silver", "gold")
@@ -334,12 +339,13 @@ def publish_views(
 def open_lake(
     spark: SparkSession, lake_root: str, tables: Sequence[TableSpec] = RETAIL_TABLES, view_schema: str = "gold"
 ) -> list[str]:
-    """Publish the gold views of a lake that an earlier session filled, and
-    return their names.  Tables without a silver folder yet get no view."""
+    """Publish the gold views of a lake from its root folder alone, and return
+    their names.  Tables without silver rows yet get no view."""
     root = lake_root.rstrip("/")
-    folders = {spec.view: f"{root}/silver/{spec.silver}" for spec in tables if spec.view}
-    filled = {view: folder for view, folder in folders.items() if stored_schema(spark, folder) is not None}
-    return publish_views(spark, filled, view_schema, f"{root}/{view_schema}.db")
+    silver = Generations(spark, root)
+    create_schema(spark, view_schema, f"{root}/{view_schema}.db")
+    queries = {spec.view: silver.query(spec.silver) for spec in tables if spec.view}
+    return [create_query_view(spark, view, query, view_schema) for view, query in queries.items() if query]
 
 
 def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,35 +419,22 @@ class LakeLog:
             .coalesce(1).write.mode("overwrite").json(f"{self.path}/{layer}__{name}")
 
 
-def refresh_lake(
+def build_generation(
     spark: SparkSession,
     manifest: DataFrame,
     sources: SourceFolder | CsvSourceFolder,
     lake_root: str,
     tables: Sequence[TableSpec] = RETAIL_TABLES,
-    view_schema: str = "gold",
     stop_after: int | None = None,
     workers: int = 8,
     bronze_compression: str | None = None,
-) -> DataFrame:
-    """Run the lake: manifest to bronze, bronze to silver, silver to gold.
-
-    Every bronze and silver step is recorded in the lake log once its data is
-    committed, and skipped if the run is interrupted and started again.  After
-    a finished run the next one loads all sources anew.  A step that was
-    stopped midway has no record, so the next run writes it again with
-    ``overwrite`` and the folder ends with exactly one copy.  Sales are written
-    in one load per extract; loads that other writers added stay and count in
-    silver and gold.  Views are recreated on every run.  ``stop_after`` ends the run cleanly after that
-    many steps (raising ``LakeRunStopped``), for runs split over several
-    maintenance windows.  Independent steps of one layer run up to
-    ``workers`` at a time.  ``bronze_compression`` (for example ``"gzip"``)
-    compresses the landed CSV part files.
-
-    Returns row counts per table and layer (source, bronze, silver, gold).
-    """
+) -> str:
+    """Load all sources into bronze and from there into the silver generation
+    that is not served, and return its name.  What the views serve does not
+    change.  See ``refresh_lake``, which also serves the result."""
     root = lake_root.rstrip("/")
-    bronze, silver = f"{root}/bronze", f"{root}/silver"
+    bronze, silver = f"{root}/bronze", Generations(spark, root)
+    generation = silver.next()
     log = LakeLog(spark, f"{root}/_lake_log")
     done = log.completed()
     entries = plan_entries(manifest, sources)  # validated before any write
@@ -458,55 +451,83 @@ def refresh_lake(
     def land_step(entry: Entry) -> None:
         rows = land_entry(sources, entry, bronze, bronze_compression)
         log.record("bronze", entry.sink_folder, entry.table, rows)
-        done[("bronze", entry.sink_folder)] = (entry.table, rows)
 
     def silver_step(spec: TableSpec) -> None:
-        loaded, folder = read_bronze(spark, entries, bronze, spec.source, sources.schema_of(spec.source)), f"{silver}/{spec.silver}"
-        if spec.in_loads:
-            # Types come from all extracts together, so that every load has the same.
-            rows = sum(
-                write_counted(
-                    spec.curate(read_csv(spark, extract, schema=loaded.schema)),
-                    lambda df, name=name: write_load(df, folder, name),
-                )
-                for name, extract in _extracts(entries, bronze, spec.source)
-            )
-        else:
-            rows = write_counted(spec.curate(loaded), lambda df: write_parquet(df, folder, mode="overwrite"))
-        log.record("silver", spec.name, spec.source, rows)
-        done[("silver", spec.name)] = (spec.source, rows)
+        loaded = read_bronze(spark, entries, bronze, spec.source, sources.schema_of(spec.source))
+        folder = silver.folder(spec.silver, generation)
+        rows = write_counted(spec.curate(loaded), lambda df: write_parquet(df, folder, mode="overwrite"))
+        log.record("silver", f"{spec.name}-{generation}", spec.source, rows)
 
     pending, short = take([e for e in entries if ("bronze", e.sink_folder) not in done])
     run_concurrently([lambda e=e: land_step(e) for e in pending], workers)
     if short:
         raise LakeRunStopped("step budget used up; rerun to continue")
     # A table without silver folder (the categories) is only loaded when used.
-    todo, short = take([s for s in tables if s.silver is not None and ("silver", s.name) not in done])
+    todo, short = take([s for s in tables if s.silver is not None and ("silver", f"{s.name}-{generation}") not in done])
     run_concurrently([lambda s=s: silver_step(s) for s in todo], workers)
     if short:
         raise LakeRunStopped("step budget used up; rerun to continue")
+    return generation
 
-    views = publish_views(
-        spark,
-        {spec.view: f"{silver}/{spec.silver}" for spec in tables if spec.view},
-        view_schema,
-        f"{root}/{view_schema}.db",
-    )
-    viewed = [s for s in tables if s.view]
-    gold = run_concurrently([lambda v=v: spark.table(v).count() for v in views], workers)
-    source = run_concurrently(
-        [lambda s=s: sources.read_table(s.source).count() for s in tables], workers
-    )
-    counts = [(spec.name, "gold", n) for spec, n in zip(viewed, gold)]
-    stored = lambda spec: read_bronze(spark, entries, bronze, spec.source, sources.schema_of(spec.source)).count()
-    bronze_rows = run_concurrently([lambda s=s: stored(s) for s in tables], workers)
+
+def serve_generation(
+    spark: SparkSession, lake_root: str, generation: str, tables: Sequence[TableSpec] = RETAIL_TABLES, view_schema: str = "gold"
+) -> list[str]:
+    """Let the gold views serve a finished silver generation, and return their names."""
+    silver = Generations(spark, lake_root)
+    shared = [spec.silver for spec in tables if spec.in_loads]
+    for table in shared:
+        silver.share(table, generation)
+    silver.serve(generation, shared)
+    views = open_lake(spark, lake_root, tables, view_schema)
+    LakeLog(spark, f"{lake_root.rstrip('/')}/_lake_log").record("run", "finished", "", 0)
+    return views
+
+
+def refresh_lake(
+    spark: SparkSession,
+    manifest: DataFrame,
+    sources: SourceFolder | CsvSourceFolder,
+    lake_root: str,
+    tables: Sequence[TableSpec] = RETAIL_TABLES,
+    view_schema: str = "gold",
+    stop_after: int | None = None,
+    workers: int = 8,
+    bronze_compression: str | None = None,
+) -> DataFrame:
+    """Run the lake: manifest to bronze, bronze to silver, silver to gold.
+
+    Every bronze and silver step is recorded in the lake log once its data is
+    committed, and skipped if the run is interrupted and started again.  After
+    a finished run the next one loads all sources anew.  A step that was
+    stopped midway has no record, so the next run writes it again with
+    ``overwrite`` and the folder ends with exactly one copy.
+
+    Readers of the gold views get the rows from before until all of silver is
+    written, then the new ones; a read that began before can finish.  Rows that
+    added extracts and streams brought stay, unless their extract now holds them
+    too.  ``stop_after`` ends the run cleanly after that many steps (raising
+    ``LakeRunStopped``), for runs split over several maintenance windows.
+    Independent steps of one layer run up to ``workers`` at a time.
+    ``bronze_compression`` (for example ``"gzip"``) compresses the landed CSV
+    part files.
+
+    Returns row counts per table and layer (source, bronze, silver, gold).
+    """
+    generation = build_generation(spark, manifest, sources, lake_root, tables, stop_after, workers, bronze_compression)
+    views = serve_generation(spark, lake_root, generation, tables, view_schema)
+
+    bronze, silver = f"{lake_root.rstrip('/')}/bronze", Generations(spark, lake_root)
+    entries = plan_entries(manifest, sources)
     folders = [s for s in tables if s.silver is not None]
-    silver_rows = run_concurrently([lambda s=s: read_parquet(spark, f"{silver}/{s.silver}").count() for s in folders], workers)
-    counts += [(spec.name, "source", n) for spec, n in zip(tables, source)]
-    counts += [(spec.name, "bronze", n) for spec, n in zip(tables, bronze_rows)]
-    counts += [(spec.name, "silver", n) for spec, n in zip(folders, silver_rows)]
-    log.record("run", "finished", "", 0)
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    parts = (
+        [(spec.name, "source", lambda s=spec: sources.read_table(s.source)) for spec in tables]
+        + [(s.name, "bronze", lambda s=s: read_bronze(spark, entries, bronze, s.source, sources.schema_of(s.source))) for s in tables]
+        + [(s.name, "silver", lambda s=s: spark.sql(silver.query(s.silver))) for s in folders]
+        + [(spec.name, "gold", lambda v=view: spark.table(v)) for spec, view in zip([s for s in tables if s.view], views)]
+    )
+    rows = run_concurrently([lambda read=read: read().count() for _, _, read in parts], workers)
+    return spark.createDataFrame([(name, layer, n) for (name, layer, _), n in zip(parts, rows)], COUNTS_SCHEMA)
 
 
 def lake_status(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -590,7 +611,7 @@ def silver_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
             continue
         source = read_table(spark, source_dir, spec.source)
         kept = [c for c in source.columns if c not in spec.replaces]
-        silver = read_parquet(spark, f"{root}/silver/{spec.silver}")
+        silver = spark.sql(Generations(spark, root).query(spec.silver))
         parts.append(value_differences(source, silver, kept, spec.name))
     out = parts[0]
     for p in parts[1:]:

@@ -26,10 +26,14 @@ def create_view(spark: SparkSession, name: str, path: str, schema: str = "gold")
     later are visible, and a filter or column list on the view is pushed into
     the Parquet scan.  The names of loads are left out.  A missing folder fails
     here, at creation."""
-    full = f"{_quote(schema)}.{_quote(name)}"
     target = "parquet.`" + path.replace("`", "``") + "`"
     columns = f"* EXCEPT ({LOAD})" if LOAD in spark.read.parquet(path).columns else "*"
-    spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT {columns} FROM {target}")
+    return create_query_view(spark, name, f"SELECT {columns} FROM {target}", schema)
+
+
+def create_query_view(spark: SparkSession, name: str, query: str, schema: str = "gold") -> str:
+    """Create or replace ``schema.name`` as the SQL ``query``, in one step."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(schema)}.{_quote(name)} AS {query}")
     return f"{schema}.{name}"
 
 
