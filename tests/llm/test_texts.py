@@ -29,8 +29,10 @@ def test_packing_is_an_exact_round_trip(spark, folder):
 
     rng = np.random.default_rng(1)
     texts = ODD + [" ".join(rng.choice(["lorem", "ipsum,", "it's", "x\n y"], n)) for n in rng.integers(1, 900, 60)]
+    texts += ["a <|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext|>", "<|endoftext| >"]
     docs = table(spark, texts + ["one"])
-    rows = packing.pack_documents(docs, packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")).collect()
+    special = packing.read_special_tokens(f"{folder}/byte_bpe_50k.json")
+    rows = packing.pack_documents(docs, packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken"), special=special).collect()
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:

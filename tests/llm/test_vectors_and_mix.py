@@ -59,6 +59,14 @@ def test_threshold_search_is_exact(vectors):
         assert rows[q] == [(5001 if i == 3000 else int(i), int(score[i])) for i in best]
 
 
+def test_large_and_empty_vectors_take_part_or_not(spark):
+    # Whole 64ths whose products are beyond what doubles tell apart.
+    rows = [(0, [2.0**24, 1 / 64]), (1, [2.0**24, 0.0]), (2, [2.0**24, 1 / 64]), (3, [2.0**24, 2 / 64]), (4, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = threshold_search.largest_products(table, F.col("id") % 4 == 0, 3).collect()
+    assert [(r.vec_id, r.score) for r in sorted(found)] == [(3, 2**60 + 2), (2, 2**60 + 1), (1, 2**60)]
+
+
 def test_searches_of_few_or_no_vectors(spark, vectors):
     few = spark.createDataFrame([(0, [1.0, 2.0], "", ""), (1, [2.0, 1.0], "", "")], VECTORS)
     for search in (collision_search.nearest_by_collisions, threshold_search.largest_products):

@@ -18,6 +18,7 @@ Each task packs the documents it reads; no text is shuffled.
 from __future__ import annotations
 
 import base64
+import json
 import re
 import uuid
 from array import array
@@ -48,19 +49,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Texts that are one token wherever they occur, with their ids, from a
+    tokenizer's JSON file."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Encoder(dict):
     """Token ids of texts, as unsigned 32-bit little-endian bytes.
 
     The ids of a word do not depend on its neighbours, and most words of a
     corpus recur, so each word's ids are kept (up to ``MOST_WORDS`` words) and
-    a text's ids are joined from those.  Text that looks like a special token
-    is ordinary text.
+    a text's ids are joined from those.  ``special`` texts are tokens of their
+    own; what stands before and after one is encoded by itself.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
         import tiktoken
 
         super().__init__()
+        self.special = {text: array("I", [token]).tobytes() for text, token in special.items()}
+        longest_first = sorted(map(re.escape, special), key=len, reverse=True)
+        self.cuts = re.compile(f"({'|'.join(longest_first)})" if special else r"(?!)")
         self.encode = tiktoken.Encoding(
             "ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
@@ -72,7 +83,10 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, WORDS.findall(text)))
+        plain = lambda part: b"".join(map(self.__getitem__, WORDS.findall(part)))
+        if not self.cuts.search(text):
+            return plain(text)
+        return b"".join(self.special[part] if part in self.special else plain(part) for part in self.cuts.split(text))
 
 
 # The encoder of the last broadcast vocabulary: a worker process that runs
@@ -80,10 +94,10 @@ class Encoder(dict):
 _encoders: dict[int, Encoder] = {}
 
 
-def _encoder(key: int, ranks: dict[bytes, int]) -> Encoder:
+def _encoder(key: int, ranks: dict[bytes, int], special: dict[str, int]) -> Encoder:
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = Encoder(ranks)
+        _encoders[key] = Encoder(ranks, special)
     return _encoders[key]
 
 
@@ -162,24 +176,25 @@ class Steps:
 def pack_documents(
     docs: DataFrame, ranks: dict[bytes, int], end_id: int = 0, tiers: tuple[int, ...] = TIERS,
     groups: int = 8, step_tokens: int = 1 << 16, batch_bytes: int = 8 << 20,
-    id_col: str = "doc_id", text_col: str = "text",
+    id_col: str = "doc_id", text_col: str = "text", special: dict[str, int] | None = None,
 ) -> DataFrame:
     """One row per piece of a document: its id, ``start`` in the document,
     ``length``, ``ids`` (unsigned 32-bit little-endian token ids),
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, ``tier``
     (the sequence's context length), ``step`` and ``step_group``.
 
-    Each token lies in exactly one piece.  A NULL or empty text is the end
+    ``special`` gives texts that are one token and their ids; without it they are
+    text like any other.  Each token lies in exactly one piece.  A NULL or empty text is the end
     token alone.  Repeated rows are packed as often as they occur; other
     columns are not read.
     """
-    shared, key = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().int
+    shared, key = docs.sparkSession.sparkContext.broadcast((ranks, special or {})), uuid.uuid4().int
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "tier", "step", "step_group"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(key, shared.value).ids, np.array([end_id], dtype="<u4").tobytes()
+        encode, end = _encoder(key, *shared.value).ids, np.array([end_id], dtype="<u4").tobytes()
         # Task numbers above the lower 40 bits keep sequence ids apart.
         steps = Steps(TaskContext.get().partitionId() << 40, groups, step_tokens)
         for batch in bounded(batches, 1, batch_bytes):

@@ -48,7 +48,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents packed into training sequences of up to 1024 tokens, with a
     checksum of every piece's token ids."""
     ranks = packing.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
-    packed = packing.pack_documents(_table(spark, sf_dir, "documents"), ranks)
+    special = packing.read_special_tokens(vocabulary_file("byte_bpe_50k.json"))
+    packed = packing.pack_documents(_table(spark, sf_dir, "documents"), ranks, special=special)
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
         "tier", "step", "step_group",

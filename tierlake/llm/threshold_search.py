@@ -62,6 +62,20 @@ def threshold_search(
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def whole_number_search(
+    queries: np.ndarray, stored: np.ndarray, k: int, own: np.ndarray, together: int = 16
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``threshold_search``, for products too large for doubles: all vectors are
+    scored in 64-bit whole numbers."""
+    found, stored, places = [], stored.astype(np.int64).T, np.arange(len(stored))
+    for start in range(0, len(queries), together):
+        for query, scores in enumerate(queries[start : start + together].astype(np.int64) @ stored, start):
+            others = places[places != own[query]]
+            best = others[np.lexsort((others, -scores[others]))[:k]]
+            found.append((np.full(len(best), query), best, scores[best]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def largest_products(
     vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
     id_col: str = "vec_id", vector_col: str = "embedding",
@@ -73,16 +87,18 @@ def largest_products(
 
     NULL vectors and those with a NULL or non-finite component take no part;
     ties go to the smaller id.  Rows that repeat an id count as one vector.
-    An empty table has an empty result.  Scores beyond 2**53 fail the job.
+    An empty table has an empty result.  Scores that may be 2**63 or more, which
+    no whole number column holds, fail the job.
     """
 
     def search(query_ids, queries, ids, stored):
         largest = np.abs(queries).max(initial=0) * np.abs(stored).max(initial=0) * stored.shape[1]
-        if largest > EXACT:
-            raise OverflowError(f"inner products of up to {largest:g} are not exact")
+        if largest >= 2.0**63:
+            raise OverflowError(f"inner products of up to {largest:g} are no 64-bit numbers")
         at = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
         own = np.where(ids[at] == query_ids, at, -1)
-        query, vector, score = threshold_search(queries, stored, k, own)
+        exact = threshold_search if largest <= EXACT else whole_number_search
+        query, vector, score = exact(queries, stored, k, own)
         return query, vector, score.astype(np.int64)
 
     whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))

@@ -20,11 +20,11 @@ Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.nda
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``vector`` (of doubles) of the rows with an id and a vector
-    whose components are all finite numbers."""
+    """``id`` and ``vector`` (of doubles) of the rows with an id and a vector of at
+    least one component, all of them finite numbers."""
     values = F.col(vector_col).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.filter(F.col(id_col).isNotNull() & finite).select(
+    return vectors.filter(F.col(id_col).isNotNull() & (F.size(values) > 0) & finite).select(
         F.col(id_col).cast("long").alias("id"), values.alias("vector")
     )
 
