@@ -38,7 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents with their token ids, placed in training sequences."""
-    return packing.pack_documents(docs, packing.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken")))
+    ranks = packing.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
+    special = packing.read_special_tokens(vocabulary_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, ranks, special=special)
 
 
 STAGES = [
