@@ -2,13 +2,14 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tierlake.llm import identifiers, licenses, likelihood, packing, simhash, token_counts, toxicity
+from tierlake.llm import batches, identifiers, licenses, likelihood, packing, simhash, token_counts, toxicity
 
 # "score" and "label" clash with names that the operators use.
 SCHEMA = "doc_id long, text string, score string, label string"
@@ -242,6 +243,43 @@ def test_license_rules(spark):
     assert rows[4].phrases[1].start == 2 and rows[len(cases)].n_words == 0
 
 
+@pytest.mark.parametrize("text, label", [
+    ("GPL v2", "gpl"), ("LGPL", "lgpl"), ("released under GPLv3", "gpl"), ("AGPL-3.0", "agpl"), ("MPL 2.0", "mpl"),
+    ("Apache 2.0", "apache"), ("under the MIT", "mit"), ("SPDX-License-Identifier: BSD-3-Clause", "bsd"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
+])
+def test_license_abbreviations_tags_and_notices(text, label):
+    words = batches.words_of(f"see also {text}, and more")
+    assert {d[2] for d in licenses.detect(words, licenses.signature_rules())} == {label}
+
+
+def test_license_detections_equal_every_rule_tried_on_every_text():
+    rng, rules = np.random.default_rng(5), licenses.signature_rules()
+    pieces = [
+        "licensed under the", "released under", "gnu", "lesser", "general public license", "version 2", "gpl", "gplv3", "mit",
+        "license", "apache", "2 0", "cc by nc", "sa", "4 0", "all rights reserved", "bsd 3 clause", "ünder", "spdx license identifier",
+    ]
+    for _ in range(300):
+        text = " ".join(rng.choice(pieces, rng.integers(0, 14)))
+        found = []
+        for rule in rules:
+            for m in rule.pattern.finditer(text.encode()):
+                first = len(text.encode()[: m.start()].split())
+                found.append((first, first + len(m[0].split()), rule.label, rule.priority, m.start() - m.end(), m.start(), m.end()))
+        kept = []
+        for hit in sorted(set(found), key=lambda h: (-h[3], h[4], h[5], h[6], h[2])):
+            if not any(k[0] <= hit[0] and hit[1] <= k[1] or hit[0] <= k[0] and k[1] <= hit[1] for k in kept):
+                kept.append(hit)
+        assert licenses.detect(batches.words_of(text), rules) == sorted(k[:4] for k in kept), text
+
+
+def test_license_detection_takes_time_in_proportion_to_the_text():
+    words = batches.words_of("licensed under the gnu general public license version 2 and " * 50_000)
+    began = time.perf_counter()
+    assert len(licenses.detect(words, licenses.signature_rules())) == 50_000
+    assert time.perf_counter() - began < 20
+
+
 def test_empty_tables(spark, folder):
     empty = spark.createDataFrame([], SCHEMA)
     ranks = packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken")

@@ -1,8 +1,8 @@
 """License statements found by ordered signature rules.
 
-Every rule is a regular expression over a text's words in normal form (lower
-case, one blank between words), with a label and a priority.  A rule runs only
-if its keyword occurs in the text.  Of two detections, one of which lies inside
+Every rule (``license_rules``) is a regular expression over a text's words in
+normal form (lower case, one blank between words), with a label and a priority.
+A rule runs only if its keyword is one of the text's words.  Of two detections, one of which lies inside
 the other's interval, the rule of higher priority stays; at equal priority the
 longer one does.  So "GNU Lesser General Public License version 3" is reported
 as such and not as several licenses whose names it contains.
@@ -13,117 +13,71 @@ The work is one pass over the texts without a shuffle.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.llm import license_rules
 from tierlake.llm.batches import bounded, words_of
 
 # Phrases that always count, wherever they stand, and the labels they give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Licenses: label, keyword, the name as a pattern over normalised words, and
-# the versions it is published in.
-LICENSES = [
-    ("mit", "mit", r"mit", ()),
-    ("apache", "apache", r"apache(?: software)?", ("1 0", "1 1", "2 0")),
-    ("gpl", "general", r"(?:gnu )?general public", ("1", "2", "3")),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public", ("2 1", "3")),
-    ("agpl", "affero", r"(?:gnu )?affero general public", ("1", "3")),
-    ("gfdl", "documentation", r"(?:gnu )?free documentation", ("1 1", "1 2", "1 3")),
-    ("bsd", "bsd", r"(?:new |revised |simplified |modified )?bsd(?: [0234] clause)?", ()),
-    ("mpl", "mozilla", r"mozilla public", ("1 0", "1 1", "2 0")),
-    ("epl", "eclipse", r"eclipse public", ("1 0", "2 0")),
-    ("cddl", "distribution", r"common development and distribution", ("1 0", "1 1")),
-    ("eupl", "european", r"european union public", ("1 1", "1 2")),
-    ("isc", "isc", r"isc", ()),
-    ("zlib", "zlib", r"zlib(?: libpng)?", ()),
-    ("artistic", "artistic", r"(?:perl )?artistic", ("1 0", "2 0")),
-    ("boost", "boost", r"boost software", ("1 0",)),
-    ("ofl", "font", r"(?:sil )?open font", ("1 0", "1 1")),
-    ("psf", "python", r"python software foundation", ("2",)),
-    ("php", "php", r"php", ("3 0", "3 01")),
-    ("ms-pl", "microsoft", r"microsoft public", ()),
-    ("osl", "open", r"open software", ("1 0", "2 0", "2 1", "3 0")),
-    ("odbl", "database", r"open (?:data commons open )?database", ("1 0",)),
-    ("wtfpl", "want", r"do what the fuck you want to public", ("1", "2")),
-    ("cc-by", "cc", r"cc by", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-sa", "cc", r"cc by sa", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nd", "cc", r"cc by nd", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc", "cc", r"cc by nc", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc-sa", "cc", r"cc by nc sa", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc-nd", "cc", r"cc by nc nd", ("1 0", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by", "creative", r"creative commons attribution", ("2 0", "3 0", "4 0")),
-    ("cc-by-sa", "creative", r"creative commons attribution share ?alike", ("2 0", "3 0", "4 0")),
-    ("cc-by-nc", "creative", r"creative commons attribution non ?commercial", ("2 0", "3 0", "4 0")),
-    ("cc-by-nd", "creative", r"creative commons attribution no ?deriv(?:ative)?s", ("2 0", "3 0", "4 0")),
-    ("cc0", "cc0", r"cc0", ("1 0",)),
-]
-
-# Statements that name no license of the table: label, keyword, pattern, priority.
-STATEMENTS = [
-    ("public-domain", "public", r"(?:released|dedicated|placed|is)(?: in| into| to)? the public domain", 2),
-    ("public-domain", "unencumbered", r"free and unencumbered software released into the public domain", 4),
-    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy", 4),
-    ("isc", "hereby", r"permission to use copy modify and or distribute this software for any purpose", 4),
-    ("bsd", "redistribution", r"redistribution and use in source and binary forms", 4),
-    ("proprietary", "reserved", r"all rights reserved", 1),
-    ("proprietary", "proprietary", r"proprietary and confidential", 2),
-]
-
 # The highest priority of a rule.
 CLEAREST = 5
-# Words one of which every text with a detection contains.
-GATE = (b"licen", b"spdx", b"cc", b"creative", b"public", b"permission", b"redistribution", b"rights", b"proprietary")
 
 
 @dataclass(frozen=True)
 class Rule:
     label: str
-    keyword: str
+    keywords: frozenset[bytes]
     pattern: re.Pattern
     priority: int
 
 
-def _rule(label: str, keyword: str, pattern: str, priority: int) -> Rule:
-    return Rule(label, keyword, re.compile(rf"(?<!\S)(?:{pattern})(?!\S)"), priority)
-
-
-def signature_rules() -> list[Rule]:
-    """All rules, highest priority first: for each license a tag in a source
-    file (5), a grant that names a version (4) or none (3), a name with a
-    version (2) and a bare name (1)."""
-    rules = [_rule(*s) for s in STATEMENTS]
-    grant = r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of the )?"
-    for label, keyword, name, versions in LICENSES:
-        # Short tags such as "cc by" stand without the word "license".
-        full = name if keyword.startswith("cc") else rf"{name} licen[cs]e"
-        rules.append(_rule(label, "spdx", rf"spdx license identifier {label.replace('-', ' ')}(?: \d+)*", 5))
-        for version in versions:
-            rules.append(_rule(label, keyword, rf"{grant}{full}(?: version| v)? {version}", 4))
-            rules.append(_rule(label, keyword, rf"{full}(?: version| v)? {version}", 2))
-        rules.append(_rule(label, keyword, grant + full, 3))
-        rules.append(_rule(label, keyword, full, 1))
+def signature_rules(lines: str = license_rules.RULES) -> list[Rule]:
+    """The rules that ``lines`` state, highest priority first."""
+    rules = []
+    for line in lines.splitlines():
+        if line and not line.startswith("#"):
+            priority, keywords, label, pattern = line.split(" ", 3)
+            for name, fragment in license_rules.FRAGMENTS.items():
+                pattern = pattern.replace(name, fragment)
+            whole = re.compile(rf"(?<!\S)(?:{pattern})(?!\S)".encode())
+            rules.append(Rule(label, frozenset(keywords.encode().split(b"|")), whole, int(priority)))
     return sorted(rules, key=lambda r: -r.priority)
 
 
 def detect(words: list[bytes], rules: list[Rule]) -> list[tuple[int, int, str, int]]:
     """(first word, end word, label, priority) of every detection that no other
     one contains and outranks, in order of place."""
-    text = b" ".join(words).decode()
-    found = []
-    for rule in rules:
-        if rule.keyword in text:
-            found += [(m.start(), m.end(), rule.label, rule.priority) for m in rule.pattern.finditer(text)]
+    present = frozenset().union(*(r.keywords for r in rules)).intersection(words)
+    if not present:
+        return []
+    text = b" ".join(words)
+    found = {
+        (m.start(), m.end(), rule.label, rule.priority)
+        for rule in rules if not present.isdisjoint(rule.keywords) for m in rule.pattern.finditer(text)
+    }
+    # None of the intervals kept so far contains another, so their starts and
+    # their ends rise together, and only the neighbours of a hit can clash.
+    starts: list[int] = []
     kept: list[tuple[int, int, str, int]] = []
-    for hit in sorted(set(found), key=lambda h: (-h[3], h[0] - h[1], h)):
-        if not any(a <= hit[0] and hit[1] <= b or hit[0] <= a and b <= hit[1] for a, b, *_ in kept):
-            kept.append(hit)
-    word = lambda at: text.count(" ", 0, at)
-    return sorted((word(a), word(b) + 1, label, priority) for a, b, label, priority in kept)
+    for hit in sorted(found, key=lambda h: (-h[3], h[0] - h[1], h)):
+        after, behind = bisect_left(starts, hit[0]), bisect_right(starts, hit[0])
+        inside = behind and kept[behind - 1][1] >= hit[1]
+        around = after < len(kept) and kept[after][1] <= hit[1]
+        if not inside and not around:
+            starts.insert(behind, hit[0])
+            kept.insert(behind, hit)
+    blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    word = lambda at: int(np.searchsorted(blanks, at))
+    return [(word(a), word(b) + 1, label, priority) for a, b, label, priority in kept]
 
 
 def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
@@ -151,8 +105,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     and ``detections`` (start, end, label, priority); places count words from
     0, ends are exclusive.
 
-    A NULL text is an empty one, without words or detections; repeated rows
-    give repeated results; other columns are not read.
+    A NULL text is an empty one, without words or detections; a very long text
+    takes time in proportion to its length; repeated rows give repeated results;
+    other columns are not read.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
@@ -163,12 +118,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             counts, phrases, detections = [], [], []
             for text in batch.column(1).to_pylist():
                 words = words_of(text)
-                joined = b" ".join(words)
-                open_gate = any(word in joined for word in GATE)
                 counts.append(len(words))
-                phrases.append([{"start": a, "label": b} for a, b in phrase_places(words)] if open_gate else [])
-                hits = detect(words, rules) if open_gate else []
-                detections.append([dict(zip(("start", "end", "label", "priority"), h)) for h in hits])
+                phrases.append([{"start": a, "label": b} for a, b in phrase_places(words)])
+                detections.append([dict(zip(("start", "end", "label", "priority"), h)) for h in detect(words, rules)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(phrases, pa.list_(PLACE)),
                  pa.array(detections, pa.list_(SPAN))],
