@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tierlake.llm import batches, identifiers, licenses, likelihood, packing, simhash, token_counts, toxicity
 
@@ -243,6 +244,47 @@ def test_license_rules(spark):
     assert rows[4].phrases[1].start == 2 and rows[len(cases)].n_words == 0
 
 
+def test_found_identifiers_lead_to_further_ones(spark):
+    # Made-up people and numbers.  Only the addresses have a known format.
+    texts = [f"please contact ann{i}@example.org today" for i in range(6)]
+    texts += [f"please contact KX{i}7 today" for i in range(3)]
+    texts += [f"her staff number KX{i}7 was noted" for i in range(3)] + ["his staff number QQ-81 was noted"]
+    texts += ["Email: bob@example.org", "we counted about 500 birds", "it lasted 12 days"]
+    found = identifiers.redact_identifiers(table(spark, texts))
+    rows = [r.text for r in found.orderBy("doc_id").collect()]
+    assert rows[6] == "please contact [CONTEXT] today"
+    assert rows[12] == "his staff number [CONTEXT] was noted"
+    assert rows[13:] == ["Email: [EMAIL]", *texts[14:]]
+
+
+def test_redaction_equals_plain_slicing(spark):
+    rng, kinds = np.random.default_rng(8), identifiers.KINDS
+    cases = []
+    for n in [0, 1, 5, 63, 64, 65, 200, 700]:
+        text = "".join(rng.choice(list("ab ü🙂\n"), 3000))
+        starts = sorted(int(x) for x in rng.integers(0, 2990, n))
+        cases.append((text, sorted((a, int(rng.integers(5)), a + int(rng.integers(1, 10))) for a in starts)))
+    schema = "text string, spans array<struct<start: int, kind: int, end: int>>"
+    rows = spark.createDataFrame(cases, schema).select("text", "spans", identifiers.redacted(F.col("text"), F.col("spans")).alias("clean"))
+    for text, spans, clean in rows.collect():
+        expected, at = "", 0
+        for start, kind, end in spans:
+            if start >= at:
+                expected += text[at:start] + f"[{kinds[kind].upper()}]"
+            at = max(at, end)
+        assert clean == expected + text[at:]
+
+
+def test_identifiers_of_a_very_long_text(spark):
+    text = "call +49 30 1234567 or write to a1@example.org, item 77 " * 20_000
+    docs = spark.createDataFrame([(1, text, "x", "y")], "_id long, _text string, other_id string, spans string")
+    began = time.perf_counter()
+    row = identifiers.redact_identifiers(docs, id_col="_id", text_col="_text").first()
+    assert row._text.count("[PHONE]") == row._text.count("[EMAIL]") == 20_000
+    assert (row.other_id, row.spans) == ("x", "y")
+    assert time.perf_counter() - began < 60
+
+
 @pytest.mark.parametrize("text, label", [
     ("GPL v2", "gpl"), ("LGPL", "lgpl"), ("released under GPLv3", "gpl"), ("AGPL-3.0", "agpl"), ("MPL 2.0", "mpl"),
     ("Apache 2.0", "apache"), ("under the MIT", "mit"), ("SPDX-License-Identifier: BSD-3-Clause", "bsd"),

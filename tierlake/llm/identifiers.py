@@ -1,13 +1,13 @@
 """Personal identifiers in texts: known formats, and others by their context.
 
 Formats with a pattern of their own (addresses of mail and of hosts, payment
-cards, phone numbers) are found first.  They are the seeds.  The words in front
-of a seed are a lexical pattern ("reach me at"), and other tokens with digits
-that follow the same words are candidates.  Patterns and tokens form a graph on
-which confidence spreads for a few rounds: a pattern is as reliable as the
-tokens it introduces, a token as reliable as the patterns that introduce it.
-Patterns that end up reliable, and that introduced several different seeds,
-mark every token behind them as an identifier, whatever its format.
+cards, phone numbers) are found first.  They are the seeds.  The words around a
+seed are lexical patterns ("reach me at _"), and other tokens with digits in the
+same place are candidates.  Patterns and tokens form a graph that is scored for a
+few rounds: a pattern is accepted if enough of the tokens in its place are known
+identifiers, and these tokens are trusted as much as the best accepted pattern
+around them.  Tokens that reach high trust count as seeds from then on, so that
+they induce patterns of their own.
 
 Everything is DataFrame functions.  The texts are read once; what is joined and
 aggregated later are the few tokens with digits.
@@ -18,6 +18,8 @@ neither backtracking nor a stack that grows with the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,24 +39,56 @@ CONTEXT = "context"
 KINDS = [*PATTERNS, CONTEXT]
 # A token with a digit or an @ in it.
 TOKEN = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++"
+# Patterns without a word.
+BARE = ("# _", "# # _", "_ #")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, first: Column, combine: Callable[[Column, Column], Column], block: int = 64) -> Column:
+    """For each of ``values`` what ``combine`` makes of ``first`` and all values
+    before it; ``combine`` is a sum or a maximum, or works like these.
+
+    Adding to an array copies it, so that only short ones are built that way:
+    the totals of whole blocks first, then the places within each block.
+    """
+
+    def plain(items: Column, start: Column) -> Column:
+        add = lambda done, item: F.concat(done, F.array(combine(F.element_at(done, -1), item)))
+        return F.slice(F.aggregate(items, F.array(start), add), F.lit(1), F.size(items))
+
+    def blocked(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(items), F.lit(block))
+        blocks = F.transform(starts, lambda at: F.slice(items, at, F.lit(block)))
+        total = lambda b: F.aggregate(F.slice(b, F.lit(2), F.lit(block)), F.get(b, F.lit(0)), lambda x, y: combine(x, y))
+        totals = F.transform(blocks, total)
+        return F.flatten(F.zip_with(blocks, plain(totals, first), plain))
+
+    return _with(values, lambda items: F.when(F.size(items) > block, blocked(items)).otherwise(plain(items, first)))
 
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches in ``text``, leftmost first and without overlaps: ``start``
-    (in characters, from 0), ``end``, ``found`` and ``before``, the text
-    between the match and the one before it."""
+    (in characters, from 0), ``end``, ``found``, and ``before`` and ``after``, the
+    text up to the neighbouring matches."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    pairs = F.zip_with(between, found, lambda b, f: F.struct(b.alias("before"), f.alias("found")))
-    none = F.lit([]).cast("array<struct<start: int, end: int, found: string, before: string>>")
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["before"])
-        end = start + F.length(pair["found"])
-        place = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), pair["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["places"], F.array(place)).alias("places"))
+    def place(pieces: Column) -> Column:
+        sizes = F.transform(pieces, lambda p: F.length(p["before"]) + F.length(p["found"]))
+        return F.zip_with(pieces, running(sizes, F.lit(0), lambda a, b: a + b), lambda p, at: F.struct(
+            (at + F.length(p["before"])).alias("start"), (at + F.length(p["before"]) + F.length(p["found"])).alias("end"),
+            p["found"].alias("found"), p["before"].alias("before"), p["after"].alias("after"),
+        ))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("places")), add, lambda done: done["places"])
+    def pieces(found: Column) -> Column:
+        return _with(F.split(text, pattern, -1), lambda between: F.transform(found, lambda f, i: F.struct(
+            F.get(between, i).alias("before"), f.alias("found"), F.get(between, i + 1).alias("after")
+        )))
+
+    return _with(found, lambda f: _with(pieces(f), place))
 
 
 def _valid(kind: str, found: Column) -> Column:
@@ -89,47 +123,85 @@ def known_formats(text: Column) -> Column:
 
 def _tokens(text: Column) -> Column:
     """Tokens with a digit or an @, without punctuation around them: ``start``,
-    ``end``, ``token`` in lower case, and ``words``, the two words before it in
-    lower case (NULL if there are none between it and the last such token)."""
+    ``end``, ``token`` in lower case, and ``patterns``: the one and the two words
+    before it and the word behind it, in lower case.  Another such token counts
+    as the word #."""
     edge = r"^[^A-Za-z0-9@+]++"
+    word = lambda found: F.when(found == "", "#").otherwise(F.lower(found))
+
+    def patterns(m: Column) -> Column:
+        # The text before a token begins behind another token or at the start.
+        last = word(F.regexp_extract(m["before"], r"(?<!\S)(\S++)\s*+$", 1))
+        two = F.regexp_extract(m["before"], r"(?<!\S)(\S++)\s++\S++\s*+$", 1)
+        behind = word(F.regexp_extract(m["after"], r"^\s*+(\S++)", 1))
+        return F.array(F.concat(last, F.lit(" _")), F.concat_ws(" ", word(two), last, F.lit("_")), F.concat(F.lit("_ "), behind))
 
     def describe(m: Column) -> Column:
         open_at = F.length(m["found"]) - F.length(F.regexp_replace(m["found"], edge, ""))
         token = F.regexp_replace(F.regexp_replace(m["found"], edge, ""), r"[^A-Za-z0-9]++$", "")
-        words = F.regexp_extract(F.right(m["before"], F.lit(80)), r"(\S+\s+\S+)\s+$", 1)
         return F.struct(
             (m["start"] + open_at).alias("start"), (m["start"] + open_at + F.length(token)).alias("end"),
-            F.lower(token).alias("token"), F.nullif(F.lower(F.regexp_replace(words, r"\s+", " ")), F.lit("")).alias("words"),
+            F.lower(token).alias("token"), F.filter(patterns(m), lambda p: ~p.isin(*BARE)).alias("patterns"),
         )
 
     found = F.transform(matches(text, TOKEN), describe)
     return F.filter(found, lambda t: t["end"] > t["start"])
 
 
-def reliable_patterns(occurrences: DataFrame, rounds: int = 3, confidence: float = 0.5, seeds: int = 3) -> DataFrame:
-    """The ``words`` that introduce identifiers, from ``occurrences`` (``words``,
-    ``token``, ``seed``: whether the token has a known format).
+def _seeds(tokens: Column, known: Column) -> Column:
+    """``tokens`` with ``seed``: whether one of the ``known`` spans overlaps it."""
+    far = F.lit(2**31 - 1)
+    events = F.array_sort(F.concat(
+        F.transform(known, lambda k: F.struct(
+            k["start"].alias("at"), F.lit(-1).alias("token"), k["end"].alias("end"))),
+        F.transform(tokens, lambda t, i: F.struct(t["start"].alias("at"), i.alias("token"), t["end"].alias("end"))),
+    ))
+
+    def mark(events: Column) -> Column:
+        # The furthest end of the known spans up to here, and the next one's start.
+        ends = running(F.transform(events, lambda e: F.when(e["token"] < 0, e["end"]).otherwise(0)), F.lit(0), F.greatest)
+        starts = F.transform(F.reverse(events), lambda e: F.when(e["token"] < 0, e["at"]).otherwise(far))
+        following = F.reverse(running(starts, far, F.least))
+        near = F.zip_with(ends, following, lambda e, f: F.struct(e.alias("reach"), f.alias("next")))
+        marked = F.zip_with(events, near, lambda e, n: F.struct(
+            e["token"].alias("token"), ((n["reach"] > e["at"]) | (n["next"] < e["end"])).alias("seed")))
+        # Tokens are in order of place, and so are their events.
+        return F.filter(marked, lambda m: m["token"] >= 0)
+
+    return F.zip_with(tokens, _with(events, mark), lambda t, m: F.struct(
+        t["start"].alias("start"), t["end"].alias("end"), t["token"].alias("token"), t["patterns"].alias("patterns"),
+        m["seed"].alias("seed"),
+    ))
+
+
+def reliable_patterns(
+    occurrences: DataFrame, rounds: int = 4, confidence: float = 0.5, seeds: int = 3, trusted: float = 0.7, one_word: float = 0.8
+) -> DataFrame:
+    """The ``pattern``s that surround identifiers, from ``occurrences``
+    (``pattern``, ``token``, ``seed``: whether the token has a known format).
 
-    A pattern must reach ``confidence`` and introduce at least ``seeds``
-    different seeds.
+    A pattern must reach ``confidence``, or ``one_word`` if it has a single word,
+    and surround at least ``seeds`` different tokens that are seeds or have
+    reached the trust ``trusted`` in an earlier round.
     """
     edges = keep(
-        occurrences.groupBy("words", "token").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "patterns"
+        occurrences.groupBy("pattern", "token").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "patterns"
     )
     # A token's weight is the logarithm of its count, so that one that is
     # repeated very often doesn't decide alone.
-    weight, enough = F.log1p(F.col("n").cast("double")), F.col("seeds") >= seeds
-    tokens = edges.groupBy("token").agg(F.max("seed").cast("double").alias("trust"))
+    weight = F.log1p(F.col("n").cast("double"))
+    least = F.when(F.size(F.split("pattern", " ")) > 2, confidence).otherwise(one_word)
+    tokens = edges.filter("seed").select("token", F.lit(1.0).alias("trust")).distinct()
     for _ in range(rounds):
-        patterns = edges.join(tokens, "token").groupBy("words").agg(
-            (F.sum(weight * F.col("trust")) / F.sum(weight)).alias("confidence"), F.count_if("seed").alias("seeds")
-        )
-        patterns = keep(patterns, "patterns")
-        trust = patterns.select("words", F.when(enough, F.col("confidence")).otherwise(0.0).alias("trust"))
-        tokens = edges.join(trust, "words").groupBy("token").agg(
-            F.greatest(F.max(F.col("seed").cast("double")), F.max("trust")).alias("trust")
+        trust = F.coalesce(F.col("trust"), F.lit(0.0))
+        patterns = edges.join(tokens, "token", "left").groupBy("pattern").agg(
+            (F.sum(weight * trust) / F.sum(weight)).alias("confidence"), F.count_if(trust >= trusted).alias("seeds")
         )
-    return patterns.filter((F.col("confidence") >= confidence) & enough).select("words", "confidence")
+        patterns = keep(patterns.filter((F.col("confidence") >= least) & (F.col("seeds") >= seeds)), "patterns")
+        tokens = edges.join(patterns.select("pattern", "confidence"), "pattern", "left").groupBy("token").agg(
+            F.greatest(F.max(F.col("seed").cast("double")), F.max("confidence")).alias("trust")
+        ).filter("trust > 0")
+    return patterns.select("pattern", "confidence")
 
 
 def find_identifiers(
@@ -138,8 +210,9 @@ def find_identifiers(
     """One row per document: its id, ``text_hash``, and ``spans`` (``start``,
     ``kind`` as a number in ``KINDS``, ``end``) in order of place and kind.
 
-    A NULL text is an empty one, without spans.  Repeated rows give repeated
-    results; other columns are not read.
+    A NULL text is an empty one, without spans.  A very long text takes little
+    more time than its share of the corpus.  Repeated rows give repeated results;
+    other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     read = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
@@ -151,15 +224,14 @@ def find_identifiers(
         ),
         "identifiers",
     )
-    overlaps = F.exists("base", lambda b: (b["start"] < F.col("t.end")) & (b["end"] > F.col("t.start")))
-    near = found.select("id", "text_hash", "base", F.explode("tokens").alias("t")).filter("t.words IS NOT NULL")
-    near = near.select("id", "text_hash", "t.*", overlaps.alias("seed"))
+    near = found.select("id", "text_hash", F.explode(_seeds(F.col("tokens"), F.col("base"))).alias("t"))
+    near = near.select("id", "text_hash", "t.start", "t.end", "t.token", "t.seed", F.explode("t.patterns").alias("pattern"))
     patterns = reliable_patterns(near, confidence=confidence, seeds=seeds)
     span = F.struct("start", F.lit(KINDS.index(CONTEXT)).alias("kind"), "end")
-    unseen = near.filter(~F.col("seed")).join(patterns, "words").groupBy("id", "text_hash").agg(F.collect_set(span).alias("more"))
-    unseen = unseen.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "more")
+    unseen = near.filter(~F.col("seed")).join(patterns, "pattern").groupBy("id", "text_hash").agg(F.collect_set(span).alias("more"))
+    unseen = unseen.select(F.col("id").alias("other_id"), F.col("text_hash").alias("other_hash"), "more")
     none = F.lit([]).cast("array<struct<start: int, kind: int, end: int>>")
-    joined = found.join(unseen, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    joined = found.join(unseen, F.col("id").eqNullSafe(F.col("other_id")) & (F.col("text_hash") == F.col("other_hash")), "left")
     spans = F.array_sort(F.concat(F.coalesce("base", none), F.coalesce("more", none)))
     return joined.select(F.col("id").alias(id_col), "text_hash", spans.alias("spans"))
 
@@ -172,19 +244,27 @@ def describe_spans(spans: Column) -> Column:
     )
 
 
-def redacted(text: Column, spans: Column) -> Column:
+def redacted(text: Column, spans: Column, block: int = 1024) -> Column:
     """``text`` with each of ``spans`` replaced by its kind in brackets;
     overlapping spans become one, named after the first."""
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    # Where the text goes on behind the first i spans.
-    behind = lambda i: F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda s: s["end"])), F.lit(0))
 
-    def part(span: Column, i: Column) -> Column:
-        kept = F.substring(text, behind(i) + 1, F.greatest(span["start"] - behind(i), F.lit(0)))
-        return F.concat(kept, F.when(span["start"] >= behind(i), F.get(names, span["kind"])).otherwise(""))
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        # Characters are counted from the start of a block, not of the text.
+        first = F.floor(start / block).cast("int")
+        part = F.array_join(F.slice(blocks, first + 1, F.floor(end / block).cast("int") - first + 1), "")
+        return F.when(end > start, F.substring(part, start - first * block + 1, end - start)).otherwise("")
+
+    def join(blocks: Column) -> Column:
+        # Where the text goes on behind the spans before each one.
+        behind = running(F.transform(spans, lambda s: s["end"]), F.lit(0), F.greatest)
+        parts = F.zip_with(spans, behind, lambda s, b: F.concat(
+            cut(blocks, b, s["start"]), F.when(s["start"] >= b, F.get(names, s["kind"])).otherwise("")))
+        last = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), cut(blocks, last, F.length(text)))
 
-    rest = F.substring(text, behind(F.size(spans)) + 1, F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, part), ""), rest)).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{block}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _with(blocks, join)).otherwise(text)
 
 
 def redact_identifiers(
@@ -192,8 +272,11 @@ def redact_identifiers(
 ) -> DataFrame:
     """The rows of ``docs`` with the identifiers in their texts replaced."""
     found = find_identifiers(docs, confidence, seeds, id_col, text_col).filter(F.size("spans") > 0)
-    found = found.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    found = found.dropDuplicates(["_id", "_hash"])
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_hash"))
-    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(redacted(F.col(text_col), F.col("_spans")))
-    return docs.join(found, same, "left").withColumn(text_col, text).select(*docs.columns)
+    # The columns of ``docs`` go into a struct, so that no name can clash.
+    found = found.select(F.col(id_col).alias("id"), "text_hash", "spans").dropDuplicates(["id", "text_hash"])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text = F.col("row").getField(text_col)
+    same = F.col("row").getField(id_col).eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("text_hash"))
+    clean = F.when(F.col("spans").isNull(), text).otherwise(redacted(text, F.col("spans")))
+    joined = rows.join(found, same, "left")
+    return joined.select(*[(clean if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns])
