@@ -249,12 +249,14 @@ def test_found_identifiers_lead_to_further_ones(spark):
     texts = [f"please contact ann{i}@example.org today" for i in range(6)]
     texts += [f"please contact KX{i}7 today" for i in range(3)]
     texts += [f"her staff number KX{i}7 was noted" for i in range(3)] + ["his staff number QQ-81 was noted"]
+    texts += [f"Member: eve{i}@example.org" for i in range(3)] + ["Member: 5531\nof 12 days"]
     texts += ["Email: bob@example.org", "we counted about 500 birds", "it lasted 12 days"]
     found = identifiers.redact_identifiers(table(spark, texts))
     rows = [r.text for r in found.orderBy("doc_id").collect()]
     assert rows[6] == "please contact [CONTEXT] today"
     assert rows[12] == "his staff number [CONTEXT] was noted"
-    assert rows[13:] == ["Email: [EMAIL]", *texts[14:]]
+    assert rows[16] == "Member: [CONTEXT]\nof 12 days"
+    assert rows[17:] == ["Email: [EMAIL]", *texts[18:]]
 
 
 def test_redaction_equals_plain_slicing(spark):

@@ -39,8 +39,6 @@ CONTEXT = "context"
 KINDS = [*PATTERNS, CONTEXT]
 # A token with a digit or an @ in it.
 TOKEN = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++"
-# Patterns without a word.
-BARE = ("# _", "# # _", "_ #")
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -123,25 +121,25 @@ def known_formats(text: Column) -> Column:
 
 def _tokens(text: Column) -> Column:
     """Tokens with a digit or an @, without punctuation around them: ``start``,
-    ``end``, ``token`` in lower case, and ``patterns``: the one and the two words
-    before it and the word behind it, in lower case.  Another such token counts
-    as the word #."""
+    ``end``, ``token`` in lower case, and ``patterns``, in lower case: the two words
+    before it, the words on both sides, and the word before it alone if it is a
+    label ("Passport:").  A single common word next to a token says nothing."""
     edge = r"^[^A-Za-z0-9@+]++"
-    word = lambda found: F.when(found == "", "#").otherwise(F.lower(found))
 
     def patterns(m: Column) -> Column:
         # The text before a token begins behind another token or at the start.
-        last = word(F.regexp_extract(m["before"], r"(?<!\S)(\S++)\s*+$", 1))
-        two = F.regexp_extract(m["before"], r"(?<!\S)(\S++)\s++\S++\s*+$", 1)
-        behind = word(F.regexp_extract(m["after"], r"^\s*+(\S++)", 1))
-        return F.array(F.concat(last, F.lit(" _")), F.concat_ws(" ", word(two), last, F.lit("_")), F.concat(F.lit("_ "), behind))
+        last = F.nullif(F.regexp_extract(m["before"], r"(?<!\S)(\S++)\s*+$", 1), F.lit(""))
+        two = F.nullif(F.regexp_extract(m["before"], r"(?<!\S)(\S++)\s++\S++\s*+$", 1), F.lit(""))
+        behind = F.nullif(F.regexp_extract(m["after"], r"^\s*+(\S++)", 1), F.lit(""))
+        label = F.when(last.rlike("[A-Za-z][:=]$"), last)
+        return F.array(F.concat(two, F.lit(" "), last, F.lit(" _")), F.concat(last, F.lit(" _ "), behind), F.concat(label, F.lit(" _")))
 
     def describe(m: Column) -> Column:
         open_at = F.length(m["found"]) - F.length(F.regexp_replace(m["found"], edge, ""))
         token = F.regexp_replace(F.regexp_replace(m["found"], edge, ""), r"[^A-Za-z0-9]++$", "")
         return F.struct(
             (m["start"] + open_at).alias("start"), (m["start"] + open_at + F.length(token)).alias("end"),
-            F.lower(token).alias("token"), F.filter(patterns(m), lambda p: ~p.isin(*BARE)).alias("patterns"),
+            F.lower(token).alias("token"), F.transform(F.array_compact(patterns(m)), F.lower).alias("patterns"),
         )
 
     found = F.transform(matches(text, TOKEN), describe)
@@ -175,14 +173,13 @@ def _seeds(tokens: Column, known: Column) -> Column:
 
 
 def reliable_patterns(
-    occurrences: DataFrame, rounds: int = 4, confidence: float = 0.5, seeds: int = 3, trusted: float = 0.7, one_word: float = 0.8
+    occurrences: DataFrame, rounds: int = 4, confidence: float = 0.5, seeds: int = 3, trusted: float = 0.7
 ) -> DataFrame:
     """The ``pattern``s that surround identifiers, from ``occurrences``
     (``pattern``, ``token``, ``seed``: whether the token has a known format).
 
-    A pattern must reach ``confidence``, or ``one_word`` if it has a single word,
-    and surround at least ``seeds`` different tokens that are seeds or have
-    reached the trust ``trusted`` in an earlier round.
+    A pattern must reach ``confidence`` and surround at least ``seeds`` different
+    tokens that are seeds or have reached the trust ``trusted`` in an earlier round.
     """
     edges = keep(
         occurrences.groupBy("pattern", "token").agg(F.count(F.lit(1)).alias("n"), F.max("seed").alias("seed")), "patterns"
@@ -190,14 +187,13 @@ def reliable_patterns(
     # A token's weight is the logarithm of its count, so that one that is
     # repeated very often doesn't decide alone.
     weight = F.log1p(F.col("n").cast("double"))
-    least = F.when(F.size(F.split("pattern", " ")) > 2, confidence).otherwise(one_word)
     tokens = edges.filter("seed").select("token", F.lit(1.0).alias("trust")).distinct()
     for _ in range(rounds):
         trust = F.coalesce(F.col("trust"), F.lit(0.0))
         patterns = edges.join(tokens, "token", "left").groupBy("pattern").agg(
             (F.sum(weight * trust) / F.sum(weight)).alias("confidence"), F.count_if(trust >= trusted).alias("seeds")
         )
-        patterns = keep(patterns.filter((F.col("confidence") >= least) & (F.col("seeds") >= seeds)), "patterns")
+        patterns = keep(patterns.filter((F.col("confidence") >= confidence) & (F.col("seeds") >= seeds)), "patterns")
         tokens = edges.join(patterns.select("pattern", "confidence"), "pattern", "left").groupBy("token").agg(
             F.greatest(F.max(F.col("seed").cast("double")), F.max("confidence")).alias("trust")
         ).filter("trust > 0")
