@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierlake.llm import batches, identifiers, licenses, likelihood, packing, simhash, token_counts, toxicity
+from tierlake.llm import batches, identifiers, licenses, likelihood, mixing, packing, simhash, token_counts, toxicity
 
 # "score" and "label" clash with names that the operators use.
 SCHEMA = "doc_id long, text string, score string, label string"
@@ -259,6 +259,26 @@ def test_found_identifiers_lead_to_further_ones(spark):
     assert rows[17:] == ["Email: [EMAIL]", *texts[18:]]
 
 
+def test_helper_columns_keep_out_of_the_way(spark):
+    docs = spark.sql(
+        "SELECT id AS doc_id, concat_ws(' ', array_repeat(concat('w', id % 3), 9)) AS text, 'web' AS source, "
+        "concat('k', id) AS _key, id AS _shard, 2 * id AS _place, map('a', id) AS __tags FROM range(12)"
+    )
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r._key, r["__tags"]["a"]) for r in kept.collect()) == [(i, f"k{i}", i) for i in range(3)]
+    mix = mixing.mixed_documents(docs, mixing.mix_sources(docs))
+    assert mix.columns == docs.columns
+    assert {(r.doc_id, r._key, r._shard, r._place) for r in mix.collect()} == {(i, f"k{i}", i, 2 * i) for i in range(12)}
+
+
+def test_toxicity_sample_has_one_row_for_each_id(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "b")] * 500 + [(1, "a"), (2, None), (3, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "fit", lambda texts, marks: list(zip(texts, marks)))
+    assert toxicity.fit_on_sample(docs, labels) == [("a", 1), (None, 0), ("c", 0)]
+
+
 def test_redaction_equals_plain_slicing(spark):
     rng, kinds = np.random.default_rng(8), identifiers.KINDS
     cases = []

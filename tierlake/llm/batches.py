@@ -42,13 +42,23 @@ def bounded(
             start = stop
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, with as many underscores in front as ``docs`` needs to have no
+    column of that name."""
+    longest = max((len(c) - len(c.lstrip("_")) for c in docs.columns), default=0)
+    return ["_" * (longest + 1) + name for name in names]
+
+
 def row_key(docs: DataFrame, id_col: str) -> Column:
     """A key that tells rows apart unless they are equal in all columns, also
     rows with the same id or none.  It is never NULL; the smallest id comes
     first, rows without an id last."""
-    return F.struct(
-        F.col(id_col).isNull().alias("without_id"), F.col(id_col).alias("id"), F.xxhash64(*docs.columns).alias("content")
-    )
+    # Maps have no hash of their own.
+    content = [
+        F.to_json(F.struct(docs[f"`{f.name}`"])) if "map<" in f.dataType.simpleString() else docs[f"`{f.name}`"]
+        for f in docs.schema
+    ]
+    return F.struct(F.col(id_col).isNull().alias("without_id"), F.col(id_col).alias("id"), F.xxhash64(*content).alias("content"))
 
 
 def one_of_equal(keyed: DataFrame, repeated: DataFrame, key: str) -> DataFrame:

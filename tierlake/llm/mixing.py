@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.batches import bounded, keep, one_of_equal, row_key
+from tierlake.llm.batches import bounded, free_names, keep, one_of_equal, row_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The hypergeometric draws take fewer than this many blocks.
@@ -254,14 +254,14 @@ def mixed_documents(
     ``mixed`` comes from the same ``docs``, and every row gets its own parts.
     Rows equal in all columns are one row here that gets the parts of all.
     """
-    planned = keep(mixed.filter(F.size("parts") > 0).select(F.col("row").alias("_key"), "parts"), "parts")
-    repeated = planned.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_key")
-    parts = planned.select("_key", F.explode("parts").alias("_part"))
-    order = F.xxhash64(F.lit(seed), "_key", "_part.copy")
-    parts = parts.select("_key", F.col("_part.shard").alias("_shard"), order.alias("_place"), F.col("_part.ranges").alias("_ranges"))
-    keyed = docs.withColumn("_key", row_key(docs, id_col))
-    added = ["_shard", "_place", "_ranges"]
-    joined = one_of_equal(keyed, keep(repeated, "parts"), "_key").join(parts, "_key").select(*docs.columns, *added)
+    key, part, *added = free_names(docs, "key", "part", "shard", "place", "ranges")
+    planned = keep(mixed.filter(F.size("parts") > 0).select(F.col("row").alias(key), "parts"), "parts")
+    repeated = planned.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)
+    parts = planned.select(key, F.explode("parts").alias(part))
+    order = F.xxhash64(F.lit(seed), key, f"{part}.copy")
+    parts = parts.select(key, F.col(f"{part}.shard").alias(added[0]), order.alias(added[1]), F.col(f"{part}.ranges").alias(added[2]))
+    keyed = docs.withColumn(key, row_key(docs, id_col))
+    joined = one_of_equal(keyed, keep(repeated, "parts"), key).join(parts, key).select(*docs.columns, *added)
     at, ranges = docs.columns.index(text_col), len(docs.columns) + 2
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,5 +271,5 @@ def mixed_documents(
             columns[at] = pa.array([cut_words(t, r) if r else t for t, r in taken], columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    mix = joined.mapInArrow(cut, joined.schema).repartition("_shard").sortWithinPartitions("_shard", "_place", "_ranges")
+    mix = joined.mapInArrow(cut, joined.schema).repartition(added[0]).sortWithinPartitions(*added)
     return mix.select(*docs.columns)

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.batches import bounded, keep, one_of_equal, row_key
+from tierlake.llm.batches import bounded, free_names, keep, one_of_equal, row_key
 from tierlake.llm.components import connected_components
 
 BITS = 64
@@ -244,11 +244,12 @@ def keep_one_of_each(
 ) -> DataFrame:
     """One row of ``docs`` for each component of near-duplicates: one with the
     smallest id, or without an id if none has any."""
-    keyed = docs.withColumn("_key", row_key(docs, id_col))
-    found = near_duplicates(keyed, shingle, distance, "_key", text_col)
-    chosen = F.col("_key") == F.col("component_id")
+    (key,) = free_names(docs, "key")
+    keyed = docs.withColumn(key, row_key(docs, id_col))
+    found = near_duplicates(keyed, shingle, distance, key, text_col)
+    chosen = F.col(key) == F.col("component_id")
     # Rows with the same key have the same text, so they share a component.
-    marks = found.groupBy("_key", chosen.alias("chosen")).agg(F.count(F.lit(1)).alias("n"))
-    marks = keep(marks.filter(~F.col("chosen") | (F.col("n") > 1)).select("_key", "chosen"), "fingerprints")
-    rest = keyed.join(marks.filter(~F.col("chosen")).select("_key"), "_key", "left_anti")
-    return one_of_equal(rest, marks.filter("chosen").select("_key"), "_key").select(*docs.columns)
+    marks = found.groupBy(key, chosen.alias("chosen")).agg(F.count(F.lit(1)).alias("n"))
+    marks = keep(marks.filter(~F.col("chosen") | (F.col("n") > 1)).select(key, "chosen"), "fingerprints")
+    rest = keyed.join(marks.filter(~F.col("chosen")).select(key), key, "left_anti")
+    return one_of_equal(rest, marks.filter("chosen").select(key), key).select(*docs.columns)

@@ -162,7 +162,8 @@ def fit_on_sample(
 ) -> SentenceModel:
     """``fit`` on at most ``most_per_label`` documents of each label, chosen by
     a hash of their id among the labelled rows that ``among`` (a condition on
-    ``labels``) admits.  Rows without an id or a 0/1 label take no part."""
+    ``labels``) admits.  Rows without an id or a 0/1 label take no part; of rows
+    that share an id, the smallest text does."""
     usable = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
     usable = usable if among is None else usable.filter(among)
     usable = usable.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
@@ -171,7 +172,8 @@ def fit_on_sample(
     # At most 2 * most_per_label ids: small enough to send to every task.
     chosen = F.broadcast(parts[0].unionByName(parts[1]))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = sorted(texts.join(chosen, "id").collect(), key=lambda r: (r.id, r.label, r.text or ""))
+    sample = texts.join(chosen, "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    rows = sorted(sample.collect(), key=lambda r: (r.id, r.label, r.text or ""))
     return fit([r.text for r in rows], [r.label for r in rows])
 
 
