@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.lookup import left_join_nullable_key
 from tierlake.sources.parquet import read_parquet
-from tierlake.streaming import jobs
+from tierlake.streaming import jobs, matching
 from tierlake.tables import SCHEMAS
 
 
@@ -140,3 +140,24 @@ def test_compaction_keeps_current_values(spark, scratch):
     assert second > first
     assert jobs.compact_snapshots(spark, sink, ["day"], comp) == second  # nothing newer: no-op
     assert sorted(map(tuple, jobs.current_values(spark, sink, ["day"], compacted=comp).collect())) == want
+
+
+def test_returns_are_matched_without_a_row_per_day(spark, scratch):
+    # Made-up returns and daily counts of sales lines, all of one territory.
+    start, day = dt.date(2022, 1, 1), dt.timedelta(days=1)
+    returns = [((start + n * day).strftime("%-m/%-d/%Y"), 1, n % 3, 1) for n in range(0, 300, 7)] * 2 + [("2/30/2022", 1, 1, 1)]
+    sales = {(start + n * day, n % 3): n % 5 + 1 for n in range(0, 300, 11)}
+    rows = [(dt.datetime.combine(d, dt.time()), d, product, 1, lines) for (d, product), lines in sales.items()]
+    counts = spark.createDataFrame(rows, "event_ts TIMESTAMP, day DATE, ProductKey BIGINT, TerritoryKey BIGINT, lines BIGINT")
+    jobs.write_batch_snapshot(counts, 0, scratch + "/sales")
+    jobs.write_batch_snapshot(spark.createDataFrame(returns, SCHEMAS["product_returns"]), 0, scratch + "/returns")
+    found = matching.matched_returns(spark, scratch + "/returns", scratch + "/sales")
+    expected = []
+    for text, territory, product, quantity in returns[:-1]:
+        back = dt.datetime.strptime(text, "%m/%d/%Y").date()
+        fitting = [d for d, p in sales if p == product and back - 90 * day <= d <= back]
+        expected.append((back, territory, product, quantity, sum(sales[d, product] for d in fitting), max(fitting, default=None)))
+    assert sorted(map(tuple, found.where("return_date IS NOT NULL").collect()), key=str) == sorted(expected, key=str)
+    assert [tuple(r) for r in found.where("return_date IS NULL").collect()] == [(None, 1, 1, 1, 0, None)]
+    # Days times returns would outgrow memory where they are broadcast.
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()

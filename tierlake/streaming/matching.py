@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,10 +43,17 @@ def matched_returns(spark: SparkSession, returns: str, sales: str, days: int = 9
         spark, sales, ["event_ts", "day", *PLACE], "event_ts TIMESTAMP, day DATE, ProductKey BIGINT, TerritoryKey BIGINT, lines BIGINT"
     )
     found = read_batches(spark, returns, SCHEMAS["product_returns"]).withColumn("return_date", parse_mdy("ReturnDate"))
-    # Each day of a return's time is looked up once for all returns that share it.
-    spans = found.select("return_date", *PLACE).where("return_date IS NOT NULL").distinct()
-    spans = spans.withColumn("day", F.explode(F.sequence(F.date_sub("return_date", days), F.col("return_date"))))
-    sold = spans.join(counts, ["day", *PLACE]).groupBy("return_date", *PLACE).agg(F.sum("lines").alias("lines"), F.max("day").alias("last_order_date"))
+    # Sales and returns of a place stand in one list by day, so that the sales of a
+    # return are those shortly above it.  The list has a row per day, however many
+    # lines and returns there are.
+    asked = found.where("return_date IS NOT NULL").select(F.col("return_date").alias("day"), *PLACE, F.lit(None).cast("bigint").alias("lines"), F.lit(True).alias("asked"))
+    both = asked.unionByName(counts.select("day", *PLACE, "lines", F.lit(False).alias("asked")))
+    listed = both.groupBy("day", *PLACE).agg(F.sum("lines").alias("lines"), F.max("asked").alias("asked"))
+    before = Window.partitionBy(*PLACE).orderBy(F.unix_date("day")).rangeBetween(-days, 0)
+    sold = listed.select(
+        F.col("day").alias("return_date"), *PLACE, "asked", F.sum("lines").over(before).alias("lines"),
+        F.max(F.when(F.col("lines").isNotNull(), F.col("day"))).over(before).alias("last_order_date"),
+    ).where("asked").drop("asked")
     return found.join(sold, ["return_date", *PLACE], "left").select(
         "return_date", "TerritoryKey", "ProductKey", "ReturnQuantity", F.coalesce("lines", F.lit(0)).alias("sale_lines"), "last_order_date"
     )
