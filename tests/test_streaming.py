@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tierlake.operators.lookup import left_join_nullable_key
 from tierlake.sources.parquet import read_parquet
 from tierlake.streaming import jobs, matching
+from tierlake.streaming.orders import ALERTS, incomplete_orders_stream
 from tierlake.tables import SCHEMAS
 
 
@@ -161,3 +162,26 @@ def test_returns_are_matched_without_a_row_per_day(spark, scratch):
     assert [tuple(r) for r in found.where("return_date IS NULL").collect()] == [(None, 1, 1, 1, 0, None)]
     # Days times returns would outgrow memory where they are broadcast.
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_incomplete_orders_alert_once_and_without_python(spark, scratch):
+    incoming, sink, ckpt = scratch + "/in", scratch + "/alerts", scratch + "/ckpt"
+    plans, start = [], dt.datetime(2022, 3, 1, 9)
+    # Made-up orders: the day of each arrival with the order and its line.
+    arrivals = [
+        [(0, "A", 1), (0, "A", 3), (0, "A", 3), (0, "B", 1), (0, "C", 2)],
+        [(3, "C", 1), (6, "D", 0), (6, "E", 2)],  # C is complete in time
+        [(7, "A", 2), (7, "B", 3)],  # too late for A and B
+        [(8, "A", 5), (8, "F", 4)],  # no second alert
+        [(13, "F", 1)],
+    ]
+    for batch in arrivals:
+        _arrive(spark, incoming, [_line("3/1/2022", order, 1, 1, start + dt.timedelta(days=day))[:6] + (line, 1, "order_lines_2022.csv", start + dt.timedelta(days=day)) for day, order, line in batch])
+        query = incomplete_orders_stream(jobs.read_arrivals(spark, incoming, "order_lines"), sink, ckpt)
+        query.awaitTermination()
+        plans.append(query._jsq.explainInternal(False))
+    found = jobs.read_batches(spark, sink, ALERTS)
+    day = lambda n: start + dt.timedelta(days=n)
+    assert sorted(map(tuple, found.collect())) == [("A", day(0), day(7), 2, 1), ("E", day(6), day(13), 1, 1)]
+    # A Python call per order takes longer than the rest of the job.
+    assert not any("Pandas" in plan for plan in plans)
