@@ -8,6 +8,7 @@ import os
 
 from tierlake.plans import lake
 from tierlake.plans.curation import retail_tables
+from tierlake.sources.csv import read_csv, write_csv
 from tierlake.sources.manifest import CsvSourceFolder, land_entry, plan_entries, read_manifest
 
 ORDER_HEADER = "OrderDate,StockDate,OrderNumber,ProductKey,CustomerKey,TerritoryKey,OrderLineItem,OrderQuantity\n"
@@ -115,3 +116,11 @@ def test_large_csv_source_is_read_by_several_tasks(spark, scratch):
         assert len([f for f in os.listdir(scratch + "/bronze/plants") if f.endswith(".csv")]) > 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_landed_files_stay_small_enough_for_one_task(spark, scratch):
+    rows = spark.range(600_000).coalesce(1)  # one task writes them all
+    write_csv(rows, scratch + "/landed")
+    landed = read_csv(spark, scratch + "/landed", schema="id BIGINT")
+    assert len(landed.inputFiles()) == 3
+    assert landed.distinct().count() == 600_000
