@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from tierlake.plans import periods, sequences
+from tierlake.plans import periods, propensity, sequences
 from tierlake.sources.parquet import read_parquet
 
 
@@ -54,3 +54,10 @@ def test_periods_are_answered_from_stored_days(spark, scratch):
     for first, last in spans:
         exact = len({i // 7 for i in range(40_000) if first.day <= i % 20 + 1 <= last.day and i % 20 != 19})
         assert abs(once[first, last] - exact) <= 0.05 * exact
+
+
+def test_propensity_reads_sales_once(spark, small_dir):
+    scores = propensity.purchase_propensity(spark, small_dir)
+    assert scores.count() > 0
+    # The buying days are stored, so no part of the result goes back to the sales lines.
+    assert not any("order_lines" in path for path in scores.inputFiles())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.plans.common import Tables, with_order_day
+from tierlake.session import workspace
 
 FEATURES = ["recency", "tenure", "days", "days_90", "days_365", "pace"]
 
@@ -40,8 +41,11 @@ def purchase_propensity(spark: SparkSession, source_dir: str, period: int = 90,
     those days how habits lead to orders; nothing later reaches it.  Without an
     earlier period to learn from, every score is 0.5."""
     lines = with_order_day(Tables(spark, source_dir).order_lines.where("CustomerKey IS NOT NULL"), valid_only=True)
-    days = lines.select("CustomerKey", "order_day").distinct()
-    latest = lines.agg(F.max("order_day")).first()[0]
+    # Stored once: every period before and after the start is taken from them.
+    path = workspace(spark, "buying-days")
+    lines.select("CustomerKey", "order_day").distinct().write.parquet(path)
+    days = spark.read.schema("CustomerKey BIGINT, order_day DATE").parquet(path)
+    latest = days.agg(F.max("order_day")).first()[0]
     if latest is None:
         return spark.createDataFrame([], "CustomerKey BIGINT, bought BOOLEAN, score DOUBLE")
     start = latest - datetime.timedelta(days=period - 1)
