@@ -124,3 +124,11 @@ def test_landed_files_stay_small_enough_for_one_task(spark, scratch):
     landed = read_csv(spark, scratch + "/landed", schema="id BIGINT")
     assert len(landed.inputFiles()) == 3
     assert landed.distinct().count() == 600_000
+
+
+def test_landed_files_are_compressed(spark, scratch):
+    write_csv(spark.range(10), scratch + "/landed")
+    write_csv(spark.range(10), scratch + "/plain", compression="none")
+    assert all(path.endswith(".csv.gz") for path in spark.read.text(scratch + "/landed").inputFiles())
+    assert all(path.endswith(".csv") for path in spark.read.text(scratch + "/plain").inputFiles())
+    assert read_csv(spark, scratch + "/landed", schema="id BIGINT").count() == 10

@@ -509,8 +509,8 @@ def refresh_lake(
     too.  ``stop_after`` ends the run cleanly after that many steps (raising
     ``LakeRunStopped``), for runs split over several maintenance windows.
     Independent steps of one layer run up to ``workers`` at a time.
-    ``bronze_compression`` (for example ``"gzip"``) compresses the landed CSV
-    part files.
+    ``bronze_compression`` names the compression of the landed CSV part files:
+    gzip by default, ``"none"`` for plain text.
 
     Returns row counts per table and layer (source, bronze, silver, gold).
     """
