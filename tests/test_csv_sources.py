@@ -8,6 +8,7 @@ import os
 
 from tierlake.plans import lake
 from tierlake.plans.curation import retail_tables
+from tierlake.sources.arrivals import land_new_files, read_landed
 from tierlake.sources.csv import read_csv, write_csv
 from tierlake.sources.manifest import CsvSourceFolder, land_entry, plan_entries, read_manifest
 
@@ -127,8 +128,9 @@ def test_landed_files_stay_small_enough_for_one_task(spark, scratch):
 
 
 def test_landed_files_are_compressed(spark, scratch):
-    write_csv(spark.range(10), scratch + "/landed")
+    write_csv(spark.range(10), scratch + "/files")
+    land_new_files(spark, scratch + "/files", "id BIGINT", scratch + "/landed", "first")
     write_csv(spark.range(10), scratch + "/plain", compression="none")
-    assert all(path.endswith(".csv.gz") for path in spark.read.text(scratch + "/landed").inputFiles())
+    assert all(path.endswith(".csv.gz") for path in spark.read.text(scratch + "/landed/batch=*").inputFiles())
     assert all(path.endswith(".csv") for path in spark.read.text(scratch + "/plain").inputFiles())
-    assert read_csv(spark, scratch + "/landed", schema="id BIGINT").count() == 10
+    assert read_landed(spark, "id BIGINT", scratch + "/landed").count() == 10
