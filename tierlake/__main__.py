@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--csv-base", help="folder the manifest's paths are relative to")
     r.add_argument("--table", action="append", default=[], metavar="NAME=STEM",
                    help="lake table and the file name stem of its source")
-    r.add_argument("--bronze-compression", help="compression of landed CSV files: gzip (default), none, ...")
+    r.add_argument("--bronze-compression", default="gzip", help="compression of landed CSV files: gzip (default), none, ...")
     r.add_argument("--single-line", action="store_true", help="no CSV value holds a line break: split large files")
     o = sub.add_parser("open", help="publish the gold views of a finished lake")
     o.add_argument("lake_root")

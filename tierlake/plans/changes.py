@@ -111,7 +111,7 @@ class _Folder:
         """Put the rows written aside in place of the folder's, then empty the copy."""
         kept = self.spark.read.parquet(self.aside)
         if self.csv:
-            write_csv(kept, self.path)
+            write_csv(kept, self.path, compression="gzip")
         else:
             kept.write.mode("overwrite").parquet(self.path)
         log.record("aside", quote(self.name, safe=""), "replaced", 0)

@@ -427,7 +427,7 @@ def build_generation(
     tables: Sequence[TableSpec] = RETAIL_TABLES,
     stop_after: int | None = None,
     workers: int = 8,
-    bronze_compression: str | None = None,
+    bronze_compression: str | None = "gzip",
 ) -> str:
     """Load all sources into bronze and from there into the silver generation
     that is not served, and return its name.  What the views serve does not
@@ -493,7 +493,7 @@ def refresh_lake(
     view_schema: str = "gold",
     stop_after: int | None = None,
     workers: int = 8,
-    bronze_compression: str | None = None,
+    bronze_compression: str | None = "gzip",
 ) -> DataFrame:
     """Run the lake: manifest to bronze, bronze to silver, silver to gold.
 
@@ -510,7 +510,8 @@ def refresh_lake(
     ``LakeRunStopped``), for runs split over several maintenance windows.
     Independent steps of one layer run up to ``workers`` at a time.
     ``bronze_compression`` names the compression of the landed CSV part files:
-    gzip by default, ``"none"`` for plain text.
+    as text a table takes many times the room it has in Parquet.  None leaves
+    them plain.
 
     Returns row counts per table and layer (source, bronze, silver, gold).
     """
