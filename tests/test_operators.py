@@ -133,3 +133,10 @@ def test_rows_without_an_order_value_are_kept(spark):
     df = spark.createDataFrame(rows, "k int, at int, v string")
     assert {r.k: r.v for r in keep_first(df, ["k"], "at").collect()} == {1: "only", 2: "first"}
     assert {r.k: r.v for r in keep_last(df, ["k"], "at").collect()} == {1: "only", 2: "last"}
+
+
+def test_rows_are_dealt_out_before_a_task_sorts_them(spark, scratch):
+    spark.range(100).selectExpr("id % 10 AS k", "id AS at").write.parquet(scratch + "/rows")
+    first = keep_first(spark.read.parquet(scratch + "/rows"), ["k"], "at")
+    assert sorted(map(tuple, first.collect())) == [(n, n) for n in range(10)]
+    assert "REBALANCE_PARTITIONS" in first._jdf.queryExecution().executedPlan().toString()
