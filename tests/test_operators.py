@@ -140,3 +140,15 @@ def test_rows_are_dealt_out_before_a_task_sorts_them(spark, scratch):
     first = keep_first(spark.read.parquet(scratch + "/rows"), ["k"], "at")
     assert sorted(map(tuple, first.collect())) == [(n, n) for n in range(10)]
     assert "REBALANCE_PARTITIONS" in first._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_increment_merged_before_leaves_the_version(spark, scratch):
+    table = KeyedTable(spark, scratch + "/t", ["k"])
+    rows = lambda *found: spark.createDataFrame(found, "k INT, v STRING, at INT")
+    first = rows((1, "a", 1), (None, "b", 2), (3, "c", None))
+    assert table.merge(first, order_by="at") == table.merge(first, order_by="at") == 0
+    assert table.merge(rows((1, "old", 0), (3, "c", None)), order_by="at") == 0
+    assert table.merge(rows((4, "new", 0)), order_by="at") == 1  # a new key, older than others
+    assert table.merge(rows((1, "later", 2)), order_by="at") == 2
+    assert table.merge(rows((3, "timed", 0)), order_by="at") == 3
+    assert sorted(map(tuple, table.read().collect()), key=str) == [(1, "later", 2), (3, "timed", 0), (4, "new", 0), (None, "b", 2)]
