@@ -73,3 +73,14 @@ def test_missing_rows_count_repeats_and_nulls(spark):
     reads = {"first": table((1, None), (2, "a")), "second": states["new"]}
     found = {r.moment: (r.rows, r.old_missing, r.new_missing) for r in changes.missing_rows(reads, states).collect()}
     assert found == {"first": (2, 1, 1), "second": (1, 3, 0)}
+
+
+def test_equal_reads_are_compared_once_and_places_of_nulls_count(spark, scratch):
+    rows = {"old": [("a", None), ("b", "c")], "new": [(None, "a"), ("b", "c")], "read": [("b", "c"), ("a", None)]}
+    tables = {}
+    for name, held in rows.items():
+        spark.createDataFrame(held, "k STRING, v STRING").coalesce(1).write.parquet(f"{scratch}/{name}")
+        tables[name] = spark.read.parquet(f"{scratch}/{name}")
+    found = changes.missing_rows({"read": tables["read"]}, {name: tables[name] for name in ("old", "new")})
+    assert [tuple(r) for r in found.collect()] == [("read", 2, 0, 1)]
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"read", "new"}

@@ -65,17 +65,29 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def missing_rows(reads: dict[str, DataFrame], states: dict[str, DataFrame]) -> DataFrame:
     """One row per read: its name as ``moment``, its ``rows`` and, for each state of
     the table, ``<state>_missing``, how many of its rows the read lacks.  Repeats
-    count and NULL equals NULL.  All are compared in one aggregation."""
+    count and NULL equals NULL.
+
+    Rows are told apart by two 64-bit hashes over all columns, so that no whole row
+    is shuffled.  Reads and states with equal sums of these hold the same rows;
+    only one of them takes part in the comparison."""
     every = {**{f"_read_{name}": df for name, df in reads.items()}, **{f"_state_{name}": df for name, df in states.items()}}
-    columns = next(iter(every.values())).columns
+    columns = [F.col(f"`{c}`") for c in next(iter(every.values())).columns]
+    # A hash passes over NULLs, so their places are hashed too.
+    hashes = [F.xxhash64(F.lit(n), *columns, *[c.isNull() for c in columns]).alias(f"_hash_{n}") for n in (1, 2)]
+    every = {name: df.select(*hashes) for name, df in every.items()}
+    sums = [F.sum(F.col(f"_hash_{n}").cast("decimal(20,0)")) for n in (1, 2)]
+    parts = [df.agg(F.count(F.lit(1)), *sums).select(F.lit(name), "*") for name, df in every.items()]
+    first: dict[tuple, str] = {}
+    same = {name: first.setdefault(tuple(held), name) for name, *held in reduce(DataFrame.union, parts).collect()}
     tagged = reduce(DataFrame.unionByName, [
-        df.select("*", *[F.lit(int(other == name)).alias(other) for other in every]) for name, df in every.items()
+        every[name].select("*", *[F.lit(int(other == name)).alias(other) for other in first.values()]) for name in first.values()
     ])
-    copies = tagged.groupBy(*columns).agg(*[F.sum(name).alias(name) for name in every])
+    copies = tagged.groupBy("_hash_1", "_hash_2").agg(*[F.sum(name).alias(name) for name in first.values()])
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    lacks = lambda read, state: F.greatest(F.col(f"_state_{state}") - F.col(f"_read_{read}"), F.lit(0))
+    held = lambda name: F.col(same[name])
+    lacks = lambda read, state: F.greatest(held(f"_state_{state}") - held(f"_read_{read}"), F.lit(0))
     totals = copies.agg(*[
-        F.struct(total(F.col(f"_read_{r}")).alias("rows"), *[total(lacks(r, s)).alias(f"{s}_missing") for s in states]).alias(r)
+        F.struct(total(held(f"_read_{r}")).alias("rows"), *[total(lacks(r, s)).alias(f"{s}_missing") for s in states]).alias(r)
         for r in reads
     ])
     rows = F.explode(F.array(*[F.struct(F.lit(r).alias("moment"), F.col(r).alias("_t")) for r in reads]))
