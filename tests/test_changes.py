@@ -84,3 +84,17 @@ def test_equal_reads_are_compared_once_and_places_of_nulls_count(spark, scratch)
     found = changes.missing_rows({"read": tables["read"]}, {name: tables[name] for name in ("old", "new")})
     assert [tuple(r) for r in found.collect()] == [("read", 2, 0, 1)]
     assert {path.split("/")[-2] for path in found.inputFiles()} == {"read", "new"}
+
+
+def test_keys_to_erase_are_read_once(spark, small_dir, scratch):
+    manifest, sources = read_table(spark, small_dir, "ingest_manifest"), SourceFolder(spark, small_dir)
+    refresh_lake(spark, manifest, sources, scratch)
+    asked = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        asked.add(1)
+        yield from batches
+
+    keys = read_table(spark, small_dir, "shoppers").where("EmailAddress IS NULL").select("CustomerKey").coalesce(1)
+    assert changes.erase_customers(spark, manifest, sources, scratch, keys.mapInArrow(read, "CustomerKey BIGINT"))
+    assert asked.value == 1

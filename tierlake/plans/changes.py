@@ -173,4 +173,11 @@ def erase_customers(
         *[name for name in tables if stored_schema(spark, f"{root}/{name}") is not None],
         *[f"silver/{sales.silver}/{LOAD}={quote(r[0], safe='')}" for r in loads],
     ]
-    return [name for name in names if _Folder(spark, root, name).erase(keys, log)]
+    # Held in memory and counted, so that Spark knows how few they are and need not
+    # shuffle all sales to find theirs.
+    keys = keys.distinct().persist()
+    try:
+        keys.count()
+        return [name for name in names if _Folder(spark, root, name).erase(keys, log)]
+    finally:
+        keys.unpersist()
