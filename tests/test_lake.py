@@ -282,3 +282,10 @@ def test_views_of_a_finished_lake_open_again(spark, small_dir, scratch, capsys):
     assert spark.table("gold.sales").count() == want
     main(["open", scratch + "/lake", "--sql", "SELECT count(*) AS n FROM gold.sales"])
     assert str(want) in capsys.readouterr().out
+
+
+def test_a_year_of_sales_gets_few_files_whatever_the_source_has(spark, small_dir, scratch):
+    spark.read.parquet(f"{small_dir}/order_lines.parquet").repartition(4).write.parquet(f"{scratch}/order_lines.parquet")
+    stored = lake.sales_by_order_year_partitioned(spark, scratch)
+    files = [path.split("order_year=")[1].split("/")[0] for path in stored.inputFiles()]
+    assert len(files) == len(set(files)) > 1

@@ -225,7 +225,9 @@ def sales_by_order_year_partitioned(spark: SparkSession, source_dir: str) -> Dat
     path = workspace(spark, "silver-sales-by-year") + "/silver/sales_by_order_year"
     curated = curate_sales(read_table(spark, source_dir, "order_lines"))
     curated = curated.withColumn("order_year", year_of(parse_mdy("OrderDate")))
-    write_parquet(curated, path, mode="overwrite", partition_by=["order_year"])
+    # Each task gets a bounded part of one year: it has little to sort by year before
+    # it writes, and a year gets few files.
+    write_parquet(curated.hint("rebalance", "order_year"), path, mode="overwrite", partition_by=["order_year"])
     return spark.read.schema(curated.schema).parquet(path)
 
 
