@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from tierlake.plans import periods, propensity, sequences
+from tierlake.plans import periods, propensity, recommend, sequences
 from tierlake.sources.parquet import read_parquet
 
 
@@ -61,3 +61,15 @@ def test_propensity_reads_sales_once(spark, small_dir):
     assert scores.count() > 0
     # The buying days are stored, so no part of the result goes back to the sales lines.
     assert not any("order_lines" in path for path in scores.inputFiles())
+
+
+def test_customers_and_products_may_have_keys_of_any_size(spark):
+    customer, product = F.col("id") % 40, F.col("id") % 7 + F.floor(F.col("id") / 40) % 2
+    small = spark.range(280).select(customer.alias("CustomerKey"), product.alias("ProductKey"))
+    large = small.select((F.col("CustomerKey") + 2**40).alias("CustomerKey"), (-F.col("ProductKey") - 2**33).alias("ProductKey"))
+    found = recommend.suggest_products(large.where("CustomerKey % 5 <> ProductKey % 5"), k=3)
+    bought = {tuple(r) for r in large.where("CustomerKey % 5 <> ProductKey % 5").distinct().collect()}
+    rows = found.collect()
+    products = {p for _, p in bought}
+    assert {r.CustomerKey for r in rows} == {c for c, _ in bought if len({p for d, p in bought if d == c}) < len(products)}
+    assert all(r.ProductKey in products and (r.CustomerKey, r.ProductKey) not in bought for r in rows)
