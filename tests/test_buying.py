@@ -4,13 +4,16 @@ import datetime
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.plans import periods, propensity, recommend, sequences
 from tierlake.sources.parquet import read_parquet
 
 
-def test_sequences_match_brute_force(spark):
+@pytest.mark.parametrize("local_items", [sequences.LOCAL_ITEMS, 1])
+def test_sequences_match_brute_force(spark, monkeypatch, local_items):
+    monkeypatch.setattr(sequences, "LOCAL_ITEMS", local_items)
     rng = np.random.default_rng(1)
     rows = [(int(b), int(d), int(i)) for b, d, i in zip(rng.integers(0, 20, 260), rng.integers(0, 12, 260), rng.integers(0, 4, 260))]
     found = sequences.frequent_sequences(spark.createDataFrame(rows, "buyer INT, day INT, item INT"), 0.4).collect()

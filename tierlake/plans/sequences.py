@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.plans.common import Tables, with_order_day
+from tierlake.session import workspace
 
 RESULT = "sequence STRING, length INT, customers BIGINT, share DOUBLE"
+# Sequences with the same start are finished by one task only if what follows it in
+# all buyers together has at most so many items; larger ones are counted by all tasks.
+LOCAL_ITEMS = 200_000
 
 
 def frequent_sequences(purchases: DataFrame, min_share: float) -> DataFrame:
@@ -16,12 +20,16 @@ def frequent_sequences(purchases: DataFrame, min_share: float) -> DataFrame:
     ``buyer`` values got in that order, each on a later ``day`` than the one before."""
     days = purchases.groupBy("buyer", "day").agg(F.sort_array(F.collect_set("item")).alias("items"))
     baskets = F.transform(F.sort_array(F.collect_list(F.struct("day", "items"))), lambda d: d["items"])
-    buyers = days.groupBy("buyer").agg(baskets.alias("sequence")).select("sequence")
+    # Stored once: the search reads them several times.
+    path = workspace(purchases.sparkSession, "baskets")
+    days.groupBy("buyer").agg(baskets.alias("sequence")).select("sequence").write.parquet(path)
+    buyers = purchases.sparkSession.read.parquet(path)
     # A sequence cannot be longer than a buyer's days.
     total, longest = buyers.agg(F.count(F.lit(1)), F.max(F.size("sequence"))).first()
     if total == 0:
         return purchases.sparkSession.createDataFrame([], RESULT)
-    found = PrefixSpan(minSupport=min_share, maxPatternLength=longest).findFrequentSequentialPatterns(buyers)
+    search = PrefixSpan(minSupport=min_share, maxPatternLength=longest, maxLocalProjDBSize=LOCAL_ITEMS)
+    found = search.findFrequentSequentialPatterns(buyers)
     # Items of one day say nothing about order.
     found = found.where((F.size("sequence") > 1) & F.forall("sequence", lambda items: F.size(items) == 1))
     return found.select(
